@@ -101,25 +101,26 @@ def typed_outcome(validated: DataFrame) -> DataFrame:
         "source_hash", "reject_reason")
 
 
-def number_by_hash(df: DataFrame, id_col: str, rows_per_bucket: int | None = None) -> DataFrame:
+def number_by_hash(df: DataFrame, id_col: str, rows_per_bucket: int | None = None,
+                   n: int | None = None) -> DataFrame:
     """Number rows 1..n in ascending `source_hash` order, spread over hash-prefix buckets."""
     kwargs = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
-    buckets = prefix_buckets(df, "source_hash", **kwargs)
+    buckets = prefix_buckets(df, "source_hash", n=n, **kwargs)
     ranked = global_rank(df, "source_hash", rank_col=id_col, buckets=buckets, **kwargs)
     return ranked.drop("_rk_total_rows")
 
 
-def staging_accepted(outcome: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+def staging_accepted(outcome: DataFrame, rows_per_bucket: int | None = None, n: int | None = None) -> DataFrame:
     """Accepted rows with `transaction_id`; none of their columns is NULL."""
     accepted = outcome.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    numbered = number_by_hash(accepted, "transaction_id", rows_per_bucket)
+    numbered = number_by_hash(accepted, "transaction_id", rows_per_bucket, n)
     return numbered.select("transaction_id", *LEDGER_COLUMNS, "source_hash")
 
 
-def staging_rejects(outcome: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+def staging_rejects(outcome: DataFrame, rows_per_bucket: int | None = None, n: int | None = None) -> DataFrame:
     """Rejected rows with `reject_id`, reason and fingerprint; NULLs are kept."""
     rejected = outcome.where(F.col("reject_reason").isNotNull())
-    numbered = number_by_hash(rejected, "reject_id", rows_per_bucket)
+    numbered = number_by_hash(rejected, "reject_id", rows_per_bucket, n)
     return numbered.select("reject_id", *LEDGER_COLUMNS, "reject_reason", "source_hash")
 
 

@@ -33,7 +33,7 @@ def high_value_threshold(fact: DataFrame, cfg: LedgerConfig, n: int | None = Non
     pos = tile_start_position(n, cfg.hv_tile, cfg.hv_tiles)
     if pos is None:
         return None
-    return kth_smallest(fact, "amount", [pos])[pos]
+    return kth_smallest(fact, "amount", [pos], n=n)[pos]
 
 
 def interpolated_quantile(df: DataFrame, column: str, q: float, n: int | None = None) -> float | None:
@@ -46,7 +46,7 @@ def interpolated_quantile(df: DataFrame, column: str, q: float, n: int | None =
     i = int(h // 1)
     frac = h - i
     wanted = [i + 1] if frac == 0 or i + 1 >= n else [i + 1, i + 2]
-    found = kth_smallest(values, "_v", wanted)
+    found = kth_smallest(values, "_v", wanted, n=n)
     low = float(found[i + 1])
     if len(wanted) == 1:
         return low

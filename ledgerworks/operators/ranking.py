@@ -70,23 +70,31 @@ def _split_chars(heaviest_rows: float, rows_per_bucket: int) -> int:
 
 def quantile_buckets(df: DataFrame, key: str, descending: bool = False, tiebreak: str | None = None,
                      tiebreak_skip: int = 0, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                     max_buckets: int = DEFAULT_MAX_BUCKETS) -> Buckets:
-    """Order-preserving buckets of a numeric or date `key` from one approximate-quantile pass."""
-    fractions = [i / max_buckets for i in range(1, max_buckets)]
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.count(key).alias("nn"),
-                   F.percentile_approx(key, fractions, 10 * max_buckets).alias("q")).first()
-    n, non_null = int(stats["n"]), int(stats["nn"])
-    quantiles = [v for v in (stats["q"] or []) if v is not None]
+                     max_buckets: int = DEFAULT_MAX_BUCKETS, n: int | None = None) -> Buckets:
+    """Order-preserving buckets of a numeric or date `key` from one approximate-quantile pass.
+
+    With at most `rows_per_bucket` rows everything is one bucket and no pass is
+    needed. Otherwise 4 quantiles per wanted bucket are requested, so a value
+    holding half a bucket's worth of rows shows up at least twice and is given
+    a bucket of its own.
+    """
+    n = df.count() if n is None else n
     want = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
-    step = max(1, max_buckets // want)
+    if want == 1:
+        return Buckets(bucket=F.lit(0), split=F.lit(""), boundaries=(), heavy=())
+    points = min(4 * max_buckets, 4 * want)
+    fractions = [i / points for i in range(1, points)]
+    stats = df.agg(F.count(key).alias("nn"), F.percentile_approx(key, fractions, 10 * points).alias("q")).first()
+    non_null = int(stats["nn"])
+    quantiles = [v for v in (stats["q"] or []) if v is not None]
     multiplicity: dict = {}
     for v in quantiles:
         multiplicity[v] = multiplicity.get(v, 0) + 1
-    rows_per_quantile = non_null / max_buckets if max_buckets else 0
-    heavy = sorted(v for v, m in multiplicity.items() if (m + 1) * rows_per_quantile > rows_per_bucket / 2)
-    kept = set(quantiles[step - 1::step]) if want > 1 else set()
+    rows_per_point = non_null / points
+    heavy = sorted(v for v, m in multiplicity.items() if m >= 2 and (m + 1) * rows_per_point > rows_per_bucket / 2)
+    kept = set(quantiles[3::4])
     values = sorted(kept | set(heavy))
-    heaviest = max([(multiplicity[v] + 1) * rows_per_quantile for v in heavy] + [n - non_null, 0])
+    heaviest = max([(multiplicity[v] + 1) * rows_per_point for v in heavy] + [n - non_null, 0])
     chars = _split_chars(heaviest, rows_per_bucket) if tiebreak else 0
 
     k = len(values)
@@ -106,9 +114,9 @@ def quantile_buckets(df: DataFrame, key: str, descending: bool = False, tiebreak
 
 
 def prefix_buckets(df: DataFrame, key: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                   max_chars: int = 5) -> Buckets:
+                   max_chars: int = 5, n: int | None = None) -> Buckets:
     """Buckets of a uniformly spread hex string key (such as a SHA-256) by its leading characters."""
-    n = df.count()
+    n = df.count() if n is None else n
     chars = 0 if n <= rows_per_bucket else min(max_chars, math.ceil(math.log(n / rows_per_bucket, 16)))
     bucket = F.substring(F.col(key), 1, chars) if chars else F.lit("")
     return Buckets(bucket=F.coalesce(bucket, F.lit("")), split=F.lit(""), boundaries=(), heavy=())
@@ -125,7 +133,7 @@ def global_rank(df: DataFrame, key: str, descending: bool = False, tiebreak: str
                 tiebreak_skip: int = 0, rank_col: str = "rank", running_of: str | None = None,
                 running_col: str = "running_sum", min_rank_col: str | None = None,
                 buckets: Buckets | None = None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
+                max_buckets: int = DEFAULT_MAX_BUCKETS, n: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in the order (key, tiebreak), as a long.
 
     Optionally adds `running_col`, the sum of `running_of` over all rows up to
@@ -135,7 +143,7 @@ def global_rank(df: DataFrame, key: str, descending: bool = False, tiebreak: str
     Rows with equal (key, tiebreak) get distinct positions in an unspecified order.
     """
     if buckets is None:
-        buckets = quantile_buckets(df, key, descending, tiebreak, tiebreak_skip, rows_per_bucket, max_buckets)
+        buckets = quantile_buckets(df, key, descending, tiebreak, tiebreak_skip, rows_per_bucket, max_buckets, n)
     bucketed = df.withColumn(_B, buckets.bucket).withColumn(_S, buckets.split)
 
     aggs = [F.count(F.lit(1)).alias("_rk_rows")]
@@ -191,25 +199,31 @@ def qcut_of_rank(rank: Column, n: Column, tiles: int) -> Column:
 # --- order statistics -----------------------------------------------------------------------
 
 def kth_smallest(df: DataFrame, key: str, positions: list[int], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 max_buckets: int = DEFAULT_MAX_BUCKETS, _depth: int = 0) -> dict[int, object]:
+                 max_buckets: int = DEFAULT_MAX_BUCKETS, n: int | None = None, _depth: int = 0) -> dict[int, object]:
     """Values at 1-based ascending positions of the non-NULL `key` values.
 
     Each position is found in a bucket of the approximate-quantile cut; a heavy
     value's bucket gives its value at once, and any other bucket is cut again
     until it is small enough to sort in one task. Returns {position: value};
-    positions outside 1..n are left out.
+    positions outside 1..n are left out. `n`, if given, counts the non-NULL values.
     """
     values = df.select(key).where(F.col(key).isNotNull())
-    buckets = quantile_buckets(values, key, rows_per_bucket=rows_per_bucket, max_buckets=max_buckets)
+    n = values.count() if n is None else n
+    wanted_all = [p for p in positions if 1 <= p <= n]
+    if not wanted_all:
+        return {}
+    if n <= rows_per_bucket:
+        ranked = values.withColumn("_pos", F.row_number().over(Window.orderBy(key)))
+        return {row["_pos"]: row[key] for row in ranked.where(F.col("_pos").isin(wanted_all)).collect()}
+    buckets = quantile_buckets(values, key, rows_per_bucket=rows_per_bucket, max_buckets=max_buckets, n=n)
     counts = {row[0]: int(row[1]) for row in
               values.groupBy(buckets.bucket.alias("b")).count().collect()}
-    ordered = sorted(counts)
     result: dict[int, object] = {}
     pending: dict[int, list[tuple[int, int]]] = {}
     start = 0
-    for b in ordered:
+    for b in sorted(counts):
         size = counts[b]
-        for p in positions:
+        for p in wanted_all:
             if start < p <= start + size:
                 if b % 2 == 1:
                     result[p] = buckets.boundaries[(b - 1) // 2]
@@ -218,15 +232,13 @@ def kth_smallest(df: DataFrame, key: str, positions: list[int], rows_per_bucket:
         start += size
     for b, wanted in pending.items():
         part = values.where(buckets.bucket == F.lit(b))
-        if counts[b] > rows_per_bucket and _depth < 3 and counts[b] < start:
-            inner = kth_smallest(part, key, [w for _, w in wanted], rows_per_bucket, max_buckets, _depth + 1)
-            for p, w in wanted:
-                result[p] = inner[w]
-            continue
-        local = [w for _, w in wanted]
-        ranked = part.withColumn("_pos", F.row_number().over(Window.orderBy(key)))
-        for row in ranked.where(F.col("_pos").isin(local)).select("_pos", key).collect():
-            for p, w in wanted:
-                if w == row["_pos"]:
-                    result[p] = row[key]
+        if counts[b] < n and _depth < 3:
+            inner = kth_smallest(part, key, [w for _, w in wanted], rows_per_bucket, max_buckets, counts[b],
+                                 _depth + 1)
+        else:
+            ranked = part.withColumn("_pos", F.row_number().over(Window.orderBy(key)))
+            inner = {row["_pos"]: row[key] for row in
+                     ranked.where(F.col("_pos").isin([w for _, w in wanted])).collect()}
+        for p, w in wanted:
+            result[p] = inner[w]
     return result

@@ -22,7 +22,8 @@ def pareto_ranked(features: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_B
     """Customers with value_rank, running value `_cum`, and the totals `_rk_total_rows` / `_rk_total_sum`."""
     return global_rank(features.select("customer_id", "monetary"), "monetary", descending=True,
                        tiebreak="customer_id", tiebreak_skip=CUSTOMER_ID_SKIP, rank_col="value_rank",
-                       running_of="monetary", running_col="_cum", rows_per_bucket=rows_per_bucket)
+                       running_of="monetary", running_col="_cum", rows_per_bucket=rows_per_bucket,
+                       n=features.count())
 
 
 def _share_ratio(cfg: LedgerConfig) -> tuple[int, int]:
@@ -126,7 +127,7 @@ def risk_percentiles(segments: DataFrame, cfg: LedgerConfig,
     scored = segments.withColumn("_score", composite_risk_score(cfg))
     ranked = global_rank(scored, "_score", descending=True, tiebreak="customer_id",
                          tiebreak_skip=CUSTOMER_ID_SKIP, rank_col="_pos", min_rank_col="_first",
-                         rows_per_bucket=rows_per_bucket)
+                         rows_per_bucket=rows_per_bucket, n=segments.count())
     n = F.col("_rk_total_rows")
     pct = F.when(n <= 1, F.lit(Decimal("0")).cast(RATIO)).otherwise(count_ratio(F.col("_first") - 1, n - 1))
     return ranked.withColumn("risk_percentile", pct).drop("_pos", "_first", "_rk_total_rows")

@@ -14,9 +14,9 @@ from ledgerworks.schema import SEGMENT_COLUMNS
 CUSTOMER_ID_SKIP = 3
 
 
-def _ranked(df: DataFrame, key: str, descending: bool, rank_col: str, rows_per_bucket: int) -> DataFrame:
+def _ranked(df: DataFrame, key: str, descending: bool, rank_col: str, rows_per_bucket: int, n: int) -> DataFrame:
     out = global_rank(df, key, descending=descending, tiebreak="customer_id", tiebreak_skip=CUSTOMER_ID_SKIP,
-                      rank_col=rank_col, rows_per_bucket=rows_per_bucket)
+                      rank_col=rank_col, rows_per_bucket=rows_per_bucket, n=n)
     return out.withColumnRenamed("_rk_total_rows", f"_n_{rank_col}")
 
 
@@ -28,9 +28,10 @@ def rfm_scores(features: DataFrame, cfg: LedgerConfig, rows_per_bucket: int = DE
     *descending*, so the most active and valuable customers score 1.
     """
     k = cfg.score_tiles
-    df = _ranked(features, "recency_days", False, "_r_rank", rows_per_bucket)
-    df = _ranked(df, "frequency", True, "_f_rank", rows_per_bucket)
-    df = _ranked(df, "monetary", True, "_m_rank", rows_per_bucket)
+    n_rows = features.count()
+    df = _ranked(features, "recency_days", False, "_r_rank", rows_per_bucket, n_rows)
+    df = _ranked(df, "frequency", True, "_f_rank", rows_per_bucket, n_rows)
+    df = _ranked(df, "monetary", True, "_m_rank", rows_per_bucket, n_rows)
     n = F.col("_n__r_rank")
     df = (df.withColumn("r_score", (F.lit(k + 1) - ntile_of_rank(F.col("_r_rank"), n, k)).cast("int"))
             .withColumn("f_score", ntile_of_rank(F.col("_f_rank"), n, k))
@@ -42,9 +43,10 @@ def rfm_scores_qcut(features: DataFrame, cfg: LedgerConfig,
                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Interpolated-quantile quintiles in the conventional direction: high frequency and value score 5."""
     k = cfg.score_tiles
-    df = _ranked(features, "recency_days", False, "_r_rank", rows_per_bucket)
-    df = _ranked(df, "frequency", False, "_f_rank", rows_per_bucket)
-    df = _ranked(df, "monetary", False, "_m_rank", rows_per_bucket)
+    n_rows = features.count()
+    df = _ranked(features, "recency_days", False, "_r_rank", rows_per_bucket, n_rows)
+    df = _ranked(df, "frequency", False, "_f_rank", rows_per_bucket, n_rows)
+    df = _ranked(df, "monetary", False, "_m_rank", rows_per_bucket, n_rows)
     n = F.col("_n__r_rank")
     df = (df.withColumn("r_score", (F.lit(k + 1) - qcut_of_rank(F.col("_r_rank"), n, k)).cast("int"))
             .withColumn("f_score", qcut_of_rank(F.col("_f_rank"), n, k))

@@ -106,15 +106,18 @@ class LedgerJob:
         def build():
             self.report.profiles = self.profiles(raw)
             validated = validated_rows(raw, self.ctx, self.opts).checkpoint()
+            counts = clean.reject_reason_counts(validated).collect()
+            self.report.reject_counts = {r["outcome"]: r["row_count"] for r in counts}
+            log.info("stage 1 outcomes: %s", self.report.reject_counts)
+            n_accepted = self.report.reject_counts.get("ACCEPTED", 0)
+            n_rejected = sum(self.report.reject_counts.values()) - n_accepted
             outcome = clean.typed_outcome(validated)
             accepted = outcome.where(F.col("reject_reason").isNull())
             clean.assert_unique_fingerprints(accepted)
-            self.store.write(clean.staging_accepted(outcome, self.opts.rows_per_bucket), "staging_transactions")
-            self.store.write(clean.staging_rejects(outcome, self.opts.rows_per_bucket),
+            self.store.write(clean.staging_accepted(outcome, self.opts.rows_per_bucket, n_accepted),
+                             "staging_transactions")
+            self.store.write(clean.staging_rejects(outcome, self.opts.rows_per_bucket, n_rejected),
                              "staging_transactions_rejects")
-            counts = clean.reject_reason_counts(validated).collect()
-            self.report.reject_counts = {r["outcome"]: r["row_count"] for r in counts}
-            log.info("stage 1 outcomes: %s", self.report.reject_counts)
 
         return self._run("clean", fp, build)
 

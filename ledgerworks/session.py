@@ -29,6 +29,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**JOB_CONFIG, **(extra or {})}.items():
         builder = builder.config(key, value)
@@ -47,14 +48,11 @@ def apply_job_config(spark: SparkSession) -> None:
 
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
     try:
         configured = spark.conf.get("spark.checkpoint.dir")
     except Exception:
         configured = None
-    return configured or None
+    return configured or spark.sparkContext.getCheckpointDir() or None
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -77,7 +75,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder for one run's tables."""
-    root = ensure_checkpoint_dir(spark).rstrip("/")
+    ensure_checkpoint_dir(spark)
+    root = (checkpoint_root(spark) or spark.sparkContext.getCheckpointDir()).rstrip("/")
     return f"{root}/ledgerworks/{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -87,5 +86,6 @@ def workspace_path(spark: SparkSession, key: str) -> str:
     Runs that share a key share their stage tables, so a restarted run finds the
     stages that already finished.
     """
-    root = ensure_checkpoint_dir(spark).rstrip("/")
+    ensure_checkpoint_dir(spark)
+    root = (checkpoint_root(spark) or spark.sparkContext.getCheckpointDir()).rstrip("/")
     return f"{root}/ledgerworks/{key}"

@@ -149,6 +149,7 @@ def global_rank(df: DataFrame, key: str, descending: bool = False, tiebreak: str
     aggs = [F.count(F.lit(1)).alias("_rk_rows")]
     if running_of:
         aggs.append(F.sum(running_of).alias("_rk_sum"))
+        aggs.append(F.count(running_of).alias("_rk_valued"))
     counts = bucketed.groupBy(_B, _S).agg(*aggs)
     before = Window.orderBy(_B, _S).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(1))
@@ -161,8 +162,9 @@ def global_rank(df: DataFrame, key: str, descending: bool = False, tiebreak: str
     if running_of:
         offsets = (offsets
                    .withColumn("_rk_sum_offset", F.sum("_rk_sum").over(before))
+                   .withColumn("_rk_valued_offset", F.coalesce(F.sum("_rk_valued").over(before), F.lit(0)))
                    .withColumn("_rk_total_sum", F.sum("_rk_sum").over(everything)))
-    offsets = offsets.drop("_rk_rows", "_rk_sum")
+    offsets = offsets.drop("_rk_rows", "_rk_sum", "_rk_valued")
 
     joined = bucketed.join(F.broadcast(offsets), [_B, _S], "inner")
     within = Window.partitionBy(_B, _S).orderBy(*_ordering(key, descending, tiebreak))
@@ -172,9 +174,11 @@ def global_rank(df: DataFrame, key: str, descending: bool = False, tiebreak: str
         out = out.withColumn(min_rank_col, (F.col("_rk_bucket_start") + F.rank().over(by_key)).cast("long"))
         out = out.drop("_rk_bucket_start")
     if running_of:
-        running = F.sum(running_of).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        out = out.withColumn(running_col, F.coalesce(F.col("_rk_sum_offset"), F.lit(0)) + running)
-        out = out.drop("_rk_sum_offset")
+        frame = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = F.coalesce(F.col("_rk_sum_offset"), F.lit(0)) + F.coalesce(F.sum(running_of).over(frame), F.lit(0))
+        valued = F.col("_rk_valued_offset") + F.count(running_of).over(frame)
+        out = out.withColumn(running_col, F.when(valued > 0, running))
+        out = out.drop("_rk_sum_offset", "_rk_valued_offset")
     return out.drop(_B, _S, "_rk_offset")
 
 

@@ -24,6 +24,7 @@ from ledgerworks.session import apply_job_config, workspace_path
 from ledgerworks.sources import export
 from ledgerworks.sources.ledger import read_ledger, read_ledger_text, source_fallback, table_path
 from ledgerworks.sources.tables import TableStore, fingerprint_of
+from ledgerworks.streaming import ledger_stream
 
 log = logging.getLogger(__name__)
 
@@ -430,3 +431,41 @@ def amount_histogram_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     cfg = DEFAULT_CONTEXT.config
     tx = resolved_transactions(spark, built_store(spark, data_dir))
     return approx.amount_histogram_approx(spark, tx, cfg.histogram_bins, cfg.histogram_cap)
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+def _stream_source(data_dir: str, *tables: str) -> str:
+    """A glob over the delivery files; a file-stream source needs a folder or a pattern, not a file."""
+    return f"{data_dir.rstrip('/')}/{{{','.join(tables)}}}.parquet"
+
+
+def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    apply_job_config(spark)
+    return _store(spark, data_dir, f"stream-{name}", DEFAULT_CONTEXT, StageOptions()).root
+
+
+def stream_ledger_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger_stream.stream_ledger_staging(spark, _stream_source(data_dir, "ledger_raw"),
+                                               _stream_root(spark, data_dir, "staging"), DEFAULT_CONTEXT)
+
+
+def stream_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger_stream.stream_monthly_trends(spark, _stream_source(data_dir, "ledger_raw"),
+                                               _stream_root(spark, data_dir, "monthly"), DEFAULT_CONTEXT)
+
+
+def stream_party_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger_stream.stream_party_first_seen(spark, _stream_source(data_dir, "ledger_raw"),
+                                                 _stream_root(spark, data_dir, "parties"), DEFAULT_CONTEXT)
+
+
+def stream_transaction_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger_stream.stream_transaction_kpis(spark, _stream_source(data_dir, "ledger_raw"),
+                                                 _stream_root(spark, data_dir, "kpis"), DEFAULT_CONTEXT)
+
+
+def stream_delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    both = _stream_source(data_dir, "ledger_raw", "ledger_delta")
+    return ledger_stream.stream_delta_upsert(spark, both, _stream_root(spark, data_dir, "delta-upsert"),
+                                             DEFAULT_CONTEXT)

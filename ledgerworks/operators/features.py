@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerworks.config import LedgerConfig
 from ledgerworks.functions.dates import step_to_date
 from ledgerworks.functions.money import count_ratio, quotient
-from ledgerworks.operators.joins import skew_safe_join
+from ledgerworks.operators.joins import heavy_keys_of_columns, skew_safe_join
 from ledgerworks.operators.ranking import kth_smallest
 from ledgerworks.schema import FEATURE_COLUMNS, MONEY, RATIO, TOTAL
 
@@ -72,9 +72,11 @@ def activity_legs(fact: DataFrame, accounts: DataFrame, cfg: LedgerConfig, fact_
                               F.col("customer_id").alias("destination_customer_id"),
                               F.col("account_type").alias("destination_type"))
     base = fact.select("source_hash", "step", "amount", "isFraud", "origin_account_id", "destination_account_id")
-    with_origin = skew_safe_join(base, origin, "origin_account_id", "origin_account_id", total_rows=fact_rows)
+    heavy = heavy_keys_of_columns(base, ["origin_account_id", "destination_account_id"], total_rows=fact_rows)
+    with_origin = skew_safe_join(base, origin, "origin_account_id", "origin_account_id",
+                                 heavy=heavy["origin_account_id"])
     both = skew_safe_join(with_origin, destination, "destination_account_id", "destination_account_id",
-                          total_rows=fact_rows)
+                          heavy=heavy["destination_account_id"])
     legs = F.array(
         F.struct(F.col("origin_customer_id").alias("customer_id"), F.lit("OUT").alias("direction"),
                  F.col("destination_type").alias("counterparty_type")),
@@ -123,8 +125,8 @@ def customer_features(legs: DataFrame, as_of: dt.date, hv_amount, cfg: LedgerCon
 def build_features(fact: DataFrame, accounts: DataFrame, cfg: LedgerConfig,
                    hv_amount=None, use_threshold: bool = True) -> tuple[DataFrame, dict]:
     """Feature mart from the fact and account tables, plus the two scalars it used."""
-    n = fact.count()
-    last = as_of_step(fact)
+    stats = fact.agg(F.count(F.lit(1)).alias("n"), F.max("step").alias("last")).first()
+    n, last = int(stats["n"]), stats["last"]
     as_of = cfg.epoch + dt.timedelta(days=int(last)) if last is not None else cfg.epoch
     if use_threshold and hv_amount is None:
         hv_amount = high_value_threshold(fact, cfg, n)

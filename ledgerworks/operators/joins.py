@@ -33,6 +33,28 @@ def heavy_keys(big: DataFrame, key: str, share: float = HEAVY_SHARE, sample_rows
     return [r[key] for r in rows]
 
 
+def heavy_keys_of_columns(big: DataFrame, keys: list[str], share: float = HEAVY_SHARE,
+                          sample_rows: int = SAMPLE_ROWS, seed: int = 17,
+                          total_rows: int | None = None) -> dict[str, list]:
+    """`heavy_keys` for several key columns of the same table from one sampled pass."""
+    n = total_rows if total_rows is not None else big.count()
+    if n == 0:
+        return {k: [] for k in keys}
+    fraction = min(1.0, sample_rows / n)
+    sample = big.select(*keys)
+    if fraction < 1.0:
+        sample = sample.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sampled = max(1, int(n * fraction))
+    floor = max(MIN_SAMPLED, int(share * sampled))
+    pairs = sample.select(F.explode(F.array(*[F.struct(F.lit(k).alias("column"), F.col(k).cast("string").alias("key"))
+                                              for k in keys])).alias("p")).select("p.column", "p.key")
+    counts = pairs.where(F.col("key").isNotNull()).groupBy("column", "key").count().where(F.col("count") >= floor)
+    found: dict[str, list] = {k: [] for k in keys}
+    for row in counts.orderBy(F.col("count").desc()).limit(len(keys) * int(1 / share)).collect():
+        found[row["column"]].append(row["key"])
+    return found
+
+
 def skew_safe_join(big: DataFrame, dim: DataFrame, big_key: str, dim_key: str,
                    heavy: list | None = None, share: float = HEAVY_SHARE,
                    total_rows: int | None = None) -> DataFrame:

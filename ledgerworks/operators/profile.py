@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from ledgerworks.schema import LEDGER_COLUMNS, TEXT_COLUMNS
 
 
+def amount_moments(column: str = "amount") -> list:
+    """Mean and population deviation, to ride along in another aggregate of the same rows."""
+    return [F.avg(column).alias("_mu"), F.stddev_pop(column).alias("_sd")]
+
+
 def null_profile(raw: DataFrame, columns: tuple[str, ...] = LEDGER_COLUMNS,
-                 text_columns: tuple[str, ...] = TEXT_COLUMNS) -> DataFrame:
+                 text_columns: tuple[str, ...] = TEXT_COLUMNS, extra: list | None = None) -> DataFrame:
     """One row: `<column>_nulls` per column; blank text (spaces only) also counts as missing."""
-    aggs = []
+    aggs = list(extra or [])
     for c in columns:
         missing = F.col(c).isNull()
         if c in text_columns:
@@ -32,14 +37,16 @@ def duplicate_profile(raw: DataFrame, columns: tuple[str, ...] = LEDGER_COLUMNS)
 
 
 def zscore_outliers(raw: DataFrame, column: str = "amount", z: float = 3.0,
-                    out: str = "amount_outlier_rows") -> DataFrame:
+                    out: str = "amount_outlier_rows", moments: tuple | None = None) -> DataFrame:
     """One row: rows whose value is more than `z` population deviations from the mean.
 
     The mean and deviation come from a first aggregate and enter the second as
     literals; with no deviation (or no values) the count is 0.
     """
-    stats = raw.agg(F.avg(column).alias("mu"), F.stddev_pop(column).alias("sd")).first()
-    mu, sd = stats["mu"], stats["sd"]
+    if moments is None:
+        stats = raw.agg(*amount_moments(column)).first()
+        moments = (stats["_mu"], stats["_sd"])
+    mu, sd = moments
     if mu is None or sd is None or not sd > 0:
         return raw.agg(F.lit(0).cast("long").alias(out))
     outlier = F.abs(F.col(column) - F.lit(mu)) / F.lit(sd) > z

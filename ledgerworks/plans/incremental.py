@@ -46,7 +46,8 @@ class DeltaLoad:
         fp = fingerprint_of("delta-clean", input_fingerprint(delta), self.ctx.fingerprint(), self.opts.tag())
         accepted_name, rejected_name = self._name("delta_accepted"), self._name("delta_rejects")
         if self.store.stage_fingerprint(accepted_name) != fp:
-            outcome = clean.typed_outcome(validated_rows(delta, self.ctx, self.opts).checkpoint())
+            validated = self.store.write(validated_rows(delta, self.ctx, self.opts), self._name("_work_delta_validated"))
+            outcome = clean.typed_outcome(validated)
             accepted = outcome.where(F.col("reject_reason").isNull()).drop("reject_reason")
             clean.assert_unique_fingerprints(accepted)
             self.store.write(accepted, accepted_name)
@@ -60,7 +61,7 @@ class DeltaLoad:
         parties = model.party_open_step(accepted)
         new_parties = absent_rows(parties.withColumnRenamed("party_ref", "account_number"), accounts,
                                   ["account_number"]).withColumnRenamed("account_number", "party_ref")
-        new_parties = new_parties.checkpoint()
+        new_parties = self.store.write(new_parties, self._name("_work_delta_parties"))
         customers = model.dim_customer_from_parties(new_parties, self.ctx)
         new_customers = absent_rows(customers, self.store.read("dim_customer"), ["customer_id"])
         self.store.append(new_customers.select(*DIM_CUSTOMER_COLUMNS), "dim_customer")
@@ -75,8 +76,7 @@ class DeltaLoad:
     def append_facts(self, accepted: DataFrame) -> DataFrame:
         """Append accepted delivery rows whose fingerprint the fact lacks, numbered after the largest key."""
         fact = self.store.read("fact_transaction")
-        fresh = absent_rows(accepted, fact, ["source_hash"])
-        fresh = fresh.checkpoint()
+        fresh = self.store.write(absent_rows(accepted, fact, ["source_hash"]), self._name("_work_delta_facts"))
         start = fact.agg(F.coalesce(F.max("transaction_sk"), F.lit(0))).first()[0]
         numbered = global_rank(fresh, "source_hash", rank_col="_pos", buckets=prefix_buckets(fresh, "source_hash"))
         staged = numbered.select((F.col("_pos") + F.lit(start)).alias("transaction_id"), *LEDGER_COLUMNS,
@@ -91,7 +91,8 @@ class DeltaLoad:
     def append_rejects(self, rejected: DataFrame) -> None:
         """Add the delivery's rejects to the reject table, numbered after its largest id, once."""
         existing = self.store.read("staging_transactions_rejects")
-        fresh = absent_rows(rejected, existing, ["source_hash", "reject_reason"]).checkpoint()
+        fresh = self.store.write(absent_rows(rejected, existing, ["source_hash", "reject_reason"]),
+                                 self._name("_work_delta_rejects"))
         start = existing.agg(F.coalesce(F.max("reject_id"), F.lit(0))).first()[0]
         numbered = global_rank(fresh, "source_hash", rank_col="_pos", buckets=prefix_buckets(fresh, "source_hash"))
         self.store.append(numbered.select((F.col("_pos") + F.lit(start)).alias("reject_id"), *LEDGER_COLUMNS,

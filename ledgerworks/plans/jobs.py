@@ -469,3 +469,29 @@ def stream_delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     both = _stream_source(data_dir, "ledger_raw", "ledger_delta")
     return ledger_stream.stream_delta_upsert(spark, both, _stream_root(spark, data_dir, "delta-upsert"),
                                              DEFAULT_CONTEXT)
+
+
+# --- models ---------------------------------------------------------------------------------
+
+def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud scores of the hold-out staged rows from a model trained on the others; the model is saved."""
+    from ledgerworks.operators.learn import fraud_classifier as train
+    store = built_store(spark, data_dir)
+    scores, report = train(store.read("staging_transactions"), model_path=store.path("models/fraud_gbt"))
+    log.info("fraud classifier hold-out AUC: %s", report["holdout_auc"])
+    return scores
+
+
+def churn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn scores of hold-out customers active 90 days before the snapshot; the model is saved."""
+    from ledgerworks.operators.learn import churn_classifier as train, churn_dataset
+    store = built_store(spark, data_dir)
+    cfg = DEFAULT_CONTEXT.config
+    fact, accounts = store.read("fact_transaction"), store.read("dim_account")
+    last = features.as_of_step(fact)
+    as_of = cfg.epoch + dt.timedelta(days=int(last or 0))
+    hv = features.high_value_threshold(fact, cfg)
+    legs = features.activity_legs(fact, accounts, cfg)
+    scores, report = train(churn_dataset(legs, as_of, hv, cfg), model_path=store.path("models/churn_lr"))
+    log.info("churn classifier hold-out AUC: %s", report["holdout_auc"])
+    return scores

@@ -105,7 +105,7 @@ class LedgerJob:
 
         def build():
             self.report.profiles = self.profiles(raw)
-            validated = validated_rows(raw, self.ctx, self.opts).checkpoint()
+            validated = self.store.write(validated_rows(raw, self.ctx, self.opts), "_work_validated")
             counts = clean.reject_reason_counts(validated).collect()
             self.report.reject_counts = {r["outcome"]: r["row_count"] for r in counts}
             log.info("stage 1 outcomes: %s", self.report.reject_counts)
@@ -123,9 +123,11 @@ class LedgerJob:
 
     @staticmethod
     def profiles(raw: DataFrame) -> dict:
-        nulls = profile.null_profile(raw).first().asDict()
+        """Null, duplicate and outlier profiles of the raw rows: three passes in all."""
+        nulls = profile.null_profile(raw, extra=profile.amount_moments()).first().asDict()
+        mu, sd = nulls.pop("_mu"), nulls.pop("_sd")
         dups = profile.duplicate_profile(raw).first().asDict()
-        outliers = profile.zscore_outliers(raw).first().asDict()
+        outliers = profile.zscore_outliers(raw, moments=(mu, sd)).first().asDict()
         report = {**nulls, **dups, **outliers}
         log.info("raw profile: %s", report)
         return report
@@ -138,7 +140,7 @@ class LedgerJob:
 
         def build():
             staging = self.store.read("staging_transactions")
-            parties = model.party_open_step(staging).checkpoint()
+            parties = self.store.write(model.party_open_step(staging), "_work_parties")
             self.store.write(model.dim_customer_from_parties(parties, self.ctx), "dim_customer")
             self.store.write(model.dim_account_from_parties(parties, self.ctx), "dim_account")
             self.store.write(model.fact_transaction(staging, self.ctx), "fact_transaction")

@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MARKER_FOLDER = "_stage_markers"
 
@@ -62,7 +63,7 @@ class TableStore:
         return row["fingerprint"] if row is not None else None
 
     def mark_done(self, stage: str, fingerprint: str) -> None:
-        marker = self.spark.createDataFrame([(stage, fingerprint)], "stage string, fingerprint string")
+        marker = self.spark.range(1).select(F.lit(stage).alias("stage"), F.lit(fingerprint).alias("fingerprint"))
         marker.coalesce(1).write.mode("overwrite").json(self._marker(stage))
 
 

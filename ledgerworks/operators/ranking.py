@@ -43,6 +43,7 @@ class Buckets:
     split: Column
     boundaries: tuple
     heavy: tuple
+    single: bool = False
 
 
 def _literal(value) -> Column:
@@ -81,7 +82,7 @@ def quantile_buckets(df: DataFrame, key: str, descending: bool = False, tiebreak
     n = df.count() if n is None else n
     want = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
     if want == 1:
-        return Buckets(bucket=F.lit(0), split=F.lit(""), boundaries=(), heavy=())
+        return Buckets(bucket=F.lit(0), split=F.lit(""), boundaries=(), heavy=(), single=True)
     points = min(4 * max_buckets, 4 * want)
     fractions = [i / points for i in range(1, points)]
     stats = df.agg(F.count(key).alias("nn"), F.percentile_approx(key, fractions, 10 * points).alias("q")).first()
@@ -118,7 +119,9 @@ def prefix_buckets(df: DataFrame, key: str, rows_per_bucket: int = DEFAULT_ROWS_
     """Buckets of a uniformly spread hex string key (such as a SHA-256) by its leading characters."""
     n = df.count() if n is None else n
     chars = 0 if n <= rows_per_bucket else min(max_chars, math.ceil(math.log(n / rows_per_bucket, 16)))
-    bucket = F.substring(F.col(key), 1, chars) if chars else F.lit("")
+    if not chars:
+        return Buckets(bucket=F.lit(""), split=F.lit(""), boundaries=(), heavy=(), single=True)
+    bucket = F.substring(F.col(key), 1, chars)
     return Buckets(bucket=F.coalesce(bucket, F.lit("")), split=F.lit(""), boundaries=(), heavy=())
 
 
@@ -144,6 +147,8 @@ def global_rank(df: DataFrame, key: str, descending: bool = False, tiebreak: str
     """
     if buckets is None:
         buckets = quantile_buckets(df, key, descending, tiebreak, tiebreak_skip, rows_per_bucket, max_buckets, n)
+    if buckets.single:
+        return _rank_in_one_bucket(df, key, descending, tiebreak, rank_col, running_of, running_col, min_rank_col)
     bucketed = df.withColumn(_B, buckets.bucket).withColumn(_S, buckets.split)
 
     aggs = [F.count(F.lit(1)).alias("_rk_rows")]
@@ -182,6 +187,23 @@ def global_rank(df: DataFrame, key: str, descending: bool = False, tiebreak: str
     return out.drop(_B, _S, "_rk_offset")
 
 
+def _rank_in_one_bucket(df: DataFrame, key: str, descending: bool, tiebreak: str | None, rank_col: str,
+                        running_of: str | None, running_col: str, min_rank_col: str | None) -> DataFrame:
+    """All rows fit one bucket (at most rows_per_bucket of them): plain windows, same columns."""
+    ordered = Window.orderBy(*_ordering(key, descending, tiebreak))
+    everything = Window.partitionBy()
+    out = df.withColumn(rank_col, F.row_number().over(ordered).cast("long"))
+    out = out.withColumn("_rk_total_rows", F.count(F.lit(1)).over(everything))
+    if min_rank_col:
+        out = out.withColumn(min_rank_col, F.rank().over(Window.orderBy(*_ordering(key, descending, None)))
+                             .cast("long"))
+    if running_of:
+        out = out.withColumn(running_col, F.sum(running_of).over(
+            ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        out = out.withColumn("_rk_total_sum", F.sum(running_of).over(everything))
+    return out
+
+
 def ntile_of_rank(rank: Column, n: Column, tiles: int) -> Column:
     """NTILE(tiles) from a 1-based position and the row count: the first n mod tiles tiles get one more row."""
     q = F.call_function("div", n, F.lit(tiles))

@@ -11,6 +11,7 @@ from ledgerworks.operators.ranking import global_rank, prefix_buckets
 from ledgerworks.plans.stages import StageOptions, validated_rows
 from ledgerworks.schema import DIM_ACCOUNT_COLUMNS, DIM_CUSTOMER_COLUMNS, FACT_COLUMNS, LEDGER_COLUMNS
 from ledgerworks.sources.tables import TableStore, fingerprint_of, input_fingerprint
+from ledgerworks.version import code_fingerprint
 
 # Largest number of delivery keys broadcast to probe the loaded table; beyond it a shuffle join is used.
 BROADCAST_KEYS = 2_000_000
@@ -43,7 +44,8 @@ class DeltaLoad:
 
     def stage_delivery(self, delta: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The delivery's own accepted rows (money typed, hash kept) and rejects, written once per load."""
-        fp = fingerprint_of("delta-clean", input_fingerprint(delta), self.ctx.fingerprint(), self.opts.tag())
+        fp = fingerprint_of("delta-clean", code_fingerprint(), input_fingerprint(delta), self.ctx.fingerprint(),
+                            self.opts.tag())
         accepted_name, rejected_name = self._name("delta_accepted"), self._name("delta_rejects")
         if self.store.stage_fingerprint(accepted_name) != fp:
             validated = self.store.write(validated_rows(delta, self.ctx, self.opts), self._name("_work_delta_validated"))
@@ -100,7 +102,8 @@ class DeltaLoad:
 
     def run(self, delta: DataFrame) -> dict[str, DataFrame]:
         """Load the delivery once: rerunning it (or restarting after a stop) appends nothing twice."""
-        done_fp = fingerprint_of("delta-load", input_fingerprint(delta), self.ctx.fingerprint(), self.opts.tag())
+        done_fp = fingerprint_of("delta-load", code_fingerprint(), input_fingerprint(delta), self.ctx.fingerprint(),
+                                 self.opts.tag())
         marker = self._name("delta_loaded")
         if self.store.stage_fingerprint(marker) != done_fp:
             accepted, rejected = self.stage_delivery(delta)

@@ -25,6 +25,7 @@ from ledgerworks.sources import export
 from ledgerworks.sources.ledger import read_ledger, read_ledger_text, source_fallback, table_path
 from ledgerworks.sources.tables import TableStore, fingerprint_of
 from ledgerworks.streaming import ledger_stream
+from ledgerworks.version import code_fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +41,7 @@ def raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, data_dir: str, purpose: str, ctx: RunContext, opts: StageOptions) -> TableStore:
-    key = fingerprint_of(data_dir.rstrip("/"), purpose, ctx.fingerprint(), opts.tag())[:20]
+    key = fingerprint_of(data_dir.rstrip("/"), purpose, ctx.fingerprint(), opts.tag(), code_fingerprint())[:20]
     return TableStore(spark, workspace_path(spark, f"{purpose}-{key}"))
 
 

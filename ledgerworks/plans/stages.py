@@ -22,6 +22,7 @@ from ledgerworks.operators.ranking import DEFAULT_ROWS_PER_BUCKET
 from ledgerworks.schema import (DIM_ACCOUNT_COLUMNS, DIM_CUSTOMER_COLUMNS, FACT_COLUMNS, STAGE_TABLES,
                                 STAGING_COLUMNS)
 from ledgerworks.sources.tables import TableStore, fingerprint_of, input_fingerprint
+from ledgerworks.version import code_fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +86,8 @@ class LedgerJob:
     # --- bookkeeping -------------------------------------------------------------------------
 
     def _fingerprint(self, stage: str, upstream: str) -> str:
-        return fingerprint_of(stage, STAGE_VERSION, upstream, self.ctx.fingerprint(), self.opts.tag())
+        return fingerprint_of(stage, STAGE_VERSION, code_fingerprint(), upstream, self.ctx.fingerprint(),
+                              self.opts.tag())
 
     def _run(self, stage: str, fingerprint: str, build) -> str:
         if self.store.stage_fingerprint(stage) == fingerprint:

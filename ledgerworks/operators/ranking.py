@@ -31,6 +31,8 @@ DEFAULT_ROWS_PER_BUCKET = 2_000_000
 DEFAULT_MAX_BUCKETS = 1024
 # Longest tie-break prefix used to split one heavy value (16^4 parts for hex ids).
 MAX_SPLIT_CHARS = 4
+# Fewest rows worth a bucket of their own when spreading a ranking over the shuffle partitions.
+MIN_ROWS_PER_TASK = 250_000
 
 _B, _S = "_rk_bucket", "_rk_split"
 
@@ -69,6 +71,17 @@ def _split_chars(heaviest_rows: float, rows_per_bucket: int) -> int:
     return min(MAX_SPLIT_CHARS, max(1, math.ceil(math.log(heaviest_rows / rows_per_bucket, 16))))
 
 
+def wanted_buckets(df: DataFrame, n: int, rows_per_bucket: int, max_buckets: int) -> int:
+    """Buckets for n rows: enough to cap each at rows_per_bucket, and enough to use every shuffle
+    partition once each still gets MIN_ROWS_PER_TASK rows."""
+    try:
+        parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except Exception:
+        parallelism = 1
+    spread = min(parallelism, n // MIN_ROWS_PER_TASK) if rows_per_bucket >= MIN_ROWS_PER_TASK else 1
+    return max(1, min(max_buckets, max(math.ceil(n / rows_per_bucket), spread)))
+
+
 def quantile_buckets(df: DataFrame, key: str, descending: bool = False, tiebreak: str | None = None,
                      tiebreak_skip: int = 0, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                      max_buckets: int = DEFAULT_MAX_BUCKETS, n: int | None = None) -> Buckets:
@@ -80,7 +93,7 @@ def quantile_buckets(df: DataFrame, key: str, descending: bool = False, tiebreak
     a bucket of its own.
     """
     n = df.count() if n is None else n
-    want = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
+    want = wanted_buckets(df, n, rows_per_bucket, max_buckets)
     if want == 1:
         return Buckets(bucket=F.lit(0), split=F.lit(""), boundaries=(), heavy=(), single=True)
     points = min(4 * max_buckets, 4 * want)
@@ -92,11 +105,12 @@ def quantile_buckets(df: DataFrame, key: str, descending: bool = False, tiebreak
     for v in quantiles:
         multiplicity[v] = multiplicity.get(v, 0) + 1
     rows_per_point = non_null / points
-    heavy = sorted(v for v, m in multiplicity.items() if m >= 2 and (m + 1) * rows_per_point > rows_per_bucket / 2)
+    target = min(rows_per_bucket, max(1, n // want))
+    heavy = sorted(v for v, m in multiplicity.items() if m >= 2 and (m + 1) * rows_per_point > target / 2)
     kept = set(quantiles[3::4])
     values = sorted(kept | set(heavy))
     heaviest = max([(multiplicity[v] + 1) * rows_per_point for v in heavy] + [n - non_null, 0])
-    chars = _split_chars(heaviest, rows_per_bucket) if tiebreak else 0
+    chars = _split_chars(heaviest, target) if tiebreak else 0
 
     k = len(values)
     col = F.col(key)
@@ -118,7 +132,8 @@ def prefix_buckets(df: DataFrame, key: str, rows_per_bucket: int = DEFAULT_ROWS_
                    max_chars: int = 5, n: int | None = None) -> Buckets:
     """Buckets of a uniformly spread hex string key (such as a SHA-256) by its leading characters."""
     n = df.count() if n is None else n
-    chars = 0 if n <= rows_per_bucket else min(max_chars, math.ceil(math.log(n / rows_per_bucket, 16)))
+    want = wanted_buckets(df, n, rows_per_bucket, 16 ** max_chars)
+    chars = 0 if want <= 1 else min(max_chars, math.ceil(math.log(want, 16)))
     if not chars:
         return Buckets(bucket=F.lit(""), split=F.lit(""), boundaries=(), heavy=(), single=True)
     bucket = F.substring(F.col(key), 1, chars)

@@ -253,3 +253,65 @@ def customer_360(customers: DataFrame, accounts: DataFrame, segments: DataFrame,
     return out.select("customer_id", "external_party_ref", "customer_type", "open_step", "recency_days", "frequency",
                       "monetary", "fraud_rate", "segment_label", "risk_band", "composite_risk_score",
                       "risk_percentile", "value_rank", "pareto_band", "dormant_bucket")
+
+
+# --- monitoring reports ---------------------------------------------------------------------
+
+def merchant_concentration(fact: DataFrame, accounts: DataFrame,
+                           rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Merchants by received value, descending (ties by account_id), with value share and running share.
+
+    Facts are summed per destination first, so the hot merchant becomes one
+    row before the join with the account dimension.
+    """
+    received = fact.groupBy(F.col("destination_account_id").alias("account_id")).agg(
+        F.count(F.lit(1)).cast("long").alias("txn_count"), F.sum("amount").cast(TOTAL).alias("received_value"))
+    merchants = (received.join(accounts.select("account_id", "account_number", "account_type"), "account_id")
+                 .where(F.col("account_type") == "MERCHANT").drop("account_type"))
+    ranked = global_rank(merchants, "received_value", descending=True, tiebreak="account_id", tiebreak_skip=3,
+                         rank_col="value_rank", running_of="received_value", running_col="_cum",
+                         rows_per_bucket=rows_per_bucket)
+    total = F.col("_rk_total_sum")
+    return ranked.select(
+        "account_id", "account_number", "txn_count", "received_value", F.col("value_rank").cast("long"),
+        F.when(total != 0, quotient(F.col("received_value"), total, 6, 7)).alias("value_share_pct"),
+        F.when(total != 0, quotient(F.col("_cum"), total, 6, 7)).alias("cumulative_value_pct"))
+
+
+def reject_rate_by_day(validated_outcome: DataFrame) -> DataFrame:
+    """Per step: distinct normalised rows, accepted and rejected rows, reject rate and the commonest reason."""
+    per_reason = validated_outcome.groupBy("step", "reject_reason").agg(F.count(F.lit(1)).alias("_n"))
+    rejected_only = per_reason.where(F.col("reject_reason").isNotNull())
+    order = Window.partitionBy("step").orderBy(F.col("_n").desc(), F.col("reject_reason"))
+    top = (rejected_only.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1)
+           .select("step", F.col("reject_reason").alias("top_reason")))
+    per_day = per_reason.groupBy("step").agg(
+        F.sum("_n").cast("long").alias("distinct_rows"),
+        F.coalesce(F.sum(F.when(F.col("reject_reason").isNull(), F.col("_n"))), F.lit(0)).cast("long")
+        .alias("accepted_rows"))
+    top = top.withColumnRenamed("step", "_top_step")
+    out = (per_day.join(top, per_day["step"].eqNullSafe(top["_top_step"]), "left").drop("_top_step")
+           .withColumn("rejected_rows", (F.col("distinct_rows") - F.col("accepted_rows")).cast("long")))
+    return out.select("step", "distinct_rows", "accepted_rows", "rejected_rows",
+                      count_ratio(F.col("rejected_rows"), F.col("distinct_rows")).alias("reject_rate"),
+                      "top_reason")
+
+
+def customer_cohorts(legs: DataFrame, accounts: DataFrame, cfg: LedgerConfig) -> DataFrame:
+    """Customers by the month they first appear, with how many are active in each later month.
+
+    Legs are first reduced to one row per customer and month, so the join with
+    the accounts and the cohort counts never see more than that.
+    """
+    active = legs.groupBy("customer_id", month_start(F.col("txn_date")).alias("activity_month")).agg(
+        F.count(F.lit(1)).alias("_legs"), F.sum("amount").alias("_value"))
+    cohort = accounts.select("customer_id", month_start(step_to_date(F.col("open_step"), cfg.epoch))
+                             .alias("cohort_month"))
+    sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).cast("long").alias("cohort_customers"))
+    grid = active.join(cohort, "customer_id").groupBy("cohort_month", "activity_month").agg(
+        F.count(F.lit(1)).cast("long").alias("active_customers"), F.sum("_legs").cast("long").alias("legs"),
+        F.sum("_value").cast(TOTAL).alias("value"))
+    out = grid.join(sizes, "cohort_month")
+    return out.select("cohort_month", "activity_month", "cohort_customers", "active_customers",
+                      count_ratio(F.col("active_customers"), F.col("cohort_customers")).alias("retention_rate"),
+                      "legs", "value")

@@ -496,3 +496,25 @@ def churn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     scores, report = train(churn_dataset(legs, as_of, hv, cfg), model_path=store.path("models/churn_lr"))
     log.info("churn classifier hold-out AUC: %s", report["holdout_auc"])
     return scores
+
+
+# --- monitoring -----------------------------------------------------------------------------
+
+def merchant_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants ranked by received value with their share and the running share of all merchant value."""
+    store = built_store(spark, data_dir)
+    return reports.merchant_concentration(store.read("fact_transaction"), store.read("dim_account"))
+
+
+def reject_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the raw ledger: distinct rows, accepted and rejected rows, reject rate, commonest reason."""
+    validated = clean.with_outcome(clean.validated_ledger(raw_ledger(spark, data_dir), DEFAULT_CONTEXT.config))
+    return reports.reject_rate_by_day(validated).orderBy(F.col("step").asc_nulls_first())
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by the month of their first activity, and how many of them are active in each month."""
+    store = built_store(spark, data_dir)
+    cfg = DEFAULT_CONTEXT.config
+    legs = features.activity_legs(store.read("fact_transaction"), store.read("dim_account"), cfg)
+    return reports.customer_cohorts(legs, store.read("dim_account"), cfg).orderBy("cohort_month", "activity_month")

@@ -5,23 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
-               "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# Spark's CSV writer trims white space around values unless told not to; text must survive as it is.
+# NULL is written as an empty field and an empty string as a quoted empty field ("").
+CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
+                     "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# On reading, a quoted empty field would otherwise also become NULL; it is read as this marker first.
+EMPTY_MARKER = "\u0000\u0001empty\u0001\u0000"
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "emptyValue": EMPTY_MARKER, "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """One headed CSV folder; NULL is an empty field, an empty string is quoted, decimals keep their scale."""
     writer = df.write.mode("overwrite")
-    for key, value in CSV_OPTIONS.items():
+    for key, value in CSV_WRITE_OPTIONS.items():
         writer = writer.option(key, value)
     writer.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A folder written by `write_csv`, read with its schema: NULL and empty text come back apart."""
     reader = spark.read.schema(schema)
-    for key, value in CSV_OPTIONS.items():
+    for key, value in CSV_READ_OPTIONS.items():
         reader = reader.option(key, value)
-    return reader.option("mode", "FAILFAST").csv(path)
+    df = reader.csv(path)
+    return df.select(*[F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+                       if f.dataType.typeName() == "string" else F.col(f.name) for f in schema.fields])
 
 
 def csv_export(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:

@@ -31,6 +31,7 @@ def csv_load_typed(spark: SparkSession, path: str) -> DataFrame:
     numeral becomes NULL instead of failing the read.
     """
     text = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .schema(LEDGER_TEXT_SCHEMA).csv(path))
     return coerce_ledger_text(text)
 

@@ -1,9 +1,8 @@
 """Supervised scores: fraud per staged transaction and churn per active customer.
 
-Both train with Spark ML on the executors (gradient-boosted trees and a
-logistic regression), hold out a fixed slice chosen by a hash prefix so the
-split does not depend on partitioning, and report the hold-out area under
-the ROC curve.
+Both train gradient-boosted trees with Spark ML on the executors, hold out a
+fixed slice chosen by a hash prefix so the split does not depend on
+partitioning, and report the hold-out area under the ROC curve.
 """
 
 from __future__ import annotations
@@ -12,9 +11,9 @@ import datetime as dt
 import logging
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,7 +90,7 @@ def fraud_classifier(staging: DataFrame, model_path: str | None = None, seed: in
 
 
 CHURN_INPUTS = ["recency_days", "frequency", "monetary", "avg_txn_amount", "fraud_rate", "high_value_ratio",
-                "merchant_exposure_ratio", "txns_7d", "txns_30d", "velocity", "net_flow"]
+                "merchant_exposure_ratio", "txns_7d", "txns_30d", "velocity", "net_flow", "tenure_days", "in_share"]
 
 
 def churn_dataset(legs: DataFrame, as_of: dt.date, hv_amount, cfg: LedgerConfig, horizon_days: int = 90) -> DataFrame:
@@ -101,8 +100,12 @@ def churn_dataset(legs: DataFrame, as_of: dt.date, hv_amount, cfg: LedgerConfig,
     being dormant at `as_of` (no leg in the last 90 days).
     """
     cutoff = as_of - dt.timedelta(days=horizon_days)
-    before = customer_features(legs.where(F.col("txn_date") <= F.lit(cutoff)), cutoff, hv_amount, cfg)
-    active = before.where(F.col("recency_days") <= cfg.dormant_recency_days)
+    history = legs.where(F.col("txn_date") <= F.lit(cutoff))
+    before = customer_features(history, cutoff, hv_amount, cfg)
+    extra = history.groupBy("customer_id").agg(
+        F.datediff(F.lit(cutoff), F.min("txn_date")).alias("tenure_days"),
+        (F.count_if(F.col("direction") == "IN") / F.count(F.lit(1))).alias("in_share"))
+    active = before.where(F.col("recency_days") <= cfg.dormant_recency_days).join(extra, "customer_id")
     later = (legs.where(F.col("txn_date") > F.lit(cutoff)).select("customer_id").distinct()
              .withColumn("_active_later", F.lit(1)))
     joined = active.join(later, "customer_id", "left")
@@ -113,13 +116,13 @@ def churn_dataset(legs: DataFrame, as_of: dt.date, hv_amount, cfg: LedgerConfig,
         F.coalesce(F.col("velocity_7d_30d_ratio").cast("double"), F.lit(0.0)).alias("velocity"))
 
 
-def churn_classifier(dataset: DataFrame, model_path: str | None = None) -> tuple[DataFrame, dict]:
+def churn_classifier(dataset: DataFrame, model_path: str | None = None, seed: int = 42,
+                     max_iter: int = 40) -> tuple[DataFrame, dict]:
     """Hold-out customers with (customer_id, churned, churn_score) and a report with the hold-out AUC."""
     data = dataset.withColumn("_holdout", _holdout(F.substring(F.col("customer_id"), 4, 1)))
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=CHURN_INPUTS, outputCol="_raw", handleInvalid="keep"),
-        StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="_x", labelCol="_y", maxIter=100, regParam=0.01),
+        VectorAssembler(inputCols=CHURN_INPUTS, outputCol="_x", handleInvalid="keep"),
+        GBTClassifier(featuresCol="_x", labelCol="_y", maxIter=max_iter, maxDepth=4, seed=seed),
     ])
     model = pipeline.fit(data.where(~F.col("_holdout")).withColumn("_y", F.col("churned").cast("double")))
     if model_path:

@@ -55,6 +55,7 @@ class RunReport:
     profiles: dict = field(default_factory=dict)
     reject_counts: dict = field(default_factory=dict)
     scalars: dict = field(default_factory=dict)
+    row_counts: dict = field(default_factory=dict)
     ran: list = field(default_factory=list)
     skipped: list = field(default_factory=list)
 
@@ -148,9 +149,19 @@ class LedgerJob:
             self.store.write(model.fact_transaction(staging, self.ctx), "fact_transaction")
             if self.opts.check_integrity:
                 self.check_star()
+            self.report.row_counts.update(self.count_tables(("dim_customer", "dim_account", "fact_transaction")))
+            log.info("stage 2 row counts: %s", self.report.row_counts)
 
         return self._run("star", fp, build)
 
+    def count_tables(self, names) -> dict[str, int]:
+        """Row counts of several stage tables from one job."""
+        parts = [self.store.read(n).agg(F.lit(n).alias("t"), F.count(F.lit(1)).alias("n")) for n in names]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return {r["t"]: r["n"] for r in out.collect()}
+
     def check_star(self) -> None:
         customers, accounts = self.store.read("dim_customer"), self.store.read("dim_account")
         fact = self.store.read("fact_transaction")

@@ -13,6 +13,7 @@ from ledgerworks.functions.hashing import row_fingerprint
 from ledgerworks.functions.money import to_money
 from ledgerworks.functions.parse import parse_double, parse_whole
 from ledgerworks.functions.rules import Rule, first_match, full_validation_rules
+from ledgerworks.operators.checks import examples_if_any
 from ledgerworks.operators.ranking import global_rank, prefix_buckets
 from ledgerworks.schema import FLAG, FLAG_COLUMNS, LEDGER_COLUMNS, LEDGER_SCHEMA, MONEY_COLUMNS
 
@@ -130,9 +131,9 @@ def repeated_fingerprints(staging: DataFrame) -> DataFrame:
 
 
 def assert_unique_fingerprints(staging: DataFrame) -> None:
-    repeated = repeated_fingerprints(staging).limit(5).collect()
-    if repeated:
-        sample = ", ".join(f"{r['source_hash']} x{r['count']}" for r in repeated)
+    found = examples_if_any([repeated_fingerprints(staging)])
+    if found:
+        sample = ", ".join(f"{r['source_hash']} x{r['count']}" for r in found[0])
         raise DuplicateFingerprintError(f"source_hash repeats in staging: {sample}")
 
 

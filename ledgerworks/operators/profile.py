@@ -51,3 +51,25 @@ def zscore_outliers(raw: DataFrame, column: str = "amount", z: float = 3.0,
         return raw.agg(F.lit(0).cast("long").alias(out))
     outlier = F.abs(F.col(column) - F.lit(mu)) / F.lit(sd) > z
     return raw.agg(F.count_if(outlier).cast("long").alias(out))
+
+
+def duplicate_and_outlier_profile(raw: DataFrame, moments: tuple, columns: tuple[str, ...] = LEDGER_COLUMNS,
+                                  column: str = "amount", z: float = 3.0,
+                                  out: str = "amount_outlier_rows") -> DataFrame:
+    """`duplicate_profile` and `zscore_outliers` from one pass over the row groups.
+
+    The value column is part of the group key, so each group's count tells how
+    many raw rows are outliers; both results come from the same shuffle.
+    """
+    mu, sd = moments
+    groups = raw.groupBy(*columns).count()
+    if mu is None or sd is None or not sd > 0:
+        outliers = F.lit(0)
+    else:
+        outlier = F.abs(F.col(column) - F.lit(mu)) / F.lit(sd) > z
+        outliers = F.coalesce(F.sum(F.when(outlier, F.col("count"))), F.lit(0))
+    repeated = F.col("count") > 1
+    return groups.agg(F.count_if(repeated).cast("long").alias("duplicate_groups"),
+                      F.coalesce(F.sum(F.when(repeated, F.col("count") - 1)), F.lit(0)).cast("long")
+                      .alias("duplicate_rows"),
+                      outliers.cast("long").alias(out))

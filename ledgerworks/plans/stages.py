@@ -18,6 +18,7 @@ from ledgerworks.config import RunContext
 from ledgerworks.functions.rules import Rule, basic_validation_rules, first_match, full_validation_rules
 from ledgerworks.functions.hashing import row_fingerprint
 from ledgerworks.operators import clean, features, model, profile, segments
+from ledgerworks.operators.checks import examples_if_any
 from ledgerworks.operators.ranking import DEFAULT_ROWS_PER_BUCKET
 from ledgerworks.schema import (DIM_ACCOUNT_COLUMNS, DIM_CUSTOMER_COLUMNS, FACT_COLUMNS, STAGE_TABLES,
                                 STAGING_COLUMNS)
@@ -126,12 +127,11 @@ class LedgerJob:
 
     @staticmethod
     def profiles(raw: DataFrame) -> dict:
-        """Null, duplicate and outlier profiles of the raw rows: three passes in all."""
+        """Null, duplicate and outlier profiles of the raw rows: two passes in all."""
         nulls = profile.null_profile(raw, extra=profile.amount_moments()).first().asDict()
         mu, sd = nulls.pop("_mu"), nulls.pop("_sd")
-        dups = profile.duplicate_profile(raw).first().asDict()
-        outliers = profile.zscore_outliers(raw, moments=(mu, sd)).first().asDict()
-        report = {**nulls, **dups, **outliers}
+        rest = profile.duplicate_and_outlier_profile(raw, (mu, sd)).first().asDict()
+        report = {**nulls, **rest}
         log.info("raw profile: %s", report)
         return report
 
@@ -169,10 +169,11 @@ class LedgerJob:
             "dim_customer": (customers, ["customer_id"]),
             "dim_account": (accounts, ["account_id"]),
             "fact_transaction": (fact, ["transaction_sk", "source_hash"]),
-        }).limit(5).collect()
-        orphans = model.foreign_key_audit(star_relations(customers, accounts, fact)).limit(5).collect()
-        if keys or orphans:
-            raise IntegrityError(f"star audit failed: keys={keys} orphans={orphans}")
+        })
+        orphans = model.foreign_key_audit(star_relations(customers, accounts, fact))
+        found = examples_if_any([keys, orphans])
+        if found:
+            raise IntegrityError(f"star audit failed: keys={found[0]} orphans={found[1]}")
 
     # --- stage 3 -----------------------------------------------------------------------------
 

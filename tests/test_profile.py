@@ -1,4 +1,4 @@
-"""Profiles of raw rows and the fail-fast audit check."""
+"""Profiles of raw rows and the fail-fast audit checks."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ledgerworks.operators import profile
 from ledgerworks.operators.clean import DuplicateFingerprintError, assert_unique_fingerprints
 from ledgerworks.operators.checks import examples_if_any, total_rows
-from ledgerworks.plans.stages import LedgerJob
+from ledgerworks.plans.stages import IntegrityError, LedgerJob
 from ledgerworks.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from ledgerworks.sources.ledger import read_ledger, table_path
+from ledgerworks.sources.tables import TableStore
 
 
 def _row(step, amount, name="C1", flag=0):
@@ -69,3 +70,28 @@ def test_repeated_fingerprint_stops_the_load(spark):
     bad = spark.createDataFrame([("a",), ("b",), ("a",)], "source_hash string")
     with pytest.raises(DuplicateFingerprintError, match="a x2"):
         assert_unique_fingerprints(bad)
+
+
+def _star(spark, store, fact_rows, account_rows):
+    store.write(spark.createDataFrame([("CU_1",), ("CU_2",)], "customer_id string"), "dim_customer")
+    store.write(spark.createDataFrame(account_rows, "account_id string, customer_id string"), "dim_account")
+    store.write(spark.createDataFrame(fact_rows, "transaction_sk long, source_hash string, "
+                                                 "origin_account_id string, destination_account_id string"),
+                "fact_transaction")
+
+
+def test_star_check_passes_a_sound_star(spark, scratch):
+    store = TableStore(spark, scratch)
+    _star(spark, store, [(1, "h1", "AC_1", "AC_2"), (2, "h2", "AC_2", "AC_1")],
+          [("AC_1", "CU_1"), ("AC_2", "CU_2")])
+    LedgerJob(spark, store).check_star()
+
+
+def test_star_check_names_repeats_and_orphans(spark, scratch):
+    store = TableStore(spark, scratch)
+    # A repeated surrogate key and a destination account that has no dimension row.
+    _star(spark, store, [(1, "h1", "AC_1", "AC_9"), (1, "h2", "AC_2", "AC_1")],
+          [("AC_1", "CU_1"), ("AC_2", "CU_2")])
+    with pytest.raises(IntegrityError) as failure:
+        LedgerJob(spark, store).check_star()
+    assert "transaction_sk" in str(failure.value) and "AC_9" in str(failure.value)

@@ -1,0 +1,34 @@
+"""Connected components of a graph that is too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerworks.llm.texts import store
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest node that each linked node can reach, as (node, component).
+
+    `links` has two columns of node ids; their order, repeats and loops don't matter. Every round ties each node's
+    neighbours to the smallest of them, first the larger neighbours, then the smaller ones, until all hang on
+    their component's smallest node.
+    """
+    a, b = links.columns
+    edges = store(links.where(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).distinct(), "links")
+    state = None
+    while True:
+        mark = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "to"))).first()
+        if mark == state:
+            break
+        state = mark
+        both = edges.union(edges.select("to", "node"))
+        least = both.groupBy("node").agg(F.min("to").alias("low"))
+        larger = both.join(least, "node").where(F.col("to") > F.col("node")).select(
+            F.col("to").alias("node"), F.least("low", "node").alias("to")).distinct()
+        least = larger.groupBy("node").agg(F.min("to").alias("low"))
+        smaller = larger.join(least, "node").where(F.col("to") != F.col("low")).select(F.col("to").alias("node"), F.col("low").alias("to"))
+        edges = store(smaller.union(least).distinct(), "links")
+    return edges.select("node", F.col("to").alias("component")).union(edges.select("to", "to").distinct())

@@ -154,3 +154,15 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
             ], names=["doc_id", "lang_pred", "score", "known"])
 
     return id_and_text(docs).mapInArrow(predicted, "doc_id long, lang_pred string, score double, known double")
+
+
+def in_known_languages(docs: DataFrame, model: LanguageFilter, least_known: float = 0.2) -> DataFrame:
+    """The documents written in a language of the model, with all their columns.
+
+    Those go that have no letter, or whose language holds under `least_known` of their n-grams, as text in another language
+    or script has. Rows without an id stay; rows that share an id go together if one of them goes.
+    """
+    found = identify_languages(docs, model)
+    foreign = store(found.where((F.col("lang_pred") == NO_LETTER) | (F.col("known") < least_known)).where("doc_id is not null")
+                    .select(F.col("doc_id").alias("foreign_id")), "foreign")
+    return docs.join(foreign, F.col("doc_id") == F.col("foreign_id"), "left_anti")

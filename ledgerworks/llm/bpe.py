@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: hold others are cut into words by the tokenizer's own pre-tokenizer.
 SETTLED = regex.compile("[^\x00-՗ -⁤₠-₿、-〩ぁ-ゖ一-鿯가-힣]")
 #: Words whose ids a task keeps; beyond that it starts afresh.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 _NONE = np.iinfo(np.int64).max
 
 
@@ -43,6 +44,12 @@ class Numbered(dict):
         return n
 
 
+@lru_cache(maxsize=2)
+def loaded(kind: type, definition: str):
+    """The encoder of a tokenizer file, one for all tasks of a Python worker, so that they share what it knows."""
+    return kind(definition)
+
+
 class ByteBpe:
     """A byte-level BPE vocabulary, read from the JSON text of a tokenizers file."""
 
@@ -74,7 +81,7 @@ class ByteBpe:
         self._forget()
 
     def __reduce__(self):
-        return ByteBpe, (self._definition,)
+        return loaded, (ByteBpe, self._definition)
 
     # --- merging -----------------------------------------------------------------------------
 

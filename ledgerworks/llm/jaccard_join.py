@@ -238,32 +238,40 @@ def _blocks(points: DataFrame, options: JoinOptions) -> DataFrame:
     return store(rows.select("block", pair.alias("part"), "id"), "block-members")
 
 
-def _similar_pairs(docs: DataFrame, points: DataFrame, options: JoinOptions, common: np.ndarray) -> DataFrame | None:
-    """Links enough to join all documents that similarity connects."""
-    members = _blocks(points, options)
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingles_of(docs: DataFrame, wanted: DataFrame, options: JoinOptions) -> DataFrame:
+    """The full sets of the wanted documents."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found, starts = shingle_sets(batch.column("text"), options.words, common)
+            found, starts = shingle_sets(batch.column("text"), options.words, np.zeros(0, np.uint64))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(found, starts)], names=["id", "shingles"])
 
-    wanted = store(members.select(F.col("id").alias("wanted")).distinct(), "block-documents")
-    full = store(docs.join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi").mapInArrow(sets, "id long, shingles array<long>"),
+    return store(docs.join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi").mapInArrow(scan, "id long, shingles array<long>"),
                  "shingle-sets")
-    vectors = points.select("id", F.col("n_shingles").cast("long").alias("n_shingles"), "counts")
-    links, joined = None, None
+
+
+def _joined(docs: DataFrame, points: DataFrame, options: JoinOptions) -> DataFrame:
+    """(node, component) of all documents that a similar one connects to others."""
+    members = _blocks(points, options)
+    vectors = points.select("id", "n_shingles", "counts")
+    links, joined, full = None, None, None
     # First each large block's middle documents gather their copies; then all pairs that these left apart are tried.
     for centres in (True, False):
         rows = members.join(vectors, "id")
         rows = rows.withColumn("component", F.col("id")) if joined is None else rows.join(
             joined, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
-        pairs = (rows.select("block", "part", "id", "n_shingles", "component", "counts").repartition("block", "part")
-                 .sortWithinPartitions("block", "part").mapInArrow(_block_pairs(options.percent, centres), "a long, b long").distinct())
+        pairs = store(rows.select("block", "part", "id", "n_shingles", "component", "counts").repartition("block", "part")
+                      .sortWithinPartitions("block", "part").mapInArrow(_block_pairs(options.percent, centres), "a long, b long")
+                      .distinct(), "candidate-pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
+        if full is not None:
+            wanted = wanted.join(full.select(F.col("id").alias("wanted")), "wanted", "left_anti")
+        found = _shingles_of(docs, store(wanted, "wanted"), options)
+        full = found if full is None else full.union(found)
         both = pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
             full.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
         shared = F.size(F.array_intersect("x", "y"))
-        found = store(both.where(100 * shared >= options.percent * (F.size("x") + F.size("y") - shared)).select("a", "b"), "similar-pairs")
-        links = found if links is None else links.union(found)
+        similar = store(both.where(100 * shared >= options.percent * (F.size("x") + F.size("y") - shared)).select("a", "b"), "similar-pairs")
+        links = similar if links is None else links.union(similar)
         joined = store(connected_components(links), "components")
     return joined
 
@@ -283,10 +291,13 @@ def near_duplicates(docs: DataFrame, options: JoinOptions = JoinOptions()) -> Da
                                                            "first array<long>"), "shingle-points")
     identity = ["n_shingles", "set_a", "set_b"]
     # Equal sets are one point, named by their smallest id.
-    classes = sets.where("n_shingles > 0 and doc_id is not null").groupBy(*identity).agg(F.min("doc_id").alias("id"))
-    points = store(sets.join(classes.withColumnRenamed("id", "doc_id"), [*identity, "doc_id"], "left_semi")
-                   .select(F.col("doc_id").alias("id"), "n_shingles", "counts", "first").dropDuplicates(["id"]), "distinct-points")
-    joined = _similar_pairs(docs, points, options, common)
+    classes = store(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*identity).agg(
+        F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-sets")
+    copies = store(sets.select("doc_id", *identity).join(classes.where("copies > 1"), identity).where("doc_id != id")
+                   .select(F.col("doc_id").alias("copy_id")).distinct(), "copies")
+    points = sets.where("n_shingles > 0 and doc_id is not null").join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti").select(
+        F.col("doc_id").alias("id"), "n_shingles", "counts", "first")
+    joined = _joined(docs, points, options)
     named = classes.join(joined, F.col("id") == F.col("node"), "left").select(*identity, F.coalesce("component", "id").alias("component_id"))
     return sets.select("doc_id", *identity).join(named, identity, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerworks.session import scratch_path
 
 #: Text bytes handled at once inside a task; a longer document is one slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32

@@ -19,14 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerworks.llm.bpe import Numbered, tokenizer_text
+from ledgerworks.llm.bpe import Numbered, loaded, tokenizer_text
 from ledgerworks.llm.texts import gathered, id_and_text, slices
 
 #: Runs of Latin letters or of ASCII symbols, between which a token always ends. An apostrophe belongs to
 #: neither, as it may start a token such as 's; words with other characters are encoded as they are.
 RUNS = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+|[!-&(-@\[-`{-~]+")
 #: Words whose ids a task keeps; beyond that it starts afresh.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 SCHEMA = "shard int, start long, n_tokens long, bits int, doc_ids binary, ends binary, ids binary"
 
 
@@ -88,13 +88,13 @@ class WordEncoder:
         self.words, self.runs = IdLists(), IdLists()
 
     def __reduce__(self):
-        return WordEncoder, (self.definition,)
+        return loaded, (WordEncoder, self.definition)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and where each text starts in them."""
         if len(self.words.index) > CACHED_WORDS:
             self.words = IdLists()
-        if len(self.runs.index) > CACHED_WORDS:
+        if len(self.runs.index) > 2 * CACHED_WORDS:
             self.runs = IdLists()
         found, ends = [], [0]
         for text in texts:

@@ -21,7 +21,10 @@ from ledgerworks.llm.texts import id_and_text, mixed, slices, store, words
 
 #: Points of a box, and boxes of a larger one.
 FANOUT = 16
-GROUPS = 32
+#: Groups of shingles. Random differences between long texts show only in many groups.
+GROUPS = 256
+_MOST = 65535
+_ANY = 1 << 40
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
                     0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
@@ -93,13 +96,16 @@ def _points(options: JoinOptions, common: np.ndarray):
             owner = np.repeat(np.arange(len(size)), size)
             sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(x, dtype=np.uint64)))[starts] for x in (found, mixed(found))]
             counts = np.bincount(owner * GROUPS + (found % np.uint64(GROUPS)).astype(np.int64), minlength=len(size) * GROUPS)
-            vectors = counts.astype("<u4").tobytes()
+            # Where a count doesn't fit, the document passes every bound.
+            counts = counts.reshape(-1, GROUPS)
+            counts[(counts > _MOST).any(axis=1)] = _MOST
+            vectors = counts.astype("<u2").tobytes()
             # A set can miss this many shingles and still be similar to another.
             first = np.where(size > 0, size - (size * options.percent + 99) // 100 + 1, 0)
             met = found[np.arange(len(found)) - starts[owner] < first[owner]]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(size), *(pa.array(np.diff(s).view(np.int64)) for s in sums),
-                pa.array([vectors[i:i + 4 * GROUPS] for i in range(0, len(vectors), 4 * GROUPS)], pa.binary()),
+                pa.array([vectors[i:i + 2 * GROUPS] for i in range(0, len(vectors), 2 * GROUPS)], pa.binary()),
                 _lists(met, np.concatenate(([0], np.cumsum(first))))],
                 names=["doc_id", "n_shingles", "set_a", "set_b", "counts", "first"])
     return scan
@@ -126,6 +132,8 @@ class Boxes:
         near &= (groups[a] != groups[b]) | (groups[a] < 0)
         left = np.flatnonzero(near)
         shared = np.minimum(vectors[a[left]], vectors[b[left]]).sum(axis=1, dtype=np.int64)
+        shared[vectors[a[left], 0] == _MOST] = _ANY
+        shared[vectors[b[left], 0] == _MOST] = _ANY
         near[left] = shared * (100 + self.percent) >= self.percent * (low[a[left]] + low[b[left]])
         return near
 
@@ -159,7 +167,7 @@ def _likely_centre(vectors: np.ndarray, sizes: np.ndarray, percent: int) -> Iter
         if len(left) < 2:
             return
         middle = np.median(vectors[left], axis=0)
-        centre = left[np.abs(vectors[left] - middle).sum(axis=1).argmin()]
+        centre = left[np.abs(vectors[left] - middle.astype(np.float32)).sum(axis=1).argmin()]
         shared = np.minimum(vectors[left], vectors[centre]).sum(axis=1, dtype=np.int64)
         near = shared * (100 + percent) >= percent * (sizes[left] + sizes[centre])
         yield left[near], np.full(int(near.sum()), centre)
@@ -184,7 +192,7 @@ def _block_pairs(percent: int, centres: bool):
 
         def finished(table: pa.Table) -> Iterator[pa.RecordBatch]:
             number, part, ids, sizes, groups = (table.column(c).to_numpy() for c in ("block", "part", "id", "n_shingles", "component"))
-            vectors = np.frombuffer(b"".join(table.column("counts").to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int32)
+            vectors = np.frombuffer(b"".join(table.column("counts").to_pylist()), "<u2").reshape(-1, GROUPS)
             cuts = np.flatnonzero(np.diff(number, prepend=number[0] - 1) | np.diff(part, prepend=part[0]))
             out, waiting = [], 0
             for a, b in zip(cuts, np.append(cuts[1:], len(ids))):

@@ -34,12 +34,21 @@ def parse_double(col: Column) -> Column:
     return F.when(ok, value)
 
 
+def _is_whole(text: Column) -> Column:
+    """Whether a numeral has no fraction, decided from its digits, as a cast would round tiny ones away."""
+    number = F.regexp_replace(text, r"[eE].*$", "")
+    decimals = F.length(F.regexp_extract(number, r"[.]([0-9]*)", 1))
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    digits = F.regexp_replace(number, "[^0-9]", "")
+    zeros = F.length(F.regexp_extract(digits, "(0*)$", 1))
+    return (zeros == F.length(digits)) | (decimals - exponent <= zeros)
+
+
 def parse_whole(col: Column, dtype: T.DataType) -> Column:
     """Text to a whole number of `dtype` ('17.0' is 17); NULL if fractional or out of range."""
     text = stripped(col)
     plain = text.try_cast(dtype)
-    exact = text.try_cast(T.DecimalType(38, 18))
-    whole = F.when(exact == F.floor(exact), exact.try_cast(dtype))
+    whole = F.when(_is_whole(text), text.try_cast(T.DecimalType(38, 18)).try_cast(dtype))
     return (F.when(~text.rlike(NUMERAL_PATTERN), F.lit(None).cast(dtype))
             .when(text.rlike(INTEGER_PATTERN), plain)
             .otherwise(whole))

@@ -141,8 +141,6 @@ def is_dormant(cfg: LedgerConfig) -> Column:
 
 
 def dormant_bucket() -> Column:
+    """Label of a dormant customer by the days since the last leg."""
     days = F.col("recency_days")
-    return (F.when(days.between(91, 180), F.lit("DORMANT_91_180"))
-            .when(days.between(181, 365), F.lit("DORMANT_181_365"))
-            .when(days > 365, F.lit("DORMANT_365_PLUS"))
-            .otherwise(F.lit("NOT_DORMANT")))
+    return F.when(days > 365, "DORMANT_365_PLUS").when(days > 180, "DORMANT_181_365").when(days > 90, "DORMANT_91_180")

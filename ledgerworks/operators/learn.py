@@ -93,11 +93,11 @@ CHURN_INPUTS = ["recency_days", "frequency", "monetary", "avg_txn_amount", "frau
                 "merchant_exposure_ratio", "txns_7d", "txns_30d", "velocity", "net_flow", "tenure_days", "in_share"]
 
 
-def churn_dataset(legs: DataFrame, as_of: dt.date, hv_amount, cfg: LedgerConfig, horizon_days: int = 90) -> DataFrame:
+def churn_dataset(legs: DataFrame, as_of: dt.date, hv_amount, cfg: LedgerConfig, horizon_days: int = 91) -> DataFrame:
     """Customers active at `as_of - horizon`, their features then, and whether they went quiet since.
 
     The label is 1 when a customer has no leg after the cutoff, which is exactly
-    being dormant at `as_of` (no leg in the last 90 days).
+    being dormant at `as_of`: its last leg is more than 90 days old.
     """
     cutoff = as_of - dt.timedelta(days=horizon_days)
     history = legs.where(F.col("txn_date") <= F.lit(cutoff))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerworks.config import RunContext
 from ledgerworks.operators import clean, model
 from ledgerworks.operators.ranking import global_rank, prefix_buckets
-from ledgerworks.plans.stages import StageOptions, validated_rows
+from ledgerworks.plans.stages import STAR_BUILD, StageOptions, validated_rows
 from ledgerworks.schema import DIM_ACCOUNT_COLUMNS, DIM_CUSTOMER_COLUMNS, FACT_COLUMNS, LEDGER_COLUMNS
 from ledgerworks.sources.tables import TableStore, fingerprint_of, input_fingerprint
 from ledgerworks.version import code_fingerprint
@@ -90,25 +90,30 @@ class DeltaLoad:
         ts = model.run_timestamp(self.ctx)
         return self.store.read("fact_transaction").where(F.col("created_at") == ts).select(*FACT_COLUMNS)
 
-    def append_rejects(self, rejected: DataFrame) -> None:
-        """Add the delivery's rejects to the reject table, numbered after its largest id, once."""
-        existing = self.store.read("staging_transactions_rejects")
-        fresh = self.store.write(absent_rows(rejected, existing, ["source_hash", "reject_reason"]),
-                                 self._name("_work_delta_rejects"))
-        start = existing.agg(F.coalesce(F.max("reject_id"), F.lit(0))).first()[0]
-        numbered = global_rank(fresh, "source_hash", rank_col="_pos", buckets=prefix_buckets(fresh, "source_hash"))
-        self.store.append(numbered.select((F.col("_pos") + F.lit(start)).alias("reject_id"), *LEDGER_COLUMNS,
-                                          "reject_reason", "source_hash"), "staging_transactions_rejects")
+    def append_rejects(self, rejected: DataFrame, load: str) -> None:
+        """Add every reject of the delivery to the reject table, numbered after its largest id.
+
+        The numbers are written down before the rows are added, so a restart adds only those still missing.
+        """
+        existing, name = self.store.read("staging_transactions_rejects"), self._name("delta_numbered_rejects")
+        if self.store.stage_fingerprint(name) != load:
+            start = existing.agg(F.coalesce(F.max("reject_id"), F.lit(0))).first()[0]
+            numbered = global_rank(rejected, "source_hash", rank_col="_pos", buckets=prefix_buckets(rejected, "source_hash"))
+            self.store.write(numbered.select((F.col("_pos") + F.lit(start)).alias("reject_id"), *LEDGER_COLUMNS,
+                                             "reject_reason", "source_hash"), name)
+            self.store.mark_done(name, load)
+        missing = absent_rows(self.store.read(name), existing, ["reject_id"])
+        self.store.append(missing, "staging_transactions_rejects")
 
     def run(self, delta: DataFrame) -> dict[str, DataFrame]:
         """Load the delivery once: rerunning it (or restarting after a stop) appends nothing twice."""
         done_fp = fingerprint_of("delta-load", code_fingerprint(), input_fingerprint(delta), self.ctx.fingerprint(),
-                                 self.opts.tag())
+                                 self.opts.tag(), str(self.store.stage_fingerprint(STAR_BUILD)))
         marker = self._name("delta_loaded")
         if self.store.stage_fingerprint(marker) != done_fp:
             accepted, rejected = self.stage_delivery(delta)
             self.append_parties(accepted)
             self.append_facts(accepted)
-            self.append_rejects(rejected)
+            self.append_rejects(rejected, done_fp)
             self.store.mark_done(marker, done_fp)
         return {"accounts": self.appended_accounts(), "facts": self.appended_facts()}

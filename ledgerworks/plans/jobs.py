@@ -46,12 +46,12 @@ def _store(spark: SparkSession, data_dir: str, purpose: str, ctx: RunContext, op
 
 
 def built_store(spark: SparkSession, data_dir: str, purpose: str = "ledger", ctx: RunContext = DEFAULT_CONTEXT,
-                opts: StageOptions | None = None) -> TableStore:
-    """Run (or resume) the three stages for `data_dir` and return the store holding the seven tables."""
+                opts: StageOptions | None = None, upto: str = "segments") -> TableStore:
+    """Run (or resume) the stages for `data_dir`, as far as `upto`, and return the store holding their tables."""
     apply_job_config(spark)
     opts = opts or StageOptions()
     store = _store(spark, data_dir, purpose, ctx, opts)
-    LedgerJob(spark, store, ctx, opts).run(raw_ledger(spark, data_dir))
+    LedgerJob(spark, store, ctx, opts).run(raw_ledger(spark, data_dir), upto=upto)
     return store
 
 
@@ -83,11 +83,11 @@ def validate_rules_basic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_stage_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _table(spark, data_dir, "staging_transactions")
+    return _table(spark, data_dir, "staging_transactions", upto="clean")
 
 
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _table(spark, data_dir, "staging_transactions_rejects")
+    return _table(spark, data_dir, "staging_transactions_rejects", upto="clean")
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,15 +119,15 @@ def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- stage 2 --------------------------------------------------------------------------------
 
 def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _table(spark, data_dir, "fact_transaction")
+    return _table(spark, data_dir, "fact_transaction", upto="star")
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _table(spark, data_dir, "dim_customer")
+    return _table(spark, data_dir, "dim_customer", upto="star")
 
 
 def dim_account(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _table(spark, data_dir, "dim_account")
+    return _table(spark, data_dir, "dim_account", upto="star")
 
 
 def key_uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def domain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _incremental(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    store = built_store(spark, data_dir, purpose="incremental")
+    store = built_store(spark, data_dir, purpose="incremental", upto="star")
     delta = read_ledger(spark, table_path(data_dir, "ledger_delta"))
     return DeltaLoad(spark, store, DELTA_CONTEXT).run(delta)
 
@@ -191,7 +191,7 @@ def high_value_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_value_threshold_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = built_store(spark, data_dir).read("fact_transaction")
+    fact = built_store(spark, data_dir, upto="star").read("fact_transaction")
     value = features.interpolated_quantile(fact, "amount", DEFAULT_CONTEXT.config.hv_quantile)
     return fact.agg(F.lit(value).cast("double").alias("hv_amount_p95"))
 
@@ -233,7 +233,7 @@ def pareto_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = built_store(spark, data_dir).read("fact_transaction")
+    fact = built_store(spark, data_dir, upto="star").read("fact_transaction")
     return reports.monthly_trends(fact, DEFAULT_CONTEXT.config).orderBy("month_start")
 
 
@@ -283,11 +283,11 @@ def dormant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.transaction_kpis(built_store(spark, data_dir).read("fact_transaction"))
+    return reports.transaction_kpis(built_store(spark, data_dir, upto="star").read("fact_transaction"))
 
 
 def fraud_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.fraud_by_type(built_store(spark, data_dir).read("fact_transaction")).orderBy("transaction_type")
+    return reports.fraud_by_type(built_store(spark, data_dir, upto="star").read("fact_transaction")).orderBy("transaction_type")
 
 
 def segment_risk_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,16 +415,16 @@ def largest_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- approximate statistics -----------------------------------------------------------------
 
 def high_value_threshold_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = built_store(spark, data_dir).read("fact_transaction")
+    fact = built_store(spark, data_dir, upto="star").read("fact_transaction")
     return approx.high_value_threshold_approx(fact, DEFAULT_CONTEXT.config)
 
 
 def amount_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.amount_percentiles_approx(built_store(spark, data_dir).read("fact_transaction"))
+    return approx.amount_percentiles_approx(built_store(spark, data_dir, upto="star").read("fact_transaction"))
 
 
 def distinct_parties_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = built_store(spark, data_dir).read("fact_transaction")
+    fact = built_store(spark, data_dir, upto="star").read("fact_transaction")
     return approx.distinct_parties_approx(fact, DEFAULT_CONTEXT.config)
 
 

@@ -9,6 +9,7 @@ whose marker matches and redoes only the unfinished one.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,12 @@ def validated_rows(raw: DataFrame, ctx: RunContext, opts: StageOptions) -> DataF
             .withColumn("reject_reason", first_match(_rules(ctx, opts))))
 
 
+STAGE_ORDER = ("clean", "star", "features", "segments")
+UNFINISHED = "unfinished"
+#: Names one build of the star; a later delivery belongs to the build that it was added to.
+STAR_BUILD = "star-build"
+
+
 class LedgerJob:
     """Runs the three stages against one warehouse folder."""
 
@@ -95,6 +102,10 @@ class LedgerJob:
         if self.store.stage_fingerprint(stage) == fingerprint:
             self.report.skipped.append(stage)
             return fingerprint
+        # From here on this stage's tables and all later ones no longer match their markers.
+        for later in STAGE_ORDER[STAGE_ORDER.index(stage):]:
+            if self.store.stage_fingerprint(later) not in (None, UNFINISHED):
+                self.store.mark_done(later, UNFINISHED)
         build()
         self.store.mark_done(stage, fingerprint)
         self.report.ran.append(stage)
@@ -142,6 +153,7 @@ class LedgerJob:
         fp = self._fingerprint("star", upstream)
 
         def build():
+            self.store.mark_done(STAR_BUILD, uuid.uuid4().hex)
             staging = self.store.read("staging_transactions")
             parties = self.store.write(model.party_open_step(staging), "_work_parties")
             self.store.write(model.dim_customer_from_parties(parties, self.ctx), "dim_customer")
@@ -205,10 +217,13 @@ class LedgerJob:
 
     # --- whole job ---------------------------------------------------------------------------
 
-    def run(self, raw: DataFrame, raw_identity: str | None = None) -> RunReport:
+    def run(self, raw: DataFrame, raw_identity: str | None = None, upto: str = "segments") -> RunReport:
+        """Run the stages in order, up to `clean`, `star` or the last one."""
         fp = self.clean_stage(raw, raw_identity)
-        fp = self.star_stage(fp)
-        self.feature_stage(fp)
+        if upto != "clean":
+            fp = self.star_stage(fp)
+            if upto != "star":
+                self.feature_stage(fp)
         return self.report
 
     def row_counts(self, raw: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue":
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # On reading, a quoted empty field would otherwise also become NULL; it is read as this marker first.
 EMPTY_MARKER = "\u0000\u0001empty\u0001\u0000"
-CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "emptyValue": EMPTY_MARKER, "mode": "FAILFAST"}
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "emptyValue": EMPTY_MARKER, "mode": "FAILFAST",
+                    "multiLine": "true"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -36,15 +37,19 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 def csv_export(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each table to `<root>/<name>`, read it back with its schema and count the rows.
 
-    Returns (table_name, row_count) from the read-back folders.
+    Returns (table_name, row_count) from the read-back folders; fails if a count isn't the table's own.
     """
-    parts = []
+    parts, written = [], {}
     for name, df in tables.items():
         path = f"{root.rstrip('/')}/{name}"
         write_csv(df, path)
+        written[name] = df.count()
         back = read_csv(spark, path, df.schema)
         parts.append(back.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("long").alias("row_count")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    read = {r["table_name"]: r["row_count"] for r in out.collect()}
+    if read != written:
+        raise ValueError(f"rows written and read back differ: {written}, {read}")
     return out

@@ -72,5 +72,7 @@ def fingerprint_of(*parts: str) -> str:
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """Identity of a file-based input: the files the scan reads."""
-    return fingerprint_of(*sorted(df.inputFiles()))
+    """Identity of a table's content: the same rows have it wherever they lie, changed or filtered rows don't."""
+    values = F.xxhash64(*[c for name in df.columns for c in (F.col(f"`{name}`"), F.col(f"`{name}`").isNull())])
+    rows = df.agg(F.count(F.lit(1)), F.sum(values.cast("decimal(20,0)"))).first()
+    return fingerprint_of(df.schema.simpleString(), str(rows[0]), str(rows[1]))

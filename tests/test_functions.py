@@ -73,3 +73,13 @@ def test_parse_numbers(spark, text, double, whole):
     row = df.select(parse_double(F.col("s")).alias("d"), parse_whole(F.col("s"), "int").alias("w")).first()
     assert row["d"] == double
     assert row["w"] == whole
+
+
+def test_tiny_fractions_are_no_whole_numbers(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from ledgerworks.functions.parse import parse_whole
+    want = {"1e-30": None, "17.0000000000000000001": None, "17.000": 17, "1e3": 1000, "1.5e1": 15, "1700e-2": 17, "0.0e-9": 0, "17.5": None}
+    rows = spark.createDataFrame([(t,) for t in want], "t string").select("t", parse_whole(F.col("t"), T.IntegerType()).alias("n"))
+    assert {r["t"]: r["n"] for r in rows.collect()} == want

@@ -112,3 +112,57 @@ def test_delta_load_is_idempotent(spark, sf0001, tmp_path):
     assert keys == 0
     accounts = store.read("dim_account").groupBy("account_number").count().where("count > 1").count()
     assert accounts == 0
+
+
+def test_changed_filtered_and_repeated_input(spark, sf0001, scratch):
+    """A store follows its input: other rows at the same path, a filter, and a load stopped half way."""
+    from ledgerworks.plans.stages import LedgerJob
+    from ledgerworks.sources.tables import TableStore
+
+    whole = spark.read.parquet(f"{sf0001}/ledger_raw.parquet")
+    path = f"{scratch}/ledger_raw.parquet"
+    whole.write.parquet(path)
+
+    def staged(store, raw):
+        LedgerJob(spark, store).run(raw, upto="clean")
+        return sorted(map(str, store.read("staging_transactions").collect()))
+
+    store = TableStore(spark, f"{scratch}/kept")
+    fresh = staged(TableStore(spark, f"{scratch}/all"), whole)
+    part = staged(TableStore(spark, f"{scratch}/part"), whole.where("step < 300"))
+    assert staged(store, spark.read.parquet(path)) == fresh
+    assert staged(store, spark.read.parquet(path).where("step < 300")) == part
+    whole.where("step < 300").write.mode("overwrite").parquet(path)
+    assert staged(store, spark.read.parquet(path)) == part
+
+    class Stopped(LedgerJob):
+        def profiles(self, raw):
+            raise KeyboardInterrupt
+
+    try:
+        Stopped(spark, store).clean_stage(whole)
+    except KeyboardInterrupt:
+        pass
+    assert staged(store, spark.read.parquet(path)) == part
+
+
+def test_delivery_stays_loaded_after_a_rebuild(spark, sf0001, scratch):
+    from ledgerworks.plans import jobs
+    from ledgerworks.plans.incremental import DeltaLoad
+    from ledgerworks.plans.stages import LedgerJob
+    from ledgerworks.sources.tables import TableStore
+
+    raw, delta = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("ledger_raw", "ledger_delta"))
+    store = TableStore(spark, f"{scratch}/star")
+
+    def load():
+        LedgerJob(spark, store, jobs.DEFAULT_CONTEXT).run(raw, upto="star")
+        before = store.read("staging_transactions_rejects").count()
+        added = DeltaLoad(spark, store, jobs.DELTA_CONTEXT).run(delta)["facts"].count()
+        return added, store.read("staging_transactions_rejects").count(), before
+
+    added, rejects, before = load()
+    assert added > 0 and rejects > before
+    assert load() == (added, rejects, rejects)
+    LedgerJob(spark, store, jobs.DEFAULT_CONTEXT).run(raw.where("step < 300"), upto="star")
+    assert load() == (added, rejects, before)

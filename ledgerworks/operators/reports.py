@@ -315,3 +315,33 @@ def customer_cohorts(legs: DataFrame, accounts: DataFrame, cfg: LedgerConfig) ->
     return out.select("cohort_month", "activity_month", "cohort_customers", "active_customers",
                       count_ratio(F.col("active_customers"), F.col("cohort_customers")).alias("retention_rate"),
                       "legs", "value")
+
+
+def segment_migration(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Customers and their present value per pair of earlier and present segment; NEW had no segment before."""
+    earlier = before.select("customer_id", F.col("segment_label").alias("from_segment"))
+    moves = (now.select("customer_id", "monetary", F.col("segment_label").alias("to_segment"))
+             .join(earlier, "customer_id", "left")
+             .groupBy(F.coalesce("from_segment", F.lit("NEW")).alias("from_segment"), "to_segment")
+             .agg(F.count(F.lit(1)).alias("customers"), F.sum("monetary").cast(TOTAL).alias("monetary")))
+    left = F.sum("customers").over(Window.partitionBy("from_segment"))
+    return moves.withColumn("from_share", count_ratio(F.col("customers"), left).cast(RATIO))
+
+
+def dashboard_cube(fact: DataFrame, accounts: DataFrame, segments: DataFrame, cfg: LedgerConfig) -> DataFrame:
+    """Volume, fraud and active senders by month, type and sender segment, with every subtotal as ALL.
+
+    Facts are first reduced to one row per sender, month and type, so neither the join nor the cube
+    meets a busy sender's single facts.
+    """
+    month = month_start(step_to_date(F.col("step"), cfg.epoch)).alias("month_start")
+    active = fact.groupBy(F.col("origin_account_id").alias("account_id"), month, "transaction_type").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_value"), F.count_if(F.col("isFraud") == 1).alias("_fraud"))
+    labels = accounts.select("account_id", "customer_id").join(
+        segments.select("customer_id", "segment_label"), "customer_id")
+    split = ["month_start", "transaction_type", "segment_label"]
+    cube = active.join(labels, "account_id").cube(*split).agg(
+        F.sum("_n").alias("txn_count"), F.sum("_value").cast(TOTAL).alias("txn_value"),
+        F.sum("_fraud").alias("fraud_count"), F.count_distinct("customer_id").alias("active_customers"))
+    return cube.select(*[F.coalesce(c, F.lit("ALL")).alias(c) for c in split],
+                       "txn_count", "txn_value", "fraud_count", "active_customers")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerworks.config import RunContext
 from ledgerworks.operators import clean, model
 from ledgerworks.operators.ranking import global_rank, prefix_buckets
-from ledgerworks.plans.stages import STAR_BUILD, StageOptions, validated_rows
+from ledgerworks.plans.stages import STAR_BUILD, LedgerJob, StageOptions, validated_rows
 from ledgerworks.schema import DIM_ACCOUNT_COLUMNS, DIM_CUSTOMER_COLUMNS, FACT_COLUMNS, LEDGER_COLUMNS
 from ledgerworks.sources.tables import TableStore, fingerprint_of, input_fingerprint
 from ledgerworks.version import code_fingerprint
@@ -117,3 +117,8 @@ class DeltaLoad:
             self.append_rejects(rejected, done_fp)
             self.store.mark_done(marker, done_fp)
         return {"accounts": self.appended_accounts(), "facts": self.appended_facts()}
+
+
+def refresh_marts(job: LedgerJob, delta: DataFrame) -> None:
+    """Rebuild both marts over the star that `delta` was loaded into; a rerun finds them up to date."""
+    job.feature_stage(fingerprint_of("merged", str(job.store.stage_fingerprint(STAR_BUILD)), input_fingerprint(delta)))

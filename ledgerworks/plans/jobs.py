@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerworks.config import RunContext
-from ledgerworks.operators import approx, clean, explore, features, model, profile, reports
-from ledgerworks.plans.incremental import DeltaLoad
+from ledgerworks.operators import approx, clean, explore, features, history, model, profile, reports, segments
+from ledgerworks.plans.incremental import DeltaLoad, refresh_marts
 from ledgerworks.plans.stages import LedgerJob, StageOptions, star_domain_tables, star_relations
 from ledgerworks.schema import STAGE_TABLES
 from ledgerworks.session import apply_job_config, workspace_path
@@ -169,6 +169,15 @@ def incremental_party_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return _incremental(spark, data_dir)["accounts"]
 
 
+def delivery_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily run: load the later delivery into the star, then bring both marts up to date."""
+    store = built_store(spark, data_dir, purpose="delivery", upto="star")
+    delta = read_ledger(spark, table_path(data_dir, "ledger_delta"))
+    DeltaLoad(spark, store, DELTA_CONTEXT).run(delta)
+    refresh_marts(LedgerJob(spark, store, DEFAULT_CONTEXT), delta)
+    return store.read("mart_customer_segments")
+
+
 # --- stage 3 --------------------------------------------------------------------------------
 
 def customer_feature_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,6 +223,12 @@ def ledger_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return LedgerJob(spark, store, DEFAULT_CONTEXT).row_counts(raw_ledger(spark, data_dir))
 
 
+def ledger_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the three stages and add profile, reject and row counts to the lasting reports of all runs."""
+    job = LedgerJob(spark, built_store(spark, data_dir), DEFAULT_CONTEXT)
+    return job.add_report(table_path(data_dir, "ledger_raw"))
+
+
 def mart_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     store = built_store(spark, data_dir)
     tables = {name: store.read(name) for name in STAGE_TABLES}
@@ -518,3 +533,30 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     cfg = DEFAULT_CONTEXT.config
     legs = features.activity_legs(store.read("fact_transaction"), store.read("dim_account"), cfg)
     return reports.customer_cohorts(legs, store.read("dim_account"), cfg).orderBy("cohort_month", "activity_month")
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days the lines of each delivery arrive behind the newest day seen, to size the streams' late window."""
+    return history.late_arrivals(spark.read.parquet(table_path(data_dir, "ledger_feed")))
+
+
+def transaction_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sender and receiver did before each transaction, to score fraud without looking ahead."""
+    return history.transaction_history(built_store(spark, data_dir, upto="star").read("fact_transaction"))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, fraud and active customers by month, type and sender segment, with every subtotal."""
+    store = built_store(spark, data_dir)
+    return reports.dashboard_cube(store.read("fact_transaction"), store.read("dim_account"),
+                                  store.read("mart_customer_segments"), DEFAULT_CONTEXT.config)
+
+
+def segment_migration(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """How customers moved between segments over the last `days` days."""
+    store, cfg = built_store(spark, data_dir), DEFAULT_CONTEXT.config
+    fact = store.read("fact_transaction")
+    earlier = fact.where(F.col("step") <= (features.as_of_step(fact) or 0) - days)
+    mart, _ = features.build_features(earlier, store.read("dim_account"), cfg)
+    before = segments.customer_segments(store.write(mart, f"_work_features_{days}_days_ago"), cfg)
+    return reports.segment_migration(before, store.read("mart_customer_segments"))

@@ -79,6 +79,9 @@ STAGE_ORDER = ("clean", "star", "features", "segments")
 UNFINISHED = "unfinished"
 #: Names one build of the star; a later delivery belongs to the build that it was added to.
 STAR_BUILD = "star-build"
+#: Figures of the raw rows behind the stage tables, and the reports of all runs.
+PROFILE_TABLE = "raw_profile"
+REPORT_TABLE = "run_reports"
 
 
 class LedgerJob:
@@ -120,6 +123,8 @@ class LedgerJob:
 
         def build():
             self.report.profiles = self.profiles(raw)
+            self.store.write(self.spark.createDataFrame(list(self.report.profiles.items()), "metric string, metric_value long"),
+                             PROFILE_TABLE)
             validated = self.store.write(validated_rows(raw, self.ctx, self.opts), "_work_validated")
             counts = clean.reject_reason_counts(validated).collect()
             self.report.reject_counts = {r["outcome"]: r["row_count"] for r in counts}
@@ -139,7 +144,8 @@ class LedgerJob:
     @staticmethod
     def profiles(raw: DataFrame) -> dict:
         """Null, duplicate and outlier profiles of the raw rows: two passes in all."""
-        nulls = profile.null_profile(raw, extra=profile.amount_moments()).first().asDict()
+        total = F.count(F.lit(1)).alias("total_rows")
+        nulls = profile.null_profile(raw, extra=[total, *profile.amount_moments()]).first().asDict()
         mu, sd = nulls.pop("_mu"), nulls.pop("_sd")
         rest = profile.duplicate_and_outlier_profile(raw, (mu, sd)).first().asDict()
         report = {**nulls, **rest}
@@ -237,6 +243,22 @@ class LedgerJob:
             out = out.unionByName(p)
         return out.select("table_name", F.col("row_count").cast("long"))
 
+    def add_report(self, source: str) -> DataFrame:
+        """Add the figures of the tables as they are to the reports of earlier runs; return (section, metric, metric_value).
+
+        All figures come from stored tables, so a run that resumed after a stop reports as much as any other.
+        """
+        run_id = uuid.uuid4().hex
+        rejects = self.store.read("staging_transactions_rejects").groupBy(F.col("reject_reason").alias("metric"))
+        figures = (self.store.read(PROFILE_TABLE).select(F.lit("PROFILE").alias("section"), "metric", "metric_value")
+                   .unionByName(rejects.agg(F.count(F.lit(1)).alias("metric_value")).withColumn("section", F.lit("REJECTS"))))
+        for name in STAGE_TABLES:
+            figures = figures.unionByName(self.store.read(name).agg(F.count(F.lit(1)).alias("metric_value"))
+                                          .select(F.lit("TABLES").alias("section"), F.lit(name).alias("metric"), "metric_value"))
+        self.store.append(figures.select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("reported_at"),
+                                         F.lit(source).alias("source"), "*").coalesce(1), REPORT_TABLE)
+        return self.store.read(REPORT_TABLE).where(F.col("run_id") == run_id).select("section", "metric", "metric_value")
+
 
 def star_relations(customers: DataFrame, accounts: DataFrame, fact: DataFrame):
     return [

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-LEDGER_TABLES = ("ledger_raw", "ledger_text", "ledger_delta")
+LEDGER_TABLES = ("ledger_raw", "ledger_text", "ledger_delta", "ledger_feed")
 
 
 def duckdb_views(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -13,7 +13,7 @@ import json
 from ledgerworks.config import RunContext
 from ledgerworks.plans.stages import LedgerJob, StageOptions
 from ledgerworks.session import build_session
-from ledgerworks.sources.ledger import read_ledger
+from ledgerworks.sources.ledger import csv_load_typed, read_ledger
 from ledgerworks.sources.tables import TableStore
 
 
@@ -22,7 +22,7 @@ def _run(args) -> None:
     run_ts = dt.datetime.fromisoformat(args.run_ts) if args.run_ts else dt.datetime.now().replace(microsecond=0)
     ctx = RunContext(run_ts=run_ts, source_system=args.source_system)
     opts = StageOptions(validation=args.validation, threshold=args.threshold, scores=args.scores)
-    raw = read_ledger(spark, args.raw)
+    raw = (csv_load_typed if args.format == "csv" else read_ledger)(spark, args.raw)
     job = LedgerJob(spark, TableStore(spark, args.warehouse), ctx, opts)
     report = job.run(raw)
     counts = {r["table_name"]: r["row_count"] for r in job.row_counts(raw).collect()}
@@ -50,6 +50,7 @@ def main(argv=None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("run", help="run cleaning, star schema, features and segments")
     run.add_argument("--raw", required=True)
+    run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     run.add_argument("--warehouse", required=True)
     run.add_argument("--run-ts")
     run.add_argument("--source-system", default="PAYSIM")

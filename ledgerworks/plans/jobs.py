@@ -11,18 +11,20 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerworks.config import RunContext
-from ledgerworks.operators import approx, clean, explore, features, history, model, profile, reports, segments
+from ledgerworks.operators import (approx, clean, explore, features, history, model, network, profile, reports,
+                                   segments)
 from ledgerworks.plans.incremental import DeltaLoad, refresh_marts
 from ledgerworks.plans.stages import LedgerJob, StageOptions, star_domain_tables, star_relations
 from ledgerworks.schema import STAGE_TABLES
-from ledgerworks.session import apply_job_config, workspace_path
+from ledgerworks.session import apply_job_config, scratch_path, workspace_path
 from ledgerworks.sources import export
-from ledgerworks.sources.ledger import read_ledger, read_ledger_text, source_fallback, table_path
+from ledgerworks.sources.ledger import csv_load_typed, read_ledger, read_ledger_text, source_fallback, table_path
 from ledgerworks.sources.tables import TableStore, fingerprint_of
 from ledgerworks.streaming import ledger_stream
 from ledgerworks.version import code_fingerprint
@@ -223,6 +225,19 @@ def ledger_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return LedgerJob(spark, store, DEFAULT_CONTEXT).row_counts(raw_ledger(spark, data_dir))
 
 
+def run_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Run the three stages from a CSV file or folder of the ledger; return the customer segments.
+
+    The CSV is parsed once, into a table that the stages read. The run's report holds the number of rows read.
+    """
+    apply_job_config(spark)
+    store = _store(spark, csv_path, "csv", DEFAULT_CONTEXT, StageOptions())
+    job = LedgerJob(spark, store, DEFAULT_CONTEXT)
+    job.run(store.write(csv_load_typed(spark, csv_path), "ledger_csv_typed"))
+    job.add_report(csv_path)
+    return store.read("mart_customer_segments")
+
+
 def ledger_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three stages and add profile, reject and row counts to the lasting reports of all runs."""
     job = LedgerJob(spark, built_store(spark, data_dir), DEFAULT_CONTEXT)
@@ -560,3 +575,10 @@ def segment_migration(spark: SparkSession, data_dir: str, days: int = 90) -> Dat
     mart, _ = features.build_features(earlier, store.read("dim_account"), cfg)
     before = segments.customer_segments(store.write(mart, f"_work_features_{days}_days_ago"), cfg)
     return reports.segment_migration(before, store.read("mart_customer_segments"))
+
+
+def transfer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts tied together by transfers, with the fraud in each ring, to find the accounts around a known fraud."""
+    fact = built_store(spark, data_dir, upto="star").read("fact_transaction")
+    rounds = TableStore(spark, scratch_path(spark, "transfer-rings"))
+    return network.transfer_rings(fact, lambda df: rounds.write(df, uuid.uuid4().hex))

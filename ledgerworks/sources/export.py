@@ -12,8 +12,7 @@ CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue":
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # On reading, a quoted empty field would otherwise also become NULL; it is read as this marker first.
 EMPTY_MARKER = "\u0000\u0001empty\u0001\u0000"
-CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "emptyValue": EMPTY_MARKER, "mode": "FAILFAST",
-                    "multiLine": "true"}
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "emptyValue": EMPTY_MARKER, "multiLine": "true"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -24,12 +23,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema, mode: str = "FAILFAST") -> DataFrame:
     """A folder written by `write_csv`, read with its schema: NULL and empty text come back apart."""
     reader = spark.read.schema(schema)
     for key, value in CSV_READ_OPTIONS.items():
         reader = reader.option(key, value)
-    df = reader.csv(path)
+    df = reader.option("mode", mode).csv(path)
     return df.select(*[F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
                        if f.dataType.typeName() == "string" else F.col(f.name) for f in schema.fields])
 

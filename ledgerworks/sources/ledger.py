@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerworks.operators.clean import coerce_ledger_text
 from ledgerworks.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, LEDGER_TEXT_SCHEMA
+from ledgerworks.sources.export import read_csv
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,13 +28,10 @@ def read_ledger_text(spark: SparkSession, path: str) -> DataFrame:
 def csv_load_typed(spark: SparkSession, path: str) -> DataFrame:
     """An 11-column, comma-separated, double-quoted CSV with one header line, read with the ledger schema.
 
-    Every field is read as text first and then parsed leniently, so a junk
-    numeral becomes NULL instead of failing the read.
+    Every field is read as text first, as it was written, line breaks included, and then parsed leniently. So a junk
+    numeral becomes NULL instead of failing the read, and so do the missing fields of a short line.
     """
-    text = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .schema(LEDGER_TEXT_SCHEMA).csv(path))
-    return coerce_ledger_text(text)
+    return coerce_ledger_text(read_csv(spark, path, LEDGER_TEXT_SCHEMA, mode="PERMISSIVE"))
 
 
 def csv_load_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -20,11 +20,8 @@ def test_csv_typed_load_equals_text_table(spark, sf0001, scratch):
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))
     loaded = csv_load_typed(spark, folder)
     want = read_ledger_text(spark, table_path(sf0001, "ledger_text"))
-    # A CSV writer cannot tell an empty string from NULL, so compare with empty text read as NULL.
-    cleaned = want.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
-                            if dict(want.dtypes)[c] == "string" else F.col(c) for c in LEDGER_COLUMNS])
     assert loaded.schema == want.schema
-    assert sorted(map(tuple, loaded.collect()), key=repr) == sorted(map(tuple, cleaned.collect()), key=repr)
+    assert sorted(map(tuple, loaded.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
 def test_csv_inferred_load_types_columns(spark, sf0001, scratch):

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerworks.llm.components import connected_components
 from ledgerworks.llm.texts import id_and_text, mixed, slices, store, words
+from ledgerworks.operators.network import connected_components
 
 #: Points of a box, and boxes of a larger one.
 FANOUT = 16
@@ -280,7 +280,7 @@ def _joined(docs: DataFrame, points: DataFrame, options: JoinOptions) -> DataFra
         shared = F.size(F.array_intersect("x", "y"))
         similar = store(both.where(100 * shared >= options.percent * (F.size("x") + F.size("y") - shared)).select("a", "b"), "similar-pairs")
         links = similar if links is None else links.union(similar)
-        joined = store(connected_components(links), "components")
+        joined = store(connected_components(links, lambda df: store(df, "links")), "components")
     return joined
 
 

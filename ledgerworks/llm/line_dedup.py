@@ -1,8 +1,8 @@
 """Lines that repeat an earlier line of the corpus, exactly or up to one edited character.
 
 Two lines are one edit apart if leaving out one character of either makes them equal. So each line yields a
-hashed key for every such variant, and equal keys bring the lines together. Only lines that share their
-beginning or end with another line can be that close; only for these are variants made.
+hashed key for every such variant, and equal keys bring the lines together. Long lines that are that close share
+their beginning or end, so of these only lines that do so with another yield variants; short lines always do.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from ledgerworks.llm.texts import NEWLINE, SpanHasher, id_and_text, mixed, pieces, slices, store, text_bytes
 
-#: Shorter lines (in bytes) carry structure rather than content and always stay.
-LEAST_BYTES = 32
+#: Bytes from which a line's beginning, end and eighths tell whether another can be one edit away.
+_LONG = 32
+#: Below this, a line can be one edit from one that is too short for that: a character has four bytes at most.
+_SHORT = _LONG + 4
 _WHOLE = -1
 
 
@@ -41,11 +43,11 @@ def _scan(least: int):
             # Lines one edit apart differ by four bytes at most, so they share one of two classes of eight lengths.
             # Half of a class's lengths, and a bit less, is cut off: the edit lies outside the one end or the other.
             for other in (size - 4, size + 4):
-                cut = 4 * (other // 8) - 4
+                cut = np.maximum(4 * (other // 8) - 4, 0)
                 keys += [mixed(hasher.spans(starts, starts + cut)), hasher.spans(ends - cut, ends)]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").take(pa.array(row)), pa.array(number), pa.array(hasher.spans(starts, ends).view(np.int64)),
-                *(pa.array(k.view(np.int64)) for k in keys)], names=["doc_id", "line", "hash", "k0", "k1", "k2", "k3"])
+                batch.column("doc_id").take(pa.array(row)), pa.array(number), pa.array(size), pa.array(hasher.spans(starts, ends).view(np.int64)),
+                *(pa.array(k.view(np.int64)) for k in keys)], names=["doc_id", "line", "bytes", "hash", "k0", "k1", "k2", "k3"])
     return scan
 
 
@@ -80,7 +82,8 @@ def _all_but_an_eighth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A key for every line as it is, and one for each character left out of the eighths where it may differ."""
+    """A key for every line as it is, and one for each character left out: any of a short line's, else those in the
+    eighths where it may differ."""
     for batch in slices(batches, max_bytes=1 << 20):
         data, offsets = text_bytes(batch.column("text"))
         hasher, hashes = SpanHasher(data), batch.column("hash").to_numpy()
@@ -91,9 +94,9 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = np.zeros((len(hashes), 16), bool)
         for line, found in enumerate(batch.column("parts").to_pylist()):
             parts[line, found] = True
-        tried = np.zeros(len(at), bool)
+        tried = end - start < _SHORT
         for nearby, other in enumerate((end - start - 4, end - start + 4)):
-            tried |= parts[owner, 8 * nearby + np.minimum((at - start) // (other // 8), 7)]
+            tried |= parts[owner, 8 * nearby + np.minimum((at - start) // np.maximum(other // 8, 1), 7)]
         at, owner, place, start, end, after = (x[tried] for x in (at, owner, place, start, end, after))
         raw = hasher.raw(start, at) + hasher.shifted(hasher.raw(after, end), at - start)
         keys = mixed(raw + (end - start - (after - at)).astype(np.uint64)).view(np.int64)
@@ -110,15 +113,17 @@ def _sharing(rows: DataFrame, key: str) -> DataFrame:
 
 def _near_lines(docs: DataFrame, first: DataFrame, least: int) -> DataFrame:
     """Hashes of lines that are one edit from a line that comes first earlier."""
-    halves = first.select("hash", F.explode(F.array("k0", "k1", "k2", "k3")).alias("k"))
-    suspects = store(first.join(_sharing(halves, "k").select("hash").distinct(), "hash", "left_semi").select("hash", "at"),
-                     "suspect-lines")
+    halves = first.where(F.col("bytes") >= _LONG).select("hash", F.explode(F.array("k0", "k1", "k2", "k3")).alias("k"))
+    sharing = _sharing(halves, "k").select("hash").union(first.where(F.col("bytes") < _SHORT).select("hash")).distinct()
+    suspects = store(first.join(sharing, "hash", "left_semi").select("hash", "at"), "suspect-lines")
     wanted = store(suspects.groupBy(F.col("at.doc_id").alias("wanted_id")).agg(F.collect_list("hash").alias("wanted")), "wanted")
     texts = store(docs.join(wanted, F.col("doc_id") == F.col("wanted_id")).select("text", "wanted")
                   .mapInArrow(_texts(least), "hash long, text string").dropDuplicates(["hash"]), "line-texts")
-    eighths = texts.mapInArrow(_all_but_an_eighth, "k long, hash long, part long")
+    size = F.octet_length("text")
+    eighths = texts.where(size >= _LONG).mapInArrow(_all_but_an_eighth, "k long, hash long, part long")
     parts = _sharing(eighths, "k").groupBy("hash").agg(F.collect_set("part").alias("parts"))
-    texts = store(texts.join(parts, "hash"), "close-texts")
+    texts = store(texts.join(parts, "hash", "left").where(F.col("parts").isNotNull() | (size < _SHORT))
+                  .withColumn("parts", F.coalesce("parts", F.array().cast("array<bigint>"))), "close-texts")
     rows = texts.mapInArrow(_variants, "key long, place long, hash long")
     close = store(_sharing(rows, "key").join(suspects, "hash"), "close-lines")
     # Lines without the same character are all one edit apart, so the earliest stands for all; so it does for a
@@ -134,22 +139,22 @@ def _near_lines(docs: DataFrame, first: DataFrame, least: int) -> DataFrame:
             .where(F.levenshtein("text", "other", 1) >= 0).select("hash").distinct())
 
 
-def repeated_lines(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
+def repeated_lines(docs: DataFrame, least_bytes: int = 1) -> DataFrame:
     """For every document, which of its lines repeat an earlier line of the corpus.
 
     A line goes if it comes again, or if a line that differs in one character at most comes first earlier; earlier
     means a smaller doc_id, then a smaller line number. Returns doc_id, n_lines (lines of at least `least_bytes`
-    bytes), n_repeated and repeated (their numbers, from 0, counting every line break). Documents that are NULL,
-    empty or of short lines have none. Rows without an id are left out: they have no place in the order. Rows that repeat
+    bytes), n_repeated and repeated (their numbers, from 0, counting every line break). Empty lines hold no text and
+    never repeat; other lines do, however short. Documents that are NULL or empty have none. Rows without an id are left out: they have no place in the order. Rows that repeat
     an id are one document. Other columns are ignored.
     """
     docs = id_and_text(docs).where("doc_id is not null")
-    lines = store(docs.mapInArrow(_scan(max(least_bytes, 32)), "doc_id long, line long, hash long, k0 long, k1 long, k2 long, k3 long"),
+    lines = store(docs.mapInArrow(_scan(max(least_bytes, 1)), "doc_id long, line long, bytes long, hash long, k0 long, k1 long, k2 long, k3 long"),
                   "lines")
-    keys = [F.min(k).alias(k) for k in ("k0", "k1", "k2", "k3")]
+    keys = [F.min(k).alias(k) for k in ("bytes", "k0", "k1", "k2", "k3")]
     first = store(lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.count(F.lit(1)).alias("n"), *keys),
                   "first-lines")
-    near = _near_lines(docs, first, max(least_bytes, 32)).withColumn("near", F.lit(True))
+    near = _near_lines(docs, first, max(least_bytes, 1)).withColumn("near", F.lit(True))
     judged = store(first.join(near, "hash", "left").where("n > 1 or near").select("hash", "at", "near"), "judged-lines")
     found = lines.select("doc_id", "line", "hash").join(judged, "hash", "left")
     goes = F.col("near").isNotNull() | (F.struct("doc_id", "line") > F.col("at"))

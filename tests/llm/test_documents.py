@@ -181,6 +181,35 @@ def test_repeated_lines_within_one_edit(frame):
     assert cleaned[1]["text"] == "another line that is long enough here" and cleaned[7]["text"] == "" and cleaned[5]["text"] is None
 
 
+def one_edit(a, b):
+    if len(a) > len(b):
+        a, b = b, a
+    return len(b) - len(a) <= 1 and any(a[:i] == b[:i] and a[i + (len(a) == len(b)):] == b[i + 1:] for i in range(len(b)))
+
+
+def test_repeated_lines_of_any_length(frame):
+    rng = random.Random(6)
+    lines = ["All rights reserved.", "}", "é"]
+    for size in (1, 2, 3, 9, 20, 27, 29, 31, 32, 33, 35, 36, 40):
+        for _ in range(3):
+            line = "".join(rng.choice("abcdefgh é日") for _ in range(size))
+            at = rng.randrange(size)
+            lines += [line, line[:at] + "𝄞" + line[at:], line[:at] + "x" + line[at + 1:], line[:at] + "yz" + line[at:], line]
+    rng.shuffle(lines)
+    lines += ["All rights reserved.", "All rights reserved"]
+    texts = ["\n\n".join(lines[i:i + 4]) for i in range(0, len(lines), 4)]
+    for least in (1, 20):
+        got, before = rows(line_dedup.repeated_lines(frame(texts), least)), []
+        for i, text in enumerate(texts):
+            want = []
+            for number, line in enumerate(text.split("\n")):
+                if len(line.encode()) >= least:
+                    if any(line == other or one_edit(line, other) for other in before):
+                        want.append(number)
+                    before.append(line)
+            assert got[i]["repeated"] == want
+
+
 def test_languages_of_held_out_documents(session, data_root):
     docs = session.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     model = language_id.learn_languages(docs.where("doc_id % 5 != 0"))

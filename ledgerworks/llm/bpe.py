@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Iterator
 from functools import lru_cache
@@ -230,29 +229,25 @@ def tokenizer_text(docs: DataFrame, path: str) -> str:
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Token ids and the text decoded from them, as digests, for every document.
+    """Token ids and the text decoded from them for every document.
 
-    `tokenizer` is the path of a byte-level BPE file of the tokenizers library. Returns doc_id, n_tokens,
-    ids_sha256 (of the ids as little-endian unsigned 32-bit integers), decoded_sha256 (of the UTF-8 text)
-    and lossless (the decoded text is the text). A row of the input gives a row of the result, so repeated
+    `tokenizer` is the path of a byte-level BPE file of the tokenizers library. Returns doc_id, ids, decoded (the
+    text that the ids stand for) and lossless (the decoded text is the text). A row of the input gives a row of the result, so repeated
     rows repeat; NULL and empty texts have no tokens; other columns are ignored.
     """
     bpe = ByteBpe(tokenizer_text(docs, tokenizer))
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             ids, starts = bpe.encode(texts)
-            raw, at = ids.astype("<u4").tobytes(), (starts * 4).tolist()
             decoded = bpe.decode(ids, starts)
             data, offsets = text_bytes(batch.column("text"))
             data, cuts = data.tobytes(), offsets.tolist()
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(np.diff(starts)),
-                pa.array([hashlib.sha256(raw[a:b]).hexdigest() for a, b in zip(at, at[1:])]),
-                pa.array([hashlib.sha256(t).hexdigest() for t in decoded]),
+                batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32())),
+                pa.array(decoded, pa.binary()).cast(pa.string()),
                 pa.array([t == data[a:b] for t, a, b in zip(decoded, cuts, cuts[1:])], pa.bool_()),
-            ], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "lossless"])
+            ], names=["doc_id", "ids", "decoded", "lossless"])
 
-    return id_and_text(docs).mapInArrow(
-        digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, lossless boolean")
+    return id_and_text(docs).mapInArrow(tokens, "doc_id long, ids array<int>, decoded string, lossless boolean")

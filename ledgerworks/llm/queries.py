@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +38,27 @@ def fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
 
 
+def token_digests(tokens: DataFrame) -> DataFrame:
+    """Encoded documents in brief, to compare them without their contents.
+
+    Returns doc_id, n_tokens, ids_sha256 (of the ids as little-endian unsigned 32-bit integers), decoded_sha256 (of the
+    UTF-8 text) and lossless.
+    """
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            sizes = ids.value_lengths().to_numpy(zero_copy_only=False)
+            raw, at = ids.flatten().to_numpy().astype("<u4").tobytes(), [0, *(4 * np.cumsum(sizes, dtype=np.int64)).tolist()]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array(sizes, pa.int64()),
+                pa.array([hashlib.sha256(raw[a:b]).hexdigest() for a, b in zip(at, at[1:])], pa.string()),
+                batch.column("decoded_sha256"), batch.column("lossless")],
+                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "lossless"])
+
+    return tokens.select("doc_id", "ids", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), "lossless").mapInArrow(
+        digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, lossless boolean")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learnt from the labelled documents outside of fold 0 of 5."""
     docs = read_table(spark, data_dir, "documents")
@@ -54,7 +79,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and the decoded text of every document."""
-    return encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_path(BYTE_TOKENIZER))
+    return token_digests(encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_path(BYTE_TOKENIZER)))
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from ledgerworks.llm import bpe, exact_dedup, jaccard_join, language_id, line_dedup, personal_data, token_counts, token_files
 from ledgerworks.llm.decontamination import find_leaks, without_leaks
+from ledgerworks.llm.queries import token_digests
 from ledgerworks.llm.texts import share_package
 from ledgerworks.session import scratch_path
 
@@ -104,9 +105,11 @@ def test_near_duplicates_match_all_pairs(frame, block_rows):
 def test_byte_tokens_match_the_library(frame):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    got = rows(bpe.encode_and_decode(frame(ODD), path))
+    tokens = bpe.encode_and_decode(frame(ODD), path)
+    encoded, got = rows(tokens), rows(token_digests(tokens))
     for i, text in enumerate(ODD):
         ids = library.encode(text or "", add_special_tokens=False).ids
+        assert (encoded[i]["ids"], encoded[i]["decoded"]) == (ids, text or "")
         assert (got[i]["n_tokens"], got[i]["ids_sha256"]) == (len(ids), hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest())
         assert got[i]["decoded_sha256"] == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
         assert got[i]["lossless"]

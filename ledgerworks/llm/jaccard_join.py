@@ -234,8 +234,8 @@ def _pairs(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
 
 def _blocks(points: DataFrame, options: JoinOptions) -> DataFrame:
     """(block, part, id): documents that share one of their first shingles; each group of documents once."""
-    met = points.select("id", F.explode("first").alias("block"))
-    who = met.groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("who")).where("n > 1")
+    met = points.select("id", "row", F.explode("first").alias("block"))
+    who = met.groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("row")).alias("who")).where("n > 1")
     chosen = store(who.groupBy("n", "who").agg(F.min("block").alias("block")), "blocks")
     # A large block is dealt into parts, and every two parts meet.
     parts = F.ceil(F.col("n") / options.block_rows).cast("int")
@@ -296,15 +296,15 @@ def near_duplicates(docs: DataFrame, options: JoinOptions = JoinOptions()) -> Da
     docs = id_and_text(docs)
     common = _common_shingles(docs, options)
     sets = store(docs.mapInArrow(_points(options, common), "doc_id long, n_shingles long, set_a long, set_b long, counts binary, "
-                                                           "first array<long>"), "shingle-points")
+                                                           "first array<long>").withColumn("row", F.monotonically_increasing_id()), "shingle-points")
     identity = ["n_shingles", "set_a", "set_b"]
-    # Equal sets are one point, named by their smallest id.
+    # Equal sets are one point, that of one row with their smallest id, even if that row comes again.
     classes = store(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*identity).agg(
-        F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-sets")
-    copies = store(sets.select("doc_id", *identity).join(classes.where("copies > 1"), identity).where("doc_id != id")
-                   .select(F.col("doc_id").alias("copy_id")).distinct(), "copies")
-    points = sets.where("n_shingles > 0 and doc_id is not null").join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti").select(
-        F.col("doc_id").alias("id"), "n_shingles", "counts", "first")
+        F.min("doc_id").alias("id"), F.min_by("row", "doc_id").alias("kept_row"), F.count(F.lit(1)).alias("copies")), "distinct-sets")
+    copies = store(sets.where("doc_id is not null").select("row", *identity).join(classes.where("copies > 1"), identity)
+                   .where("row != kept_row").select(F.col("row").alias("copy_row")), "copies")
+    points = sets.where("n_shingles > 0 and doc_id is not null").join(copies, F.col("row") == F.col("copy_row"), "left_anti").select(
+        F.col("doc_id").alias("id"), "row", "n_shingles", "counts", "first")
     joined = _joined(docs, points, options)
     named = classes.join(joined, F.col("id") == F.col("node"), "left").select(*identity, F.coalesce("component", "id").alias("component_id"))
     return sets.select("doc_id", *identity).join(named, identity, "left").select(

@@ -102,6 +102,12 @@ def test_near_duplicates_match_all_pairs(frame, block_rows):
     assert {i: tuple(r) for i, r in got.items()} == plain_components(texts)
 
 
+def test_near_duplicates_of_a_table_delivered_twice(frame):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) + end for name in "abc" for end in ("", " more")]
+    found = jaccard_join.near_duplicates(frame(texts).union(frame(texts))).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == sorted(2 * [(i, i - i % 2) for i in range(len(texts))])
+
+
 def test_byte_tokens_match_the_library(frame):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)

@@ -2,7 +2,8 @@
 
 A passage of m characters that occurs with at most k edits shares at least m + 1 - q * (k + 1) q-grams with
 its place in the text, all on nearby diagonals. Shared q-grams are counted in overlapping bands of
-diagonals; a banded alignment then decides about the few bands that hold enough.
+diagonals; a banded alignment then decides about the few bands that hold enough. Overlapping windows of each
+benchmark text are passages too, so that excerpts are found wherever they begin.
 """
 
 from __future__ import annotations
@@ -27,9 +28,16 @@ class PassageOptions:
     edit_rate: float = 0.08
     #: Longer benchmark texts are searched by passages of about this many letters and digits.
     passage_chars: int = 400
-    #: Shorter ones say too little to be a leak.
-    least_chars: int = 24
-    #: Letters and digits of the benchmark that are searched for in one pass over the documents.
+    #: Letters and digits of a window. One begins at least every `stride_chars`, so any excerpt of both together, about
+    #: 50 words, holds a whole window.
+    window_chars: int = 160
+    stride_chars: int = 68
+    #: Texts too short for such excerpts have smaller windows, so that four fifths of them are enough, but none
+    #: below this: about 13 words in a row are hardly chance.
+    least_window: int = 60
+    #: Shorter benchmark texts must occur exactly, as whole words.
+    edited_chars: int = 24
+    #: Letters and digits of all passages that are searched for in one pass over the documents.
     block_chars: int = 2_000_000
 
 
@@ -52,17 +60,66 @@ def _codes(text: str) -> np.ndarray:
 def _grams(codes: np.ndarray, q: int) -> np.ndarray:
     """A hash for each run of q codes."""
     n = max(0, len(codes) - q + 1)
-    key = np.zeros(n, np.uint64)
+    key = np.zeros((n, *codes.shape[1:]), np.uint64)
     for i in range(q):
         key = key * np.uint64(0x100000001B3) + codes[i:i + n]
     return mixed(key)
 
 
+def _windows(size: int, options: PassageOptions) -> list[tuple[int, int]]:
+    """Start and end of the overlapping windows of a text of `size` letters and digits; none if it is too short."""
+    width = min(options.window_chars, max(options.least_window, 3 * size // 5))
+    stride = min(options.stride_chars, 4 * size // 5 - width + 1)
+    if stride < 1:
+        return []
+    return [(start, start + width) for start in (*range(0, size - width, stride), size - width)]
+
+
+class ShortTexts:
+    """Benchmark texts that are searched for exactly, by their number of letters and digits."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]]):
+        self.by_size = {}
+        for size in sorted({len(codes) for _, codes in items}):
+            codes = np.array([c for _, c in items if len(c) == size], np.uint32)
+            keys = _grams(codes.T, size)[0]
+            order = np.argsort(keys, kind="stable")
+            self.by_size[size] = keys[order], codes[order], np.array([i for i, c in items if len(c) == size], np.int64)[order]
+
+    def search(self, codes: np.ndarray, text_ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, start, end) of the first place of each item in each text; places count through all texts."""
+        kept = np.flatnonzero(codes)
+        line = codes[kept]
+        owner = np.searchsorted(text_ends, kept, side="right")
+        # Words part where characters were skipped, where texts do, and around characters of scripts without spaces.
+        alone = (line >= 0x2E80) | (line >= 0x0E00) & (line < 0x1100)
+        parted = (np.diff(kept) > 1) | (np.diff(owner) > 0) | alone[1:] | alone[:-1]
+        edge = np.concatenate(([True], parted, [True]))
+        for size, (keys, texts, items) in self.by_size.items():
+            if len(line) < size:
+                continue
+            at = np.flatnonzero(edge[:len(line) - size + 1] & edge[size:])
+            at = at[owner[at] == owner[at + size - 1]]
+            found = _grams(line[at + np.arange(size)[:, None]], size)[0]
+            low = np.searchsorted(keys, found)
+            count = np.searchsorted(keys, found, side="right") - low
+            item, at = gathered(low, count), np.repeat(at, count)
+            same = (line[at[:, None] + np.arange(size)] == texts[item]).all(axis=1)
+            item, at = item[same], at[same]
+            _, first = np.unique(owner[at] * len(items) + item, return_index=True)
+            for i in first:
+                yield int(owner[at[i]]), int(items[item[i]]), int(kept[at[i]]), int(kept[at[i] + size - 1]) + 1
+
+
 class PassageIndex:
     """q-grams of a block of benchmark passages, with where they occur."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]], options: PassageOptions):
+    def __init__(self, items: list[tuple[int, np.ndarray]], excerpts: list[bool], short: list[tuple[int, np.ndarray]],
+                 options: PassageOptions):
         q, self.q = options.q, options.q
+        self.short = ShortTexts(short)
+        #: Whether a passage is a window; these count only where no larger passage of the item is found.
+        self.excerpt = np.array(excerpts, bool)
         self.items = np.array([item for item, _ in items], np.int64)
         self.sizes = np.array([len(codes) for _, codes in items], np.int64)
         self.edits = np.minimum((options.edit_rate * self.sizes).astype(np.int64), (self.sizes - q) // q)
@@ -107,7 +164,11 @@ class PassageIndex:
         keys, shared = np.unique(np.concatenate((band, band - 1)) * passages + np.tile(self.passage[posting], 2),
                                  return_counts=True)
         enough = shared >= self.least[keys % passages]
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        best: dict[tuple[int, int], tuple[bool, int, int, int]] = {}
+        for text, item, first, last in self.short.search(all_codes, text_ends):
+            base = int(text_ends[text] - lengths[text])
+            match = False, 0, first - base, last - base
+            best[text, item] = min(best.get((text, item), match), match)
         keys = keys[enough]
         for i in range(0, len(keys), 4096):
             band, passage = np.divmod(keys[i:i + 4096], passages)
@@ -118,9 +179,9 @@ class PassageIndex:
                 text = int(np.searchsorted(text_ends, first, side="right"))
                 base = int(text_ends[text] - lengths[text])
                 key = text, int(self.items[passage[j]])
-                match = int(edits[j]), int(first) - base, int(last) - base + 1
+                match = bool(self.excerpt[passage[j]]), int(edits[j]), int(first) - base, int(last) - base + 1
                 best[key] = min(best.get(key, match), match)
-        yield from ((text, item, start, end, edits) for (text, item), (edits, start, end) in sorted(best.items()))
+        yield from ((text, item, start, end, edits) for (text, item), (_, edits, start, end) in sorted(best.items()))
 
     def _align(self, line: np.ndarray, low: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, ...]:
         """Least edits between each passage and any stretch of the text on its band of diagonals.
@@ -148,28 +209,35 @@ class PassageIndex:
 def _indexes(benchmark: DataFrame, options: PassageOptions) -> Iterator[PassageIndex]:
     """The benchmark, block by block, so that neither the driver nor a task holds all of it."""
     rows = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    block, held = [], 0
+    block, excerpts, short, held = [], [], [], 0
     for row in rows.where("text is not null and item_id is not null").distinct().toLocalIterator():
         codes = _codes(row["text"])
         codes = codes[codes > 0]
-        if len(codes) < max(options.least_chars, options.q):
+        if not len(codes):
             continue
-        for part in np.array_split(codes, -(-len(codes) // options.passage_chars)):
-            block.append((row["item_id"], part))
-        held += len(codes)
+        if len(codes) < max(options.edited_chars, options.q):
+            short.append((row["item_id"], codes))
+            held += len(codes)
+        else:
+            whole = np.array_split(codes, -(-len(codes) // options.passage_chars))
+            windows = [codes[a:b] for a, b in _windows(len(codes), options)]
+            block += [(row["item_id"], part) for part in whole + windows]
+            excerpts += [False] * len(whole) + [True] * len(windows)
+            held += sum(map(len, whole + windows))
         if held >= options.block_chars:
-            yield PassageIndex(block, options)
-            block, held = [], 0
-    if block:
-        yield PassageIndex(block, options)
+            yield PassageIndex(block, excerpts, short, options)
+            block, excerpts, short, held = [], [], [], 0
+    if held:
+        yield PassageIndex(block, excerpts, short, options)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, options: PassageOptions = PassageOptions()) -> DataFrame:
     """Benchmark items that occur in documents, whatever the case, white space and punctuation.
 
     `benchmark` has item_id and text. Returns, for each document and item found in it, doc_id, item_id, start and
-    end (characters of the best match) and edits. Texts that are NULL or empty match nothing; benchmark texts with
-    fewer than `least_chars` letters and digits aren't searched for. Repeated documents give repeated rows, repeated
+    end (characters of the best match) and edits. An excerpt of about 50 words is enough, or four fifths of a shorter
+    text from about 75 letters; then the match is a window within it. Texts below `edited_chars` letters and digits must
+    occur exactly, as whole words. Texts that are NULL or without letters and digits match nothing. Repeated documents give repeated rows, repeated
     items don't; other columns are ignored.
     """
     docs = id_and_text(docs)

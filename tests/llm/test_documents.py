@@ -180,6 +180,22 @@ def test_leaks_are_found_with_edits_and_clean_texts_stay(session, frame):
     assert find_leaks(frame(texts), benchmark.limit(0)).count() == 0
 
 
+def test_excerpts_and_short_benchmark_texts_are_found(session, frame):
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(3, 6))) for _ in range(3000)]
+    letters = ["".join(rng.choice(words) for _ in range(n)) for n in (200, 50, 20)]
+    long, middle, brief = letters[0][:800], letters[1][:200], letters[2][:80]
+    benchmark = session.createDataFrame([(0, long), (1, middle), (2, brief), (3, "Kiln no. 7"), (4, "Kiln"), (5, "..."), (6, "窯七")],
+                                        "item_id long, text string")
+    filler = " ".join(rng.choice(words) for _ in range(300))
+    cases = [(long[50:750], {0}), (long[301:530], {0}), (middle[20:180], {1}), (brief[8:72], {2}), (long[100:200], set()),
+             ("the kiln, No 7!", {3, 4}), ("kilns no 7", set()), ("no 7 kiln", {4}), ("那窯七是", {6})]
+    found = find_leaks(frame([f"{filler} {text} {filler}" for text, _ in cases]), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, item) for i, (_, items) in enumerate(cases) for item in items}
+    place = next(r for r in found if r["doc_id"] == 5 and r["item_id"] == 3)
+    assert (place["start"], place["end"], place["edits"]) == (len(filler) + 5, len(filler) + 15, 0)
+
+
 def test_repeated_lines_within_one_edit(frame):
     line = "the quick brown fox jumps over the lazy dog"
     texts = [line + "\nshort", "another line that is long enough here\n" + line, line.replace("fox", "fax"), line.replace("quick", "quik"),

@@ -19,6 +19,7 @@ from ledgerworks.llm.language_id import identify_languages, learn_languages
 from ledgerworks.llm.language_model import score_texts
 from ledgerworks.llm.line_dedup import repeated_lines
 from ledgerworks.llm.personal_data import find_personal_data
+from ledgerworks.llm.substring_dedup import without_repeated_passages
 from ledgerworks.llm.texts import read_table
 from ledgerworks.llm.token_counts import section_token_counts
 from ledgerworks.llm.token_files import read_token_files, write_token_files
@@ -112,3 +113,9 @@ def section_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every document that repeat an earlier line of the corpus."""
     return repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat a passage of an earlier one, and a digest of the words that stay."""
+    found = without_repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,8 +38,8 @@ def coerce_ledger_text(text: DataFrame) -> DataFrame:
     return text.select(*cols)
 
 
-def normalize_fields(raw: DataFrame) -> DataFrame:
-    """Trim and upper-case `type`, trim both names, read a missing flag as 0.
+def normalize_fields(raw: DataFrame, *more: Column) -> DataFrame:
+    """Trim and upper-case `type`, trim both names, read a missing flag as 0; `more` columns are added as they are.
 
     Trimming removes only the space character, so tabs and no-break spaces stay.
     """
@@ -53,6 +53,7 @@ def normalize_fields(raw: DataFrame) -> DataFrame:
         F.col("oldbalanceDest"), F.col("newbalanceDest"),
         F.col("isFraud"),
         F.coalesce(F.col("isFlaggedFraud"), F.lit(0).cast("long")).alias("isFlaggedFraud"),
+        *more,
     )
 
 
@@ -92,14 +93,14 @@ def with_outcome(validated: DataFrame) -> DataFrame:
     return validated.withColumn("reject_reason", reason)
 
 
-def typed_outcome(validated: DataFrame) -> DataFrame:
+def typed_outcome(validated: DataFrame, *more: str) -> DataFrame:
     """Money as decimal(18,2) and flags as tinyint, after `with_outcome`; values that do not fit are NULL."""
     outcome = with_outcome(validated)
     return outcome.select(
         *[to_money(F.col(c)).alias(c) if c in MONEY_COLUMNS
           else F.col(c).try_cast(FLAG).alias(c) if c in FLAG_COLUMNS
           else F.col(c) for c in LEDGER_COLUMNS],
-        "source_hash", "reject_reason")
+        "source_hash", "reject_reason", *more)
 
 
 def number_by_hash(df: DataFrame, id_col: str, rows_per_bucket: int | None = None,

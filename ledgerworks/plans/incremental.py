@@ -42,9 +42,9 @@ class DeltaLoad:
     def _name(self, base: str) -> str:
         return f"{base}_{fingerprint_of(self.ctx.fingerprint())[:10]}"
 
-    def stage_delivery(self, delta: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def stage_delivery(self, delta: DataFrame, identity: str | None = None) -> tuple[DataFrame, DataFrame]:
         """The delivery's own accepted rows (money typed, hash kept) and rejects, written once per load."""
-        fp = fingerprint_of("delta-clean", code_fingerprint(), input_fingerprint(delta), self.ctx.fingerprint(),
+        fp = fingerprint_of("delta-clean", code_fingerprint(), identity or input_fingerprint(delta), self.ctx.fingerprint(),
                             self.opts.tag())
         accepted_name, rejected_name = self._name("delta_accepted"), self._name("delta_rejects")
         if self.store.stage_fingerprint(accepted_name) != fp:
@@ -105,13 +105,17 @@ class DeltaLoad:
         missing = absent_rows(self.store.read(name), existing, ["reject_id"])
         self.store.append(missing, "staging_transactions_rejects")
 
-    def run(self, delta: DataFrame) -> dict[str, DataFrame]:
-        """Load the delivery once: rerunning it (or restarting after a stop) appends nothing twice."""
-        done_fp = fingerprint_of("delta-load", code_fingerprint(), input_fingerprint(delta), self.ctx.fingerprint(),
+    def run(self, delta: DataFrame, identity: str | None = None) -> dict[str, DataFrame]:
+        """Load the delivery once: rerunning it (or restarting after a stop) appends nothing twice.
+
+        `identity` names the delivery; without it, all its rows are read to recognise it.
+        """
+        identity = identity or input_fingerprint(delta)
+        done_fp = fingerprint_of("delta-load", code_fingerprint(), identity, self.ctx.fingerprint(),
                                  self.opts.tag(), str(self.store.stage_fingerprint(STAR_BUILD)))
         marker = self._name("delta_loaded")
         if self.store.stage_fingerprint(marker) != done_fp:
-            accepted, rejected = self.stage_delivery(delta)
+            accepted, rejected = self.stage_delivery(delta, identity)
             self.append_parties(accepted)
             self.append_facts(accepted)
             self.append_rejects(rejected, done_fp)
@@ -119,6 +123,6 @@ class DeltaLoad:
         return {"accounts": self.appended_accounts(), "facts": self.appended_facts()}
 
 
-def refresh_marts(job: LedgerJob, delta: DataFrame) -> None:
-    """Rebuild both marts over the star that `delta` was loaded into; a rerun finds them up to date."""
-    job.feature_stage(fingerprint_of("merged", str(job.store.stage_fingerprint(STAR_BUILD)), input_fingerprint(delta)))
+def refresh_marts(job: LedgerJob, identity: str) -> None:
+    """Rebuild both marts over the star that the delivery `identity` was loaded into; a rerun finds them up to date."""
+    job.feature_stage(fingerprint_of("merged", str(job.store.stage_fingerprint(STAR_BUILD)), identity))

@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 
 from ledgerworks.config import RunContext
 from ledgerworks.operators import (approx, clean, explore, features, history, model, network, profile, reports,
-                                   segments)
+                                   segments, versions)
+from ledgerworks.plans.corrections import CorrectedLoad
 from ledgerworks.plans.incremental import DeltaLoad, refresh_marts
 from ledgerworks.plans.stages import LedgerJob, StageOptions, star_domain_tables, star_relations
 from ledgerworks.schema import STAGE_TABLES
 from ledgerworks.session import apply_job_config, scratch_path, workspace_path
 from ledgerworks.sources import export
 from ledgerworks.sources.ledger import csv_load_typed, read_ledger, read_ledger_text, source_fallback, table_path
-from ledgerworks.sources.tables import TableStore, fingerprint_of
+from ledgerworks.sources.tables import TableStore, files_fingerprint, fingerprint_of
 from ledgerworks.streaming import ledger_stream
 from ledgerworks.version import code_fingerprint
 
@@ -53,7 +54,8 @@ def built_store(spark: SparkSession, data_dir: str, purpose: str = "ledger", ctx
     apply_job_config(spark)
     opts = opts or StageOptions()
     store = _store(spark, data_dir, purpose, ctx, opts)
-    LedgerJob(spark, store, ctx, opts).run(raw_ledger(spark, data_dir), upto=upto)
+    identity = files_fingerprint(spark, table_path(data_dir, "ledger_raw"))
+    LedgerJob(spark, store, ctx, opts).run(raw_ledger(spark, data_dir), identity, upto)
     return store
 
 
@@ -102,7 +104,7 @@ def text_ledger_stage_split(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, data_dir, "text-stage", DEFAULT_CONTEXT, StageOptions())
     typed = read_ledger_text(spark, table_path(data_dir, "ledger_text"))
     job = LedgerJob(spark, store, DEFAULT_CONTEXT, StageOptions())
-    job.clean_stage(typed)
+    job.clean_stage(typed, files_fingerprint(spark, table_path(data_dir, "ledger_text")))
     return store.read("staging_transactions")
 
 
@@ -157,10 +159,14 @@ def domain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.domain_audit(star_domain_tables(store, DEFAULT_CONTEXT))
 
 
+def _load_delivery(spark: SparkSession, data_dir: str, store: TableStore) -> tuple[dict[str, DataFrame], str]:
+    path = table_path(data_dir, "ledger_delta")
+    identity = files_fingerprint(spark, path)
+    return DeltaLoad(spark, store, DELTA_CONTEXT).run(read_ledger(spark, path), identity), identity
+
+
 def _incremental(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    store = built_store(spark, data_dir, purpose="incremental", upto="star")
-    delta = read_ledger(spark, table_path(data_dir, "ledger_delta"))
-    return DeltaLoad(spark, store, DELTA_CONTEXT).run(delta)
+    return _load_delivery(spark, data_dir, built_store(spark, data_dir, purpose="incremental", upto="star"))[0]
 
 
 def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,12 +180,28 @@ def incremental_party_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run: load the later delivery into the star, then bring both marts up to date."""
     store = built_store(spark, data_dir, purpose="delivery", upto="star")
-    delta = read_ledger(spark, table_path(data_dir, "ledger_delta"))
-    DeltaLoad(spark, store, DELTA_CONTEXT).run(delta)
-    refresh_marts(LedgerJob(spark, store, DEFAULT_CONTEXT), delta)
+    _, identity = _load_delivery(spark, data_dir, store)
+    refresh_marts(LedgerJob(spark, store, DEFAULT_CONTEXT), identity)
     return store.read("mart_customer_segments")
 
 
+def corrected_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts of a feed whose later lines correct and cancel earlier ones, each transaction in its valid version."""
+    apply_job_config(spark)
+    store, path = _store(spark, data_dir, "corrected", DEFAULT_CONTEXT, StageOptions()), table_path(data_dir, "ledger_feed")
+    job, identity = CorrectedLoad(spark, store, DEFAULT_CONTEXT), files_fingerprint(spark, path)
+    if store.stage_fingerprint("feed") != identity:
+        job.load(spark.read.parquet(path))
+        store.mark_done("feed", identity)
+    return job.facts()
+
+
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each delivery of the feed changes the figures of months that were reported before."""
+    lines = versions.judged_lines(spark.read.parquet(table_path(data_dir, "ledger_feed")), DEFAULT_CONTEXT.config)
+    return versions.restatements(lines.where("reject_reason is null"), DEFAULT_CONTEXT.config)
+
+
 # --- stage 3 --------------------------------------------------------------------------------
 
 def customer_feature_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,9 +261,13 @@ def run_csv(spark: SparkSession, csv_path: str) -> DataFrame:
 
 
 def ledger_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the three stages and add profile, reject and row counts to the lasting reports of all runs."""
+    """Run the three stages and add profile, reject and row counts to the lasting reports of all runs.
+
+    The reports lie beside the stage tables, as an upgrade of the library builds these anew.
+    """
     job = LedgerJob(spark, built_store(spark, data_dir), DEFAULT_CONTEXT)
-    return job.add_report(table_path(data_dir, "ledger_raw"))
+    reports_of = TableStore(spark, workspace_path(spark, f"reports-{fingerprint_of(data_dir.rstrip('/'))[:20]}"))
+    return job.add_report(table_path(data_dir, "ledger_raw"), reports_of)
 
 
 def mart_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

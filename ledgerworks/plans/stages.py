@@ -117,7 +117,10 @@ class LedgerJob:
     # --- stage 1 -----------------------------------------------------------------------------
 
     def clean_stage(self, raw: DataFrame, raw_identity: str | None = None) -> str:
-        """Profile the raw ledger, then write staging_transactions and staging_transactions_rejects."""
+        """Profile the raw ledger, then write staging_transactions and staging_transactions_rejects.
+
+        `raw_identity` tells whether the rows are those of an earlier run. Without it they are all read to find out.
+        """
         identity = raw_identity or input_fingerprint(raw)
         fp = self._fingerprint("clean", identity)
 
@@ -243,11 +246,14 @@ class LedgerJob:
             out = out.unionByName(p)
         return out.select("table_name", F.col("row_count").cast("long"))
 
-    def add_report(self, source: str) -> DataFrame:
+    def add_report(self, source: str, reports: TableStore | None = None) -> DataFrame:
         """Add the figures of the tables as they are to the reports of earlier runs; return (section, metric, metric_value).
 
+        `reports` holds the reports where they should outlast the other tables.
+
         All figures come from stored tables, so a run that resumed after a stop reports as much as any other.
         """
+        reports = reports or self.store
         run_id = uuid.uuid4().hex
         rejects = self.store.read("staging_transactions_rejects").groupBy(F.col("reject_reason").alias("metric"))
         figures = (self.store.read(PROFILE_TABLE).select(F.lit("PROFILE").alias("section"), "metric", "metric_value")
@@ -255,9 +261,9 @@ class LedgerJob:
         for name in STAGE_TABLES:
             figures = figures.unionByName(self.store.read(name).agg(F.count(F.lit(1)).alias("metric_value"))
                                           .select(F.lit("TABLES").alias("section"), F.lit(name).alias("metric"), "metric_value"))
-        self.store.append(figures.select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("reported_at"),
-                                         F.lit(source).alias("source"), "*").coalesce(1), REPORT_TABLE)
-        return self.store.read(REPORT_TABLE).where(F.col("run_id") == run_id).select("section", "metric", "metric_value")
+        reports.append(figures.select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("reported_at"),
+                                      F.lit(source).alias("source"), "*").coalesce(1), REPORT_TABLE)
+        return reports.read(REPORT_TABLE).where(F.col("run_id") == run_id).select("section", "metric", "metric_value")
 
 
 def star_relations(customers: DataFrame, accounts: DataFrame, fact: DataFrame):

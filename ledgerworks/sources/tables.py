@@ -71,6 +71,14 @@ def fingerprint_of(*parts: str) -> str:
     return hashlib.sha256("\x1f".join(parts).encode("utf-8")).hexdigest()
 
 
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """Identity of the files under a path: their names, sizes and times of change. None of them is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    listed = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    found = files.agg(F.count(F.lit(1)), F.sum(listed)).first()
+    return fingerprint_of("files", str(found[0]), str(found[1]))
+
+
 def input_fingerprint(df: DataFrame) -> str:
     """Identity of a table's content: the same rows have it wherever they lie, changed or filtered rows don't."""
     values = F.xxhash64(*[c for name in df.columns for c in (F.col(f"`{name}`"), F.col(f"`{name}`").isNull())])

@@ -51,7 +51,7 @@ def test_job_profiles_equal_separate_passes(spark, sf001):
     _, expected = _separate(raw)
     got = LedgerJob.profiles(raw)
     assert {k: got[k] for k in expected} == expected
-    assert set(got) == set(expected) | {f"{c}_nulls" for c in LEDGER_COLUMNS}
+    assert set(got) == set(expected) | {f"{c}_nulls" for c in LEDGER_COLUMNS} | {"total_rows"}
 
 
 def test_examples_only_when_rows_exist(spark):

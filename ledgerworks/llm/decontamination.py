@@ -17,7 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerworks.llm.texts import gathered, id_and_text, mixed, slices, store
+from ledgerworks.llm.texts import gathered, id_and_text, mixed, slices, store, unlisted
+
+
+#: Places among all passages from which a q-gram is common.
+COMMON = 32
 
 
 @dataclass(frozen=True)
@@ -130,10 +134,19 @@ class PassageIndex:
             self.codes[i, :len(codes)] = codes
         grams = [_grams(codes, q) for _, codes in items]
         keys = np.concatenate([*grams, np.zeros(0, np.uint64)])
-        order = np.argsort(keys, kind="stable")
         counts = np.array([len(g) for g in grams], np.int64)
-        self.passage = np.repeat(np.arange(len(items)), counts)[order]
-        self.place = gathered(np.zeros(len(items), np.int64), counts)[order]
+        passage, place = np.repeat(np.arange(len(items)), counts), gathered(np.zeros(len(items), np.int64), counts)
+        # q-grams that many passages share cost most and tell least. Where the others are enough to find a passage, its common
+        # ones don't count, and the lemma's bound falls by their number.
+        _, which, spread = np.unique(keys, return_inverse=True, return_counts=True)
+        common = spread[which] > COMMON
+        left = self.least - np.bincount(passage[common], minlength=len(items))
+        thinned = left >= np.maximum(1, self.least // 4)
+        self.least = np.where(thinned, left, self.least)
+        kept = ~(common & thinned[passage]) if len(passage) else common
+        keys, passage, place = keys[kept], passage[kept], place[kept]
+        order = np.argsort(keys, kind="stable")
+        self.passage, self.place = passage[order], place[order]
         self.keys, self.first, self.count = np.unique(keys[order], return_index=True, return_counts=True)
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.keys >> np.uint64(42)] = True
@@ -256,8 +269,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, options: PassageOptions =
     return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, options: PassageOptions = PassageOptions()) -> DataFrame:
-    """The documents in which no benchmark item occurs, with all their columns; rows without an id stay."""
-    leaks = store(find_leaks(docs, benchmark, options).where("doc_id is not null")
-                  .select(F.col("doc_id").alias("leaking")).distinct(), "leaking")
-    return docs.join(leaks, F.col("doc_id") == F.col("leaking"), "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, options: PassageOptions = PassageOptions(), least_chars: int = 24) -> DataFrame:
+    """The documents in which no benchmark item occurs, with all their columns; rows without an id stay.
+
+    Matches of fewer than `least_chars` characters don't count, as a word or two are no leak; `find_leaks` reports them.
+    """
+    leaks = find_leaks(docs, benchmark, options).where((F.col("doc_id").isNotNull()) & (F.col("end") - F.col("start") >= least_chars))
+    return unlisted(docs, store(leaks.select("doc_id").distinct(), "leaking"))

@@ -16,14 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerworks.llm.texts import id_and_text, mixed, slices, store, words
+from ledgerworks.llm.texts import id_and_text, mixed, slices, store, unlisted, words
 from ledgerworks.operators.network import connected_components
 
 #: Points of a box, and boxes of a larger one.
 FANOUT = 16
 #: Groups of shingles. Random differences between long texts show only in many groups.
 GROUPS = 256
-_MOST = 65535
+_MOST = 255
+#: Pairs of vectors compared at once.
+_PAIRS = 1 << 14
 _ANY = 1 << 40
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
                     0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
@@ -67,6 +69,11 @@ def shingle_sets(column: pa.Array, size: int, common: np.ndarray) -> tuple[np.nd
     return np.concatenate([*sets, np.zeros(0, np.uint64)]), np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int64)
 
 
+def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sum of each text's values, which tells its set from others."""
+    return np.diff(np.concatenate((np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)))[starts]).view(np.int64)
+
+
 def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values.view(np.int64)))
 
@@ -94,18 +101,17 @@ def _points(options: JoinOptions, common: np.ndarray):
             found, starts = shingle_sets(batch.column("text"), options.words, common)
             size = np.diff(starts)
             owner = np.repeat(np.arange(len(size)), size)
-            sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(x, dtype=np.uint64)))[starts] for x in (found, mixed(found))]
             counts = np.bincount(owner * GROUPS + (found % np.uint64(GROUPS)).astype(np.int64), minlength=len(size) * GROUPS)
             # Where a count doesn't fit, the document passes every bound.
             counts = counts.reshape(-1, GROUPS)
             counts[(counts > _MOST).any(axis=1)] = _MOST
-            vectors = counts.astype("<u2").tobytes()
+            vectors = counts.astype("u1").tobytes()
             # A set can miss this many shingles and still be similar to another.
             first = np.where(size > 0, size - (size * options.percent + 99) // 100 + 1, 0)
             met = found[np.arange(len(found)) - starts[owner] < first[owner]]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(size), *(pa.array(np.diff(s).view(np.int64)) for s in sums),
-                pa.array([vectors[i:i + 2 * GROUPS] for i in range(0, len(vectors), 2 * GROUPS)], pa.binary()),
+                batch.column("doc_id"), pa.array(size), pa.array(_sums(found, starts)), pa.array(_sums(mixed(found), starts)),
+                pa.array([vectors[i:i + GROUPS] for i in range(0, len(vectors), GROUPS)], pa.binary()),
                 _lists(met, np.concatenate(([0], np.cumsum(first))))],
                 names=["doc_id", "n_shingles", "set_a", "set_b", "counts", "first"])
     return scan
@@ -143,7 +149,7 @@ class Boxes:
         child = np.arange(FANOUT)
         while stack:
             level, a, b = stack.pop()
-            if len(a) > 4096 and level or len(a) > 1 << 18:
+            if len(a) > 4096 and level or len(a) > _PAIRS:
                 half = len(a) // 2
                 stack += [(level, a[half:], b[half:]), (level, a[:half], b[:half])]
                 continue
@@ -166,9 +172,12 @@ def _likely_centre(vectors: np.ndarray, sizes: np.ndarray, percent: int) -> Iter
     for _ in range(FANOUT):
         if len(left) < 2:
             return
-        middle = np.median(vectors[left], axis=0)
-        centre = left[np.abs(vectors[left] - middle.astype(np.float32)).sum(axis=1).argmin()]
-        shared = np.minimum(vectors[left], vectors[centre]).sum(axis=1, dtype=np.int64)
+        # Any point will do; one in the middle of some that are spread over the others gathers the most.
+        some = left[::-(-len(left) // 1024)]
+        middle = np.median(vectors[some], axis=0).astype(np.float32)
+        centre = some[np.abs(vectors[some] - middle).sum(axis=1).argmin()]
+        shared = np.concatenate([np.minimum(vectors[left[i:i + _PAIRS]], vectors[centre]).sum(axis=1, dtype=np.int64)
+                                 for i in range(0, len(left), _PAIRS)])
         near = shared * (100 + percent) >= percent * (sizes[left] + sizes[centre])
         yield left[near], np.full(int(near.sum()), centre)
         left = left[~near]
@@ -192,7 +201,7 @@ def _block_pairs(percent: int, centres: bool):
 
         def finished(table: pa.Table) -> Iterator[pa.RecordBatch]:
             number, part, ids, sizes, groups = (table.column(c).to_numpy() for c in ("block", "part", "id", "n_shingles", "component"))
-            vectors = np.frombuffer(b"".join(table.column("counts").to_pylist()), "<u2").reshape(-1, GROUPS)
+            vectors = np.frombuffer(b"".join(table.column("counts").to_pylist()), "u1").reshape(-1, GROUPS)
             cuts = np.flatnonzero(np.diff(number, prepend=number[0] - 1) | np.diff(part, prepend=part[0]))
             out, waiting = [], 0
             for a, b in zip(cuts, np.append(cuts[1:], len(ids))):
@@ -234,8 +243,8 @@ def _pairs(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
 
 def _blocks(points: DataFrame, options: JoinOptions) -> DataFrame:
     """(block, part, id): documents that share one of their first shingles; each group of documents once."""
-    met = points.select("id", "row", F.explode("first").alias("block"))
-    who = met.groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("row")).alias("who")).where("n > 1")
+    met = points.select("id", F.explode("first").alias("block"))
+    who = met.groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("who")).where("n > 1")
     chosen = store(who.groupBy("n", "who").agg(F.min("block").alias("block")), "blocks")
     # A large block is dealt into parts, and every two parts meet.
     parts = F.ceil(F.col("n") / options.block_rows).cast("int")
@@ -246,34 +255,41 @@ def _blocks(points: DataFrame, options: JoinOptions) -> DataFrame:
     return store(rows.select("block", pair.alias("part"), "id"), "block-members")
 
 
-def _shingles_of(docs: DataFrame, wanted: DataFrame, options: JoinOptions) -> DataFrame:
-    """The full sets of the wanted documents."""
+def _shingles_of(docs: DataFrame, wanted: DataFrame, options: JoinOptions, common: np.ndarray) -> DataFrame:
+    """The full sets of the wanted points (id, wanted_id, wanted_set), from the documents with their doc_id and this set."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found, starts = shingle_sets(batch.column("text"), options.words, np.zeros(0, np.uint64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(found, starts)], names=["id", "shingles"])
+            found, starts = shingle_sets(batch.column("text"), options.words, common)
+            fits = _sums(mixed(found), starts) == batch.column("wanted_set").to_numpy()
+            yield pa.RecordBatch.from_arrays([batch.column("id"), _lists(found, starts)], names=["id", "shingles"]).filter(pa.array(fits))
 
-    return store(docs.join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi").mapInArrow(scan, "id long, shingles array<long>"),
-                 "shingle-sets")
+    found = store(docs.join(wanted, F.col("doc_id") == F.col("wanted_id")).select("text", "id", "wanted_set").mapInArrow(
+        scan, "id long, shingles array<long>"), "shingle-sets")
+    return found if found.count() == wanted.count() else found.dropDuplicates(["id"])
 
 
-def _joined(docs: DataFrame, points: DataFrame, options: JoinOptions) -> DataFrame:
-    """(node, component) of all documents that a similar one connects to others."""
+def _joined(docs: DataFrame, points: DataFrame, options: JoinOptions, common: np.ndarray) -> DataFrame:
+    """(node, component) of all points that a similar one connects to others."""
     members = _blocks(points, options)
     vectors = points.select("id", "n_shingles", "counts")
     links, joined, full = None, None, None
     # First each large block's middle documents gather their copies; then all pairs that these left apart are tried.
     for centres in (True, False):
-        rows = members.join(vectors, "id")
-        rows = rows.withColumn("component", F.col("id")) if joined is None else rows.join(
-            joined, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
-        pairs = store(rows.select("block", "part", "id", "n_shingles", "component", "counts").repartition("block", "part")
+        if joined is None:
+            rows = members.withColumn("component", F.col("id"))
+        else:
+            rows = members.join(joined, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
+            # Only blocks that still hold several components are read again.
+            apart = rows.groupBy("block", "part").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+            rows = store(rows.join(apart, ["block", "part"], "left_semi").select("block", "part", "id", "component"), "members-apart")
+        pairs = store(rows.join(vectors, "id").select("block", "part", "id", "n_shingles", "component", "counts").repartition("block", "part")
                       .sortWithinPartitions("block", "part").mapInArrow(_block_pairs(options.percent, centres), "a long, b long")
                       .distinct(), "candidate-pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         if full is not None:
-            wanted = wanted.join(full.select(F.col("id").alias("wanted")), "wanted", "left_anti")
-        found = _shingles_of(docs, store(wanted, "wanted"), options)
+            wanted = wanted.join(full, "id", "left_anti")
+        wanted = wanted.join(points.select("id", F.col("doc_id").alias("wanted_id"), F.col("set_b").alias("wanted_set")), "id")
+        found = _shingles_of(docs, store(wanted, "wanted"), options, common)
         full = found if full is None else full.union(found)
         both = pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
             full.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
@@ -304,14 +320,17 @@ def near_duplicates(docs: DataFrame, options: JoinOptions = JoinOptions()) -> Da
     copies = store(sets.where("doc_id is not null").select("row", *identity).join(classes.where("copies > 1"), identity)
                    .where("row != kept_row").select(F.col("row").alias("copy_row")), "copies")
     points = sets.where("n_shingles > 0 and doc_id is not null").join(copies, F.col("row") == F.col("copy_row"), "left_anti").select(
-        F.col("doc_id").alias("id"), "row", "n_shingles", "counts", "first")
-    joined = _joined(docs, points, options)
-    named = classes.join(joined, F.col("id") == F.col("node"), "left").select(*identity, F.coalesce("component", "id").alias("component_id"))
+        F.col("row").alias("id"), "doc_id", "set_b", "n_shingles", "counts", "first")
+    # Rows stand for their sets here, as several texts may share a doc_id.
+    joined = _joined(docs, points, options, common)
+    tied = classes.join(joined, F.col("kept_row") == F.col("node"), "left").withColumn("component", F.coalesce("component", "kept_row"))
+    smallest = tied.groupBy(F.col("component").alias("group")).agg(F.min("id").alias("component_id"))
+    named = tied.join(smallest, F.col("component") == F.col("group")).select(*identity, "component_id")
     return sets.select("doc_id", *identity).join(named, identity, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
     """One document of each group of near duplicates, that of the smallest id, with all its columns; rows without an id stay."""
-    dropped = store(near_duplicates(docs, options).where("component_id != doc_id").select(F.col("doc_id").alias("dropped")), "dropped")
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
+    dropped = store(near_duplicates(docs, options).where("component_id != doc_id").select("doc_id"), "dropped")
+    return unlisted(docs, dropped)

@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerworks.llm.texts import id_and_text, mixed, slices, store
+from ledgerworks.llm.texts import id_and_text, mixed, slices, store, unlisted
 
 NO_LETTER = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -103,7 +103,7 @@ class LanguageFilter:
 
 def learn_languages(labelled: DataFrame, options: LanguageOptions = LanguageOptions()) -> LanguageFilter:
     """Build the filter from documents with a known `lang`, about `training_rows` of each language."""
-    labelled = labelled.where("lang is not null and text is not null")
+    labelled = labelled.select("doc_id", "lang", "text").where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").count()
     share = F.lit(options.training_rows) / F.col("count")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / F.lit(1 << 20)
@@ -164,5 +164,5 @@ def in_known_languages(docs: DataFrame, model: LanguageFilter, least_known: floa
     """
     found = identify_languages(docs, model)
     foreign = store(found.where((F.col("lang_pred") == NO_LETTER) | (F.col("known") < least_known)).where("doc_id is not null")
-                    .select(F.col("doc_id").alias("foreign_id")), "foreign")
-    return docs.join(foreign, F.col("doc_id") == F.col("foreign_id"), "left_anti")
+                    .select("doc_id"), "foreign")
+    return unlisted(docs, foreign)

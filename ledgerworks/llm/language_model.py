@@ -31,10 +31,9 @@ class LanguageModelOptions:
     symbol_share: float = 1e-4
     #: Share from which a word's count travels to the tasks: at most 1 / known_share words, 16 bytes each.
     known_share: float = 5e-7
-    #: Rounds on about `warm_rows` documents to find a start, then rounds on the whole training corpus.
-    warm_rounds: int = 8
-    warm_rows: int = 3000
-    rounds: int = 2
+    #: Rounds of training, each over all training documents; they end once one gains less than `least_gain` of the likelihood's logarithm.
+    rounds: int = 10
+    least_gain: float = 5e-4
     seed: int = 11
 
 
@@ -167,14 +166,18 @@ def log_likelihoods(texts: list[np.ndarray], chain: Chain) -> np.ndarray:
     return out
 
 
-def expected_counts(texts: list[np.ndarray], chain: Chain) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch: expected starts, moves and emissions of the states over the sequences."""
-    _, starts, symbols, reach = _by_length(texts)
+def expected_counts(texts: list[np.ndarray], chain: Chain, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Baum-Welch: expected starts, moves and emissions of the states over the sequences, and their log likelihood.
+
+    `whole` tells which sequences begin a text. The others go on from the states' long-run shares and count no start.
+    """
+    order, starts, symbols, reach = _by_length(texts)
     states = len(chain.start)
+    begin = np.where(whole[order][:, None], chain.start, np.linalg.matrix_power(chain.move, 64)[0])
     forward, likely, scales = [], [], []
     for step, n in enumerate(reach):
         likely.append(chain.emit[symbols[starts[:n] + step]])
-        now = (np.broadcast_to(chain.start, (n, states)) if step == 0 else forward[-1][:n] @ chain.move) * likely[-1]
+        now = (begin if step == 0 else forward[-1][:n] @ chain.move) * likely[-1]
         scales.append(now.sum(axis=1, keepdims=True))
         forward.append(now / scales[-1])
     moves, emitted = np.zeros((states, states)), np.zeros((len(symbols), states))
@@ -189,34 +192,34 @@ def expected_counts(texts: list[np.ndarray], chain: Chain) -> tuple[np.ndarray,
         emitted[starts[:n] + step] = forward[step] * behind
         after = behind
     counts = np.stack([np.bincount(symbols, emitted[:, s], len(chain.emit)) for s in range(states)], axis=1)
-    return emitted[starts].sum(axis=0), moves * chain.move, counts
+    return emitted[starts[whole[order]]].sum(axis=0), moves * chain.move, counts, float(sum(np.log(s).sum() for s in scales))
 
 
-def _improved(rows: DataFrame, chain: Chain) -> Chain:
-    """One round of Baum-Welch over all rows; tasks send a row for each symbol, state and start."""
+def _improved(rows: DataFrame, chain: Chain) -> tuple[Chain, float]:
+    """One round of Baum-Welch over all rows, and the log likelihood before it; tasks send a row for each symbol, state and start."""
     states, size = len(chain.start), len(chain.emit)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size + states + 1, states))
+        total = np.zeros((size + states + 2, states))
         for batch in slices(batches, "symbols", 1 << 20):
-            runs = [s[i:i + RUN] for s in (np.frombuffer(b, "<u2") for b in batch.column("symbols").to_pylist())
+            runs = [(s[i:i + RUN], i == 0) for s in (np.frombuffer(b, "<u2") for b in batch.column("symbols").to_pylist())
                     for i in range(0, len(s), RUN)]
-            start, moves, emitted = expected_counts(runs, chain)
-            total += np.vstack((emitted, moves, start))
+            start, moves, emitted, likelihood = expected_counts([r for r, _ in runs], chain, np.array([w for _, w in runs], bool))
+            total += np.vstack((emitted, moves, start, np.full(states, likelihood)))
         used = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, s]) for s in range(states))],
                                          names=["place", *(f"s{s}" for s in range(states))])
 
     columns = [f"s{s}" for s in range(states)]
     sums = rows.select("symbols").mapInArrow(expect, "place long, " + ", ".join(f"{c} double" for c in columns))
-    total = np.zeros((size + states + 1, states))
+    total = np.zeros((size + states + 2, states))
     # One row for each symbol comes back, however large the corpus.
     found = sums.groupBy("place").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
     total[found["place"].to_numpy(np.int64)] = found[columns].to_numpy()
-    emitted, moves, start = total[:size], total[size:size + states] + 1e-3, total[-1] + 1e-3
+    emitted, moves, start = total[:size], total[size:size + states] + 1e-3, total[-2] + 1e-3
     common = (emitted.sum(axis=1) + 0.01) / (emitted.sum() + 0.01 * size)
     emitted = emitted + 10 * common[:, None]
-    return Chain(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emitted / emitted.sum(axis=0))
+    return Chain(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emitted / emitted.sum(axis=0)), total[-1, 0]
 
 
 def score_texts(docs: DataFrame, held_out: Column, options: LanguageModelOptions = LanguageModelOptions()) -> DataFrame:
@@ -240,12 +243,12 @@ def score_texts(docs: DataFrame, held_out: Column, options: LanguageModelOptions
     chain = Chain.at_random(lexicon.size, options.states, options.seed)
     learnt = coded.where(~F.col("held_out"))
     if lexicon.documents:
-        share = min(1.0, options.warm_rows / lexicon.documents)
-        sample = store(learnt.select("symbols").sample(share, options.seed).coalesce(8), "warm-up")
-        for _ in range(options.warm_rounds):
-            chain = _improved(sample, chain)
+        before = -np.inf
         for _ in range(options.rounds):
-            chain = _improved(learnt, chain)
+            chain, likelihood = _improved(learnt, chain)
+            if likelihood - before < options.least_gain * abs(likelihood):
+                break
+            before = likelihood
 
     def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "symbols", 4 << 20):

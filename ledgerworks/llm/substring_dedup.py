@@ -25,7 +25,7 @@ SPREAD = 11
 #: Words of reference in one automaton.
 SHARD_WORDS = 1 << 15
 #: Stretches that one task streams through an automaton; of a passage with more, each task gets a copy of its automaton.
-TASK_STRETCHES = 4000
+TASK_STRETCHES = 500
 _BASE = 0x9E3779B97F4A7C15
 
 

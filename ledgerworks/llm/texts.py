@@ -49,6 +49,9 @@ def share_package(spark: SparkSession) -> None:
     On a cluster, install it on the workers or ship it with `--py-files`.
     """
     root = str(Path(__file__).resolve().parents[2])
+    # Large arrays go back to the system once they are free, so that workers don't grow from job to job.
+    spark.sparkContext.environment.setdefault("MALLOC_MMAP_THRESHOLD_", str(1 << 20))
+    spark.sparkContext.environment.setdefault("MALLOC_TRIM_THRESHOLD_", str(16 << 20))
     known = spark.sparkContext.environment.get("PYTHONPATH", "")
     if root not in known.split(os.pathsep):
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [known, root]))
@@ -59,6 +62,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def unlisted(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `docs` whose doc_id isn't in the only column of `ids`, whatever other columns `docs` has."""
+    name = "listed_id"
+    while name in {c.lower() for c in docs.columns}:
+        name += "_"
+    return docs.join(ids.toDF(name), F.col("doc_id") == F.col(name), "left_anti")
+
+
 def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
     """Only the columns an operator reads, so that the scan skips the others."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *more)

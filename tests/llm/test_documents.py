@@ -258,3 +258,38 @@ def test_empty_tables(frame, session):
                    personal_data.find_personal_data(empty), line_dedup.repeated_lines(empty), token_counts.section_token_counts(empty, path),
                    language_id.identify_languages(empty, language_id.learn_languages(empty))):
         assert result.count() == 0
+
+
+def test_rows_that_share_an_id_link_by_their_own_texts(session):
+    rows = [(0, " ".join(f"a{i}" for i in range(60))), (1, " ".join(f"a{i}" for i in range(61))), (1, " ".join(f"b{i}" for i in range(60))),
+            (2, " ".join(f"b{i}" for i in range(61))), (3, "c d")]
+    found = jaccard_join.near_duplicates(session.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found.collect()) == [
+        (0, 56, 0), (1, 56, 1), (1, 57, 0), (2, 57, 1), (3, 1, 3)]
+
+
+def test_stages_keep_columns_named_like_their_own(session):
+    names = ["dropped", "count", "leaking", "judged_id", "foreign_id", "listed_id", "id", "component", "marked"]
+    texts = ["the first of all texts", "THE first of all texts", "another text with words of its own", None, "the first of all texts"]
+    docs = session.createDataFrame([(i % 4, t, "en", *names) for i, t in enumerate(texts)],
+                                   "doc_id long, text string, lang string, " + ", ".join(f"{n} string" for n in names))
+    benchmark = session.createDataFrame([(1, "another text with words of its own"), (2, "the")], "item_id long, text string")
+    for kept, n in ((exact_dedup.without_exact_duplicates(docs), 3), (jaccard_join.without_near_duplicates(docs), 4), (without_leaks(docs, benchmark), 4),
+                    (language_id.in_known_languages(docs, language_id.learn_languages(docs)), None)):
+        assert kept.columns == docs.columns
+        assert n is None or kept.count() == n, kept.collect()
+
+
+def test_phrases_common_to_many_benchmark_texts():
+    """Exam questions, made up for the test, that all begin alike; a text that repeats their beginning must stay cheap."""
+    import tracemalloc
+    from ledgerworks.llm.decontamination import PassageIndex, PassageOptions, _codes
+    rng, phrase = random.Random(3), "Which of the following statements is true about "
+    items = [phrase + " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(18)) for _ in range(1500)]
+    codes = [c[c > 0] for c in map(_codes, items)]
+    index = PassageIndex(list(enumerate(codes)), [False] * len(items), [], PassageOptions())
+    tracemalloc.start()
+    found = list(index.search([phrase * 1600, "x " * 50 + items[7].replace("e", "i", 3) + " y" * 50]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {f[:2] for f in found} == {(1, 7)} and peak < 300e6, peak

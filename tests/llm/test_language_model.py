@@ -22,7 +22,8 @@ def test_forward_recursion_sums_over_all_paths():
             chain.start[path[0]] * math.prod(chain.emit[s, p] for s, p in zip(text, path))
             * math.prod(chain.move[a, b] for a, b in itertools.pairwise(path)) for path in itertools.product(range(3), repeat=len(text))))
     assert np.allclose(log_likelihoods(texts, chain), [plain(t) for t in texts])
-    start, moves, emitted = expected_counts(texts, chain)
+    start, moves, emitted, likelihood = expected_counts(texts, chain, np.ones(len(texts), bool))
+    assert math.isclose(likelihood / math.log(10), sum(map(plain, texts)))
     assert np.allclose([start.sum(), moves.sum(), emitted.sum()], [5, 9, 14])
 
 

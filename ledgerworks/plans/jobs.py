@@ -25,6 +25,7 @@ from ledgerworks.plans.stages import LedgerJob, StageOptions, star_domain_tables
 from ledgerworks.schema import STAGE_TABLES
 from ledgerworks.session import apply_job_config, scratch_path, workspace_path
 from ledgerworks.sources import export
+from ledgerworks.sources.inferred import column_report, csv_load_inferred
 from ledgerworks.sources.ledger import csv_load_typed, read_ledger, read_ledger_text, source_fallback, table_path
 from ledgerworks.sources.tables import TableStore, files_fingerprint, fingerprint_of
 from ledgerworks.streaming import ledger_stream
@@ -260,6 +261,13 @@ def run_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     return store.read("mart_customer_segments")
 
 
+def load_unknown_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Store a CSV file with the types that its values have, and report what each column holds."""
+    apply_job_config(spark)
+    store = _store(spark, csv_path, "csv-inferred", DEFAULT_CONTEXT, StageOptions())
+    return column_report(store.write(csv_load_inferred(spark, csv_path), "csv_typed"))
+
+
 def ledger_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three stages and add profile, reject and row counts to the lasting reports of all runs.
 

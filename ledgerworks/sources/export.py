@@ -33,6 +33,16 @@ def read_csv(spark: SparkSession, path: str, schema, mode: str = "FAILFAST") ->
                        if f.dataType.typeName() == "string" else F.col(f.name) for f in schema.fields])
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV file or folder with every field as the text it was written as; NULL and empty text come apart."""
+    reader = spark.read
+    for key, value in CSV_READ_OPTIONS.items():
+        reader = reader.option(key, value)
+    df = reader.csv(path)
+    names = [f"`{c.replace('`', '``')}`" for c in df.columns]
+    return df.select(*(F.when(F.col(n) == EMPTY_MARKER, F.lit("")).otherwise(F.col(n)).alias(c) for n, c in zip(names, df.columns)))
+
+
 def csv_export(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each table to `<root>/<name>`, read it back with its schema and count the rows.
 

@@ -34,11 +34,6 @@ def csv_load_typed(spark: SparkSession, path: str) -> DataFrame:
     return coerce_ledger_text(read_csv(spark, path, LEDGER_TEXT_SCHEMA, mode="PERMISSIVE"))
 
 
-def csv_load_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV with column types inferred from the data (one extra pass over the file)."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
-
-
 def source_fallback(spark: SparkSession, readers) -> tuple[str, DataFrame]:
     """Return (name, frame) of the first source that exists; other read errors are raised.
 
@@ -59,5 +54,5 @@ def source_fallback(spark: SparkSession, readers) -> tuple[str, DataFrame]:
     raise FileNotFoundError(f"none of the sources exists: {[n for n, _ in readers]}") from last
 
 
-__all__ = ["LEDGER_SCHEMA", "read_ledger", "read_ledger_text", "csv_load_typed", "csv_load_inferred",
+__all__ = ["LEDGER_SCHEMA", "read_ledger", "read_ledger_text", "csv_load_typed",
            "source_fallback", "table_path"]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledgerworks.operators import explore, model
 from ledgerworks.plans import jobs
 from ledgerworks.schema import LEDGER_COLUMNS
-from ledgerworks.sources.ledger import (csv_load_inferred, csv_load_typed, read_ledger_text, source_fallback,
+from ledgerworks.sources.inferred import column_report, csv_load_inferred
+from ledgerworks.sources.ledger import (csv_load_typed, read_ledger_text, source_fallback,
                                         table_path)
 from ledgerworks.sources.tables import TableStore
 
@@ -84,3 +85,15 @@ def test_csv_export_round_trip_is_exact(spark, sf0001, scratch):
         back = export.read_csv(spark, f"{scratch}/{name}", df.schema)
         assert counts[name] == df.count()
         assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_inferred_csv_keeps_quotes_line_breaks_and_backslashes(spark, scratch):
+    """Rows made up for the test, written by hand as other programs do."""
+    with open(f"{scratch}/odd.csv", "w", encoding="utf-8") as f:
+        f.write('id,amount,at,note,none\n1,1.5,2024-01-02 03:04:05,"a ""quoted"", text\nof two lines\\",\n'
+                '+2,NaN,2024-01-02 03:04:05.250000,"",\n03,-0.0,,C:\\temp\\,\n4,0.0,2024-01-02 03:04:05, 7é ,\n')
+    table = csv_load_inferred(spark, f"{scratch}/odd.csv")
+    assert [r["note"] for r in table.orderBy("id").collect()] == ['a "quoted", text\nof two lines\\', "", "C:\\temp\\", " 7é "]
+    assert sorted(map(tuple, column_report(table).collect())) == [
+        (1, "id", "bigint", 4, 0, 4, None), (2, "amount", "double", 4, 0, 3, None), (3, "at", "timestamp_ntz", 3, 1, 2, None),
+        (4, "note", "string", 4, 0, 4, 30), (5, "none", "string", 0, 4, 0, None)]

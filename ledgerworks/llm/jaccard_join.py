@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerworks.llm.texts import id_and_text, mixed, slices, store, unlisted, words
+from ledgerworks.llm.texts import id_and_text, likely_listed, mixed, slices, store, unlisted, words
 from ledgerworks.operators.network import connected_components
 
 #: Points of a box, and boxes of a larger one.
@@ -249,7 +249,7 @@ def _blocks(points: DataFrame, options: JoinOptions) -> DataFrame:
     # A large block is dealt into parts, and every two parts meet.
     parts = F.ceil(F.col("n") / options.block_rows).cast("int")
     mine = F.pmod(F.xxhash64("id"), parts.cast("long")).cast("int")
-    rows = met.join(chosen, "block").select("block", "id", parts.alias("parts"), mine.alias("mine")).select(
+    rows = likely_listed(met, chosen.select("block"), "block").join(chosen, "block").select("block", "id", parts.alias("parts"), mine.alias("mine")).select(
         "block", "id", "parts", "mine", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
     pair = F.least("mine", "other") * F.col("parts") + F.greatest("mine", "other")
     return store(rows.select("block", pair.alias("part"), "id"), "block-members")
@@ -263,7 +263,7 @@ def _shingles_of(docs: DataFrame, wanted: DataFrame, options: JoinOptions, commo
             fits = _sums(mixed(found), starts) == batch.column("wanted_set").to_numpy()
             yield pa.RecordBatch.from_arrays([batch.column("id"), _lists(found, starts)], names=["id", "shingles"]).filter(pa.array(fits))
 
-    found = store(docs.join(wanted, F.col("doc_id") == F.col("wanted_id")).select("text", "id", "wanted_set").mapInArrow(
+    found = store(likely_listed(docs, wanted.select("wanted_id")).join(wanted, F.col("doc_id") == F.col("wanted_id")).select("text", "id", "wanted_set").mapInArrow(
         scan, "id long, shingles array<long>"), "shingle-sets")
     return found if found.count() == wanted.count() else found.dropDuplicates(["id"])
 

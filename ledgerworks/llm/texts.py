@@ -12,7 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerworks.session import scratch_path
@@ -62,6 +62,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def likely_listed(rows: DataFrame, listed: DataFrame, column: str = "doc_id", bits: int = 27) -> DataFrame:
+    """The rows whose `column` may be among the values of `listed`, so that a join with these moves few others.
+
+    Hashes of the values set bits of a map of 2 ** `bits` bits, 16 MB at most however many there are. Each task looks its rows up. A
+    row can stay by chance, but none is lost.
+    """
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(1 << bits))
+
+    chosen = listed.toDF("listed").select(place("listed").alias("place"))
+    # Spark's bitmap functions count from 1 and put 32,768 bits in a bucket.
+    part = F.expr("bitmap_bucket_number(place + 1)")
+    bitmap = store(chosen.groupBy(part.alias("listed_part")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(place + 1))").alias("listed_bits")), "bitmap")
+    at = f"pmod(xxhash64({column}), {1 << bits}L)"
+    bit = f"bitmap_bit_position({at} + 1)"
+    held = F.expr(f"getbit(cast(conv(hex(substring(listed_bits, cast({bit} div 8 AS int) + 1, 1)), 16, 10) AS int), cast({bit} % 8 AS int)) = 1")
+    return rows.join(F.broadcast(bitmap), (F.expr(f"bitmap_bucket_number({at} + 1)") == F.col("listed_part")) & held, "left_semi")
+
+
 def unlisted(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of `docs` whose doc_id isn't in the only column of `ids`, whatever other columns `docs` has."""
     name = "listed_id"

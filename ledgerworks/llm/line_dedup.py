@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerworks.llm.texts import NEWLINE, SpanHasher, id_and_text, mixed, pieces, slices, store, text_bytes
+from ledgerworks.llm.texts import NEWLINE, SpanHasher, id_and_text, likely_listed, mixed, pieces, slices, store, text_bytes
 
 #: Bytes from which a line's beginning, end and eighths tell whether another can be one edit away.
 _LONG = 32
@@ -117,7 +117,7 @@ def _near_lines(docs: DataFrame, first: DataFrame, least: int) -> DataFrame:
     sharing = _sharing(halves, "k").select("hash").union(first.where(F.col("bytes") < _SHORT).select("hash")).distinct()
     suspects = store(first.join(sharing, "hash", "left_semi").select("hash", "at"), "suspect-lines")
     wanted = store(suspects.groupBy(F.col("at.doc_id").alias("wanted_id")).agg(F.collect_list("hash").alias("wanted")), "wanted")
-    texts = store(docs.join(wanted, F.col("doc_id") == F.col("wanted_id")).select("text", "wanted")
+    texts = store(likely_listed(docs, wanted.select("wanted_id")).join(wanted, F.col("doc_id") == F.col("wanted_id")).select("text", "wanted")
                   .mapInArrow(_texts(least), "hash long, text string").dropDuplicates(["hash"]), "line-texts")
     size = F.octet_length("text")
     eighths = texts.where(size >= _LONG).mapInArrow(_all_but_an_eighth, "k long, hash long, part long")

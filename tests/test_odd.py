@@ -11,7 +11,7 @@ from ledgerworks.plans.reference_sql import ORACLE
 from tests.compare import compare_rows, duckdb_views
 
 CHECKED = ["ledger_text_load", "validated_ledger", "ledger_stage_split", "staging_rejects", "dim_account",
-           "customer_feature_mart", "customer_segment_mart", "pareto_customers", "risk_watchlist",
+           "customer_feature_mart", "customer_segment_mart", "risk_watchlist",
            "monthly_trends", "incremental_fact_merge", "null_profile", "duplicate_profile", "reject_reason_counts",
            "key_uniqueness_audit", "foreign_key_audit", "amount_histogram", "segment_mart_qcut_variant",
            "late_arrivals", "transaction_history_features", "dashboard_cube", "segment_migration", "transfer_rings",

@@ -134,8 +134,8 @@ FACT_SINK_COLUMNS = ("source_hash", "step", "transaction_type", "amount", "origi
 def stream_delta_upsert(spark: SparkSession, source: str, root: str, ctx: RunContext) -> DataFrame:
     """Load a stream of deliveries into a fact sink, each fingerprint once, new parties first.
 
-    Each micro-batch appends to the account sink the parties no earlier batch
-    wrote, then its facts. Comparing only with earlier batches keeps a
+    Each micro-batch appends the parties that no earlier batch wrote to the customer
+    sink and then to the account sink, and its facts last. Comparing only with earlier batches keeps a
     replayed batch identical to its first run.
     """
     accepted = accepted_stream(read_ledger_stream(spark, source), ctx).dropDuplicates(["source_hash"])
@@ -151,6 +151,7 @@ def stream_delta_upsert(spark: SparkSession, source: str, root: str, ctx: RunCon
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
             new = parties
+        model.dim_customer_from_parties(new, ctx).write.mode("overwrite").parquet(_batch_path(f"{root}/dim_customer", batch_id))
         model.dim_account_from_parties(new, ctx).write.mode("overwrite").parquet(_batch_path(accounts_root, batch_id))
         facts = batch.select(
             "source_hash", "step", F.col("type").alias("transaction_type"), "amount",

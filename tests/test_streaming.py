@@ -50,3 +50,19 @@ def test_stream_kpis_and_first_seen(spark, delivery, tmp_path):
     sides = distinct.select(F.explode(F.array("nameOrig", "nameDest")).alias("party_ref"), "step")
     first = {r[0]: r[1] for r in sides.groupBy("party_ref").agg(F.min("step")).collect()}
     assert {r["party_ref"]: r["open_step"] for r in parties.collect()} == first
+
+
+def test_delta_upsert_fills_both_dimensions_once(spark, sf0001, scratch):
+    """A second start finds nothing new, and every fact has its accounts and customers."""
+    from ledgerworks.config import RunContext
+    from ledgerworks.streaming import ledger_stream
+
+    source = f"{sf0001}/{{ledger_raw,ledger_delta}}.parquet"
+    first = ledger_stream.stream_delta_upsert(spark, source, scratch, RunContext()).count()
+    facts = ledger_stream.stream_delta_upsert(spark, source, scratch, RunContext())
+    assert facts.count() == facts.select("source_hash").distinct().count() == first
+    customers, accounts = (spark.read.parquet(f"{scratch}/{t}") for t in ("dim_customer", "dim_account"))
+    assert customers.count() == accounts.count() == accounts.select("account_id").distinct().count()
+    assert accounts.join(customers, "customer_id", "left_anti").count() == 0
+    for side in ("origin_account_id", "destination_account_id"):
+        assert facts.join(accounts.withColumnRenamed("account_id", side), side, "left_anti").count() == 0

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerworks.operators import explore, model
 from ledgerworks.plans import jobs

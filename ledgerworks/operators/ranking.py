@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,21 +47,16 @@ class Buckets:
     single: bool = False
 
 
-def _literal(value) -> Column:
-    if isinstance(value, Decimal):
-        return F.lit(value)
-    return F.lit(value)
-
-
-def _search(key: Column, values: list, lo: int, hi: int) -> Column:
-    """Bucket index of a non-NULL key: 2c for the gap below values[c], 2c+1 for values[c] itself."""
+def search_marks(key: Column, values: list, lo: int = 0, hi: int | None = None) -> Column:
+    """Place of a non-NULL key among sorted values: 2c for the gap below values[c], 2c+1 for values[c] itself."""
+    hi = len(values) if hi is None else hi
     if lo == hi:
         if lo == len(values):
             return F.lit(2 * lo)
-        return F.when(key == _literal(values[lo]), F.lit(2 * lo + 1)).otherwise(F.lit(2 * lo))
+        return F.when(key == F.lit(values[lo]), F.lit(2 * lo + 1)).otherwise(F.lit(2 * lo))
     mid = (lo + hi) // 2
-    return F.when(key <= _literal(values[mid]), _search(key, values, lo, mid)) \
-        .otherwise(_search(key, values, mid + 1, hi))
+    return F.when(key <= F.lit(values[mid]), search_marks(key, values, lo, mid)) \
+        .otherwise(search_marks(key, values, mid + 1, hi))
 
 
 def _split_chars(heaviest_rows: float, rows_per_bucket: int) -> int:
@@ -114,7 +108,7 @@ def quantile_buckets(df: DataFrame, key: str, descending: bool = False, tiebreak
 
     k = len(values)
     col = F.col(key)
-    index = _search(col, values, 0, k) if k else F.lit(0)
+    index = search_marks(col, values)
     if descending:
         index = F.lit(2 * k) - index
     bucket = F.when(col.isNull(), F.lit(2 * k + 1 if descending else -1)).otherwise(index)
@@ -219,24 +213,6 @@ def _rank_in_one_bucket(df: DataFrame, key: str, descending: bool, tiebreak: str
     return out
 
 
-def ntile_of_rank(rank: Column, n: Column, tiles: int) -> Column:
-    """NTILE(tiles) from a 1-based position and the row count: the first n mod tiles tiles get one more row."""
-    q = F.call_function("div", n, F.lit(tiles))
-    m = n % tiles
-    big = m * (q + 1)
-    first = F.call_function("div", rank - 1, q + 1) + 1
-    rest = m + F.call_function("div", rank - 1 - big, q) + 1
-    return F.when(rank <= big, first).otherwise(rest).cast("int")
-
-
-def qcut_of_rank(rank: Column, n: Column, tiles: int) -> Column:
-    """Quintile of a position by the interpolated-quantile rule: max(1, ceil(tiles (r-1) / (n-1)))."""
-    a = F.lit(tiles) * (rank - 1)
-    b = n - 1
-    raw = F.call_function("div", a + b - 1, b)
-    return F.when(n <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), raw)).cast("int")
-
-
 # --- order statistics -----------------------------------------------------------------------
 
 def kth_smallest(df: DataFrame, key: str, positions: list[int], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from ledgerworks.functions.dates import month_start, step_to_date
 from ledgerworks.functions.money import count_ratio, quotient
 from ledgerworks.functions.rules import dormant_bucket, is_dormant
 from ledgerworks.operators.ranking import DEFAULT_ROWS_PER_BUCKET, global_rank
+from ledgerworks.operators.selection import smallest_top_group
 from ledgerworks.schema import MONEY, RATIO, TOTAL
 
 CUSTOMER_ID_SKIP = 3
@@ -52,18 +54,13 @@ def pareto_customers(features: DataFrame, cfg: LedgerConfig,
     )
 
 
-def pareto_cutoff(features: DataFrame, cfg: LedgerConfig,
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def pareto_cutoff(features: DataFrame, cfg: LedgerConfig) -> DataFrame:
     """Smallest top group by value whose running value reaches the share, as percentages of customers and value."""
-    ranked = pareto_ranked(features, rows_per_bucket)
-    num, den = _share_ratio(cfg)
-    reached = ranked.where((F.col("_rk_total_sum") != 0)
-                           & (F.col("_cum") * F.lit(den) >= F.col("_rk_total_sum") * F.lit(num)))
-    first = reached.agg(F.min_by(F.struct("value_rank", "_cum", "_rk_total_rows", "_rk_total_sum"),
-                                 F.col("value_rank")).alias("k"))
-    return first.where(F.col("k").isNotNull()).select(
-        _pct(F.col("k.value_rank"), F.col("k._rk_total_rows")).alias("customer_pct"),
-        _pct(F.col("k._cum"), F.col("k._rk_total_sum")).alias("value_pct"))
+    top = smallest_top_group(features, "monetary", Fraction(cfg.pareto_share))
+    rows = features.sparkSession.range(1 if top else 0)
+    customers, value, n, total = top or (0, 0, 1, 1)
+    return rows.select(F.lit(float(100 * Fraction(customers, n))).alias("customer_pct"),
+                       F.lit(float(100 * Fraction(value) / total)).alias("value_pct"))
 
 
 def monthly_aggregates(fact: DataFrame, cfg: LedgerConfig) -> DataFrame:

@@ -7,51 +7,47 @@ from pyspark.sql import functions as F
 
 from ledgerworks.config import LedgerConfig
 from ledgerworks.functions.rules import risk_band, segment_label
-from ledgerworks.operators.ranking import DEFAULT_ROWS_PER_BUCKET, global_rank, ntile_of_rank, qcut_of_rank
+from ledgerworks.operators.selection import tile, tile_cuts
 from ledgerworks.schema import SEGMENT_COLUMNS
 
-# Customer ids are 'CU_' plus hex; the hex part spreads a heavily tied score over buckets.
+# Customer ids are 'CU_' plus hex; the hex part parts customers with equal values.
 CUSTOMER_ID_SKIP = 3
 
 
-def _ranked(df: DataFrame, key: str, descending: bool, rank_col: str, rows_per_bucket: int, n: int) -> DataFrame:
-    out = global_rank(df, key, descending=descending, tiebreak="customer_id", tiebreak_skip=CUSTOMER_ID_SKIP,
-                      rank_col=rank_col, rows_per_bucket=rows_per_bucket, n=n)
-    return out.withColumnRenamed("_rk_total_rows", f"_n_{rank_col}")
+def ntile_ends(n: int, tiles: int) -> list[int]:
+    """Last positions of equal-count tiles of n rows, but for the last tile; the first n mod tiles tiles get one more row."""
+    each, more = divmod(n, tiles)
+    return [t * each + min(t, more) for t in range(1, tiles)]
 
 
-def rfm_scores(features: DataFrame, cfg: LedgerConfig, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def qcut_ends(n: int, tiles: int) -> list[int]:
+    """Last positions of the tiles between interpolated quantiles of n positions, but for the last tile."""
+    return [1 + t * (n - 1) // tiles for t in range(1, tiles)]
+
+
+def _scored(features: DataFrame, ends: list[int], n: int, descending: tuple[str, ...]) -> DataFrame:
+    keys = {"r_score": "recency_days", "f_score": "frequency", "m_score": "monetary"}
+    cuts = tile_cuts(features, dict.fromkeys(keys.values(), ends), n, descending, id_skip=CUSTOMER_ID_SKIP)
+    tiles = {score: tile(key, cuts[key], key in descending) for score, key in keys.items()}
+    tiles["r_score"] = F.lit(len(ends) + 2) - tiles["r_score"]
+    return features.withColumns({score: number.cast("int") for score, number in tiles.items()})
+
+
+def rfm_scores(features: DataFrame, cfg: LedgerConfig) -> DataFrame:
     """Equal-count quintiles; ties by customer_id.
 
     r_score is 6 minus the tile by recency ascending, so recent customers score
     high. f_score and m_score are the tile by frequency and monetary
     *descending*, so the most active and valuable customers score 1.
     """
-    k = cfg.score_tiles
-    n_rows = features.count()
-    df = _ranked(features, "recency_days", False, "_r_rank", rows_per_bucket, n_rows)
-    df = _ranked(df, "frequency", True, "_f_rank", rows_per_bucket, n_rows)
-    df = _ranked(df, "monetary", True, "_m_rank", rows_per_bucket, n_rows)
-    n = F.col("_n__r_rank")
-    df = (df.withColumn("r_score", (F.lit(k + 1) - ntile_of_rank(F.col("_r_rank"), n, k)).cast("int"))
-            .withColumn("f_score", ntile_of_rank(F.col("_f_rank"), n, k))
-            .withColumn("m_score", ntile_of_rank(F.col("_m_rank"), n, k)))
-    return df.drop("_r_rank", "_f_rank", "_m_rank", "_n__r_rank", "_n__f_rank", "_n__m_rank")
-
-
-def rfm_scores_qcut(features: DataFrame, cfg: LedgerConfig,
-                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    n = features.count()
+    return _scored(features, ntile_ends(n, cfg.score_tiles), n, ("frequency", "monetary"))
+
+
+def rfm_scores_qcut(features: DataFrame, cfg: LedgerConfig) -> DataFrame:
     """Interpolated-quantile quintiles in the conventional direction: high frequency and value score 5."""
-    k = cfg.score_tiles
-    n_rows = features.count()
-    df = _ranked(features, "recency_days", False, "_r_rank", rows_per_bucket, n_rows)
-    df = _ranked(df, "frequency", False, "_f_rank", rows_per_bucket, n_rows)
-    df = _ranked(df, "monetary", False, "_m_rank", rows_per_bucket, n_rows)
-    n = F.col("_n__r_rank")
-    df = (df.withColumn("r_score", (F.lit(k + 1) - qcut_of_rank(F.col("_r_rank"), n, k)).cast("int"))
-            .withColumn("f_score", qcut_of_rank(F.col("_f_rank"), n, k))
-            .withColumn("m_score", qcut_of_rank(F.col("_m_rank"), n, k)))
-    return df.drop("_r_rank", "_f_rank", "_m_rank", "_n__r_rank", "_n__f_rank", "_n__m_rank")
+    n = features.count()
+    return _scored(features, qcut_ends(n, cfg.score_tiles), n, ())
 
 
 def label_segments(scored: DataFrame, cfg: LedgerConfig) -> DataFrame:
@@ -62,11 +58,9 @@ def label_segments(scored: DataFrame, cfg: LedgerConfig) -> DataFrame:
     return out.select(*SEGMENT_COLUMNS)
 
 
-def customer_segments(features: DataFrame, cfg: LedgerConfig,
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    return label_segments(rfm_scores(features, cfg, rows_per_bucket), cfg)
+def customer_segments(features: DataFrame, cfg: LedgerConfig) -> DataFrame:
+    return label_segments(rfm_scores(features, cfg), cfg)
 
 
-def customer_segments_qcut(features: DataFrame, cfg: LedgerConfig,
-                           rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    return label_segments(rfm_scores_qcut(features, cfg, rows_per_bucket), cfg)
+def customer_segments_qcut(features: DataFrame, cfg: LedgerConfig) -> DataFrame:
+    return label_segments(rfm_scores_qcut(features, cfg), cfg)

@@ -217,9 +217,9 @@ class LedgerJob:
         def build_segments():
             feats = self.store.read("mart_customer_features")
             if self.opts.scores == "qcut":
-                seg = segments.customer_segments_qcut(feats, self.ctx.config, self.opts.rows_per_bucket)
+                seg = segments.customer_segments_qcut(feats, self.ctx.config)
             else:
-                seg = segments.customer_segments(feats, self.ctx.config, self.opts.rows_per_bucket)
+                seg = segments.customer_segments(feats, self.ctx.config)
             self.store.write(seg, "mart_customer_segments")
 
         return self._run("segments", seg_fp, build_segments)

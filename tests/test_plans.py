@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerworks.config import RunContext
-from ledgerworks.operators import reports, segments
+from ledgerworks.operators import reports
 from ledgerworks.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -52,16 +52,13 @@ def test_filters_reach_the_scan(spark, sf0001):
 
 def test_many_bucket_ranking_is_partitioned_by_bucket(spark, sf0001):
     feats = jobs.customer_feature_mart(spark, sf0001)
-    scored = segments.rfm_scores(feats, RunContext().config, rows_per_bucket=20)
-    plan = _plan(scored)
+    plan = _plan(reports.pareto_customers(feats, RunContext().config, rows_per_bucket=20))
     assert "hashpartitioning(_rk_bucket" in plan
     # Single-partition exchanges only feed the small broadcast table of bucket offsets.
     lines = plan.splitlines()
     singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     assert singles
     assert all(any("BroadcastExchange" in a for a in _ancestors(lines, i)) for i in singles)
-    pareto = reports.pareto_customers(feats, RunContext().config, rows_per_bucket=20)
-    assert "hashpartitioning(_rk_bucket" in _plan(pareto)
 
 
 def test_small_ranking_needs_no_join(spark, sf0001):

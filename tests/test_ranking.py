@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerworks.operators.ranking import (global_rank, kth_smallest, ntile_of_rank, prefix_buckets, qcut_of_rank,
-                                           quantile_buckets)
+from ledgerworks.operators.ranking import global_rank, kth_smallest, prefix_buckets, quantile_buckets
 
 
 def _customers(spark, n=600, seed=3):
@@ -63,26 +62,6 @@ def test_prefix_buckets_number_hashes_densely(spark):
     assert [r for _, r in got] == list(range(1, 501))
 
 
-@pytest.mark.parametrize("n", [1, 4, 5, 7, 12, 101])
-def test_ntile_formula_matches_window(spark, n):
-    df = spark.range(n).select(F.col("id").alias("x"))
-    w = Window.orderBy("x")
-    ranked = df.withColumn("r", F.row_number().over(w)).withColumn("nt", F.ntile(5).over(w))
-    ours = ranked.withColumn("mine", ntile_of_rank(F.col("r"), F.lit(n), 5))
-    assert all(r["nt"] == r["mine"] for r in ours.collect())
-
-
-@pytest.mark.parametrize("n", [1, 2, 7, 11])
-def test_qcut_formula(spark, n):
-    df = spark.range(1, n + 1).select(F.col("id").alias("r"))
-    got = [r["q"] for r in df.select(qcut_of_rank(F.col("r"), F.lit(n), 5).alias("q")).orderBy("r").collect()]
-    import math
-    want = [1 if n == 1 else max(1, math.ceil(5 * (r - 1) / (n - 1))) for r in range(1, n + 1)]
-    assert got == want
-    if n == 7:
-        assert got == [1, 1, 2, 3, 4, 5, 5]
-
-
 @pytest.mark.parametrize("rows_per_bucket", [5, 40, 10_000])
 def test_kth_smallest_matches_sorted_values(spark, rows_per_bucket):
     rnd = random.Random(9)

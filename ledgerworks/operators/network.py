@@ -55,3 +55,34 @@ def transfer_rings(fact: DataFrame, write: Callable[[DataFrame], DataFrame]) ->
     return members.join(sizes.join(totals, "component"), "component").select(
         F.col("node").alias("account_id"), F.col("component").alias("ring_id"), "ring_accounts", "ring_transfers",
         "ring_value", "ring_fraud")
+
+
+def fraud_trail(fact: DataFrame, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Accounts that money of a known fraud may have reached, since when, and what came in and went out.
+
+    A trail starts with a fraud and goes on with whatever its receiver sends on the same day or later. Each round follows
+    only accounts that were reached for the first time, or earlier than known, until there are none. Repeated
+    payments between two accounts on one day cost a single link.
+    """
+    links = write(fact.groupBy(F.col("origin_account_id").alias("account_id"), F.col("destination_account_id").alias("to"), "step")
+                  .agg(F.count_if(F.col("isFraud") == 1).alias("frauds")))
+    reached = write(links.where("frauds > 0").groupBy(F.col("to").alias("account_id")).agg(F.min("step").alias("reached_step"))
+                    .withColumn("is_new", F.lit(True)))
+    while not reached.where("is_new").isEmpty():
+        onward = (links.join(reached.where("is_new"), "account_id").where(F.col("step") >= F.col("reached_step"))
+                  .groupBy(F.col("to").alias("account_id")).agg(F.min("step").alias("reached_step")))
+        known = F.min(F.when(F.col("known"), F.col("reached_step")))
+        reached = write(reached.select("account_id", "reached_step", F.lit(True).alias("known"))
+                        .union(onward.withColumn("known", F.lit(False))).groupBy("account_id").agg(
+                            F.min("reached_step").alias("reached_step"),
+                            (known.isNull() | (F.min("reached_step") < known)).alias("is_new")))
+    reached = reached.drop("is_new")
+    sent = fact.select(F.col("origin_account_id").alias("account_id"), F.col("destination_account_id").alias("to"), "step", "amount",
+                       (F.col("isFraud") == 1).alias("fraud")).join(reached, "account_id", "left")
+    sent = sent.withColumn("later", F.coalesce(F.col("step") >= F.col("reached_step"), F.lit(False))).where("fraud or later")
+    received = sent.groupBy(F.col("to").alias("account_id")).agg(F.count_if("fraud").alias("fraud_received"),
+                                                                  F.sum("amount").cast(TOTAL).alias("traced_in"))
+    out = sent.where("later").groupBy("account_id").agg(F.sum("amount").alias("out"))
+    return reached.join(received, "account_id").join(out, "account_id", "left").select(
+        "account_id", "reached_step", "fraud_received", "traced_in",
+        F.coalesce("out", F.lit(0)).cast(TOTAL).alias("traced_out"))

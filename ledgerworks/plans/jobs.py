@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerworks.config import RunContext
-from ledgerworks.operators import (approx, clean, explore, features, history, model, network, profile, reports,
-                                   segments, versions)
+from ledgerworks.operators import (approx, clean, explore, features, history, model, network, parties, periods, profile,
+                                   reports, segments, versions)
 from ledgerworks.plans.corrections import CorrectedLoad
 from ledgerworks.plans.incremental import DeltaLoad, refresh_marts
 from ledgerworks.plans.stages import LedgerJob, StageOptions, star_domain_tables, star_relations
@@ -616,3 +616,22 @@ def transfer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = built_store(spark, data_dir, upto="star").read("fact_transaction")
     rounds = TableStore(spark, scratch_path(spark, "transfer-rings"))
     return network.transfer_rings(fact, lambda df: rounds.write(df, uuid.uuid4().hex))
+
+
+def fraud_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that money of known frauds may have reached, and since when."""
+    fact = built_store(spark, data_dir, upto="star").read("fact_transaction")
+    rounds = TableStore(spark, scratch_path(spark, "fraud-trail"))
+    return network.fraud_trail(fact, lambda df: rounds.write(df, uuid.uuid4().hex))
+
+
+def duplicate_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers counted more than once because their name came in different spellings."""
+    store = built_store(spark, data_dir)
+    return parties.duplicate_parties(store.read("dim_customer"), store.read("mart_customer_features"))
+
+
+def period_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, typical and high amounts and active accounts of every span of months, from stored monthly summaries."""
+    store = built_store(spark, data_dir, upto="star")
+    return periods.period_statistics(periods.refresh_summaries(store, store.read("fact_transaction"), DEFAULT_CONTEXT.config))

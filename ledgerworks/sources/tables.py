@@ -34,6 +34,10 @@ class TableStore:
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
 
+    def replace_parts(self, df: DataFrame, name: str, column: str) -> None:
+        """Write `df` into table `name`, stored by `column`; only the parts whose values it holds are replaced."""
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.path(name))
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

@@ -14,7 +14,7 @@ CHECKED = ["ledger_text_load", "validated_ledger", "ledger_stage_split", "stagin
            "customer_feature_mart", "customer_segment_mart", "risk_watchlist",
            "monthly_trends", "incremental_fact_merge", "null_profile", "duplicate_profile", "reject_reason_counts",
            "key_uniqueness_audit", "foreign_key_audit", "amount_histogram", "segment_mart_qcut_variant",
-           "late_arrivals", "transaction_history_features", "dashboard_cube", "segment_migration", "transfer_rings",
+           "late_arrivals", "transaction_history_features", "dashboard_cube", "segment_migration", "transfer_rings", "fraud_trail",
            "delivery_full_run", "ledger_run_report", "corrected_fact_load", "monthly_restatements"]
 
 

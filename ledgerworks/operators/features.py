@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerworks.config import LedgerConfig
@@ -87,41 +87,52 @@ def activity_legs(fact: DataFrame, accounts: DataFrame, cfg: LedgerConfig, fact_
                            "amount", "isFraud", "direction", "counterparty_type")
 
 
-def customer_features(legs: DataFrame, as_of: dt.date, hv_amount, cfg: LedgerConfig) -> DataFrame:
-    """The 13-column feature mart: one grouped aggregate over the legs, pre-aggregated per task."""
-    as_of_lit = F.lit(as_of)
+def leg_sums(hv_amount) -> list[Column]:
+    """Sums over a customer's legs that hold whatever the day of the snapshot; sums of parts add up to those of the whole."""
     amount = F.col("amount")
     high_value = F.count_if(amount >= F.lit(hv_amount)) if hv_amount is not None else F.lit(0).cast("long")
-    agg = legs.groupBy("customer_id").agg(
-        F.max("txn_date").alias("_last"),
+    return [
+        F.max("txn_date").alias("last_date"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum(amount).alias("_monetary"),
-        F.count_if(F.col("isFraud") == 1).alias("_fraud_legs"),
-        high_value.alias("_hv_legs"),
-        F.count_if(F.col("counterparty_type") == "MERCHANT").alias("_merchant_legs"),
-        F.count_if(F.col("txn_date") >= F.date_sub(as_of_lit, cfg.short_window_days)).alias("txns_7d"),
-        F.count_if(F.col("txn_date") >= F.date_sub(as_of_lit, cfg.long_window_days)).alias("txns_30d"),
-        F.sum(F.when(F.col("direction") == "IN", amount).otherwise(F.lit(0))).alias("_in"),
-        F.sum(F.when(F.col("direction") == "OUT", amount).otherwise(F.lit(0))).alias("_out"),
-    )
-    mart = agg.select(
+        F.sum(amount).alias("value"),
+        F.count_if(F.col("isFraud") == 1).alias("fraud_legs"),
+        high_value.alias("high_legs"),
+        F.count_if(F.col("counterparty_type") == "MERCHANT").alias("merchant_legs"),
+        F.sum(F.when(F.col("direction") == "IN", amount).otherwise(F.lit(0))).alias("received"),
+        F.sum(F.when(F.col("direction") == "OUT", amount).otherwise(F.lit(0))).alias("sent"),
+    ]
+
+
+def features_of_sums(sums: DataFrame, as_of: dt.date) -> DataFrame:
+    """The feature mart from one row of `leg_sums`, txns_7d and txns_30d per customer."""
+    as_of_lit = F.lit(as_of)
+    mart = sums.select(
         "customer_id",
-        F.datediff(as_of_lit, F.col("_last")).cast("int").alias("recency_days"),
+        F.datediff(as_of_lit, F.col("last_date")).cast("int").alias("recency_days"),
         F.col("frequency").cast("long").alias("frequency"),
-        F.col("_monetary").cast(TOTAL).alias("monetary"),
-        quotient(F.col("_monetary"), F.col("frequency"), 2, 18).cast(MONEY).alias("avg_txn_amount"),
-        count_ratio(F.col("_fraud_legs"), F.col("frequency")).cast(RATIO).alias("fraud_rate"),
-        count_ratio(F.col("_hv_legs"), F.col("frequency")).cast(RATIO).alias("high_value_ratio"),
-        count_ratio(F.col("_merchant_legs"), F.col("frequency")).cast(RATIO).alias("merchant_exposure_ratio"),
+        F.col("value").cast(TOTAL).alias("monetary"),
+        quotient(F.col("value"), F.col("frequency"), 2, 18).cast(MONEY).alias("avg_txn_amount"),
+        count_ratio(F.col("fraud_legs"), F.col("frequency")).cast(RATIO).alias("fraud_rate"),
+        count_ratio(F.col("high_legs"), F.col("frequency")).cast(RATIO).alias("high_value_ratio"),
+        count_ratio(F.col("merchant_legs"), F.col("frequency")).cast(RATIO).alias("merchant_exposure_ratio"),
         F.col("txns_7d").cast("long").alias("txns_7d"),
         F.col("txns_30d").cast("long").alias("txns_30d"),
         count_ratio(F.col("txns_7d"), F.col("txns_30d")).cast(RATIO).alias("velocity_7d_30d_ratio"),
-        (F.col("_in") - F.col("_out")).cast(TOTAL).alias("net_flow"),
+        (F.col("received") - F.col("sent")).cast(TOTAL).alias("net_flow"),
         as_of_lit.alias("as_of_date"),
     )
     return mart.select(*FEATURE_COLUMNS)
 
 
+def customer_features(legs: DataFrame, as_of: dt.date, hv_amount, cfg: LedgerConfig) -> DataFrame:
+    """The 13-column feature mart: one grouped aggregate over the legs, pre-aggregated per task."""
+    def since(days):
+        return F.count_if(F.col("txn_date") >= F.date_sub(F.lit(as_of), days))
+    sums = legs.groupBy("customer_id").agg(*leg_sums(hv_amount), since(cfg.short_window_days).alias("txns_7d"),
+                                           since(cfg.long_window_days).alias("txns_30d"))
+    return features_of_sums(sums, as_of)
+
+
 def build_features(fact: DataFrame, accounts: DataFrame, cfg: LedgerConfig,
                    hv_amount=None, use_threshold: bool = True) -> tuple[DataFrame, dict]:
     """Feature mart from the fact and account tables, plus the two scalars it used."""

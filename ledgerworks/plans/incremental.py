@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerworks.config import RunContext
 from ledgerworks.operators import clean, model
 from ledgerworks.operators.ranking import global_rank, prefix_buckets
+from ledgerworks.plans.customer_sums import CustomerSums, Load
 from ledgerworks.plans.stages import STAR_BUILD, LedgerJob, StageOptions, validated_rows
 from ledgerworks.schema import DIM_ACCOUNT_COLUMNS, DIM_CUSTOMER_COLUMNS, FACT_COLUMNS, LEDGER_COLUMNS
 from ledgerworks.sources.tables import TableStore, fingerprint_of, input_fingerprint
@@ -123,6 +124,22 @@ class DeltaLoad:
         return {"accounts": self.appended_accounts(), "facts": self.appended_facts()}
 
 
-def refresh_marts(job: LedgerJob, identity: str) -> None:
-    """Rebuild both marts over the star that the delivery `identity` was loaded into; a rerun finds them up to date."""
-    job.feature_stage(fingerprint_of("merged", str(job.store.stage_fingerprint(STAR_BUILD)), identity))
+def refresh_marts(job: LedgerJob, deliveries: list[tuple[RunContext, str]]) -> None:
+    """Bring both marts up to date with the star and all `deliveries`, each given by its context and identity, in order.
+
+    The sums of what was loaded before are kept, so only a new delivery's facts are read, and few older ones. A rerun
+    finds the marts up to date.
+    """
+    store, build = job.store, str(job.store.stage_fingerprint(STAR_BUILD))
+    upstream = fingerprint_of("merged", build, *(identity for _, identity in deliveries))
+    if job.opts.threshold != "tile":  # an interpolated threshold isn't kept with the sums
+        job.feature_stage(upstream)
+        return
+
+    def features() -> DataFrame:
+        sums = CustomerSums(store, job.ctx.config)
+        sums.follow([Load(ctx.run_ts, identity) for ctx, identity in [(job.ctx, build), *deliveries]],
+                    store.read("fact_transaction"), store.read("dim_account"))
+        return sums.features()
+
+    job.feature_stage(upstream, features)

@@ -182,7 +182,7 @@ def delivery_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run: load the later delivery into the star, then bring both marts up to date."""
     store = built_store(spark, data_dir, purpose="delivery", upto="star")
     _, identity = _load_delivery(spark, data_dir, store)
-    refresh_marts(LedgerJob(spark, store, DEFAULT_CONTEXT), identity)
+    refresh_marts(LedgerJob(spark, store, DEFAULT_CONTEXT), [(DELTA_CONTEXT, identity)])
     return store.read("mart_customer_segments")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -198,11 +199,17 @@ class LedgerJob:
 
     # --- stage 3 -----------------------------------------------------------------------------
 
-    def feature_stage(self, upstream: str) -> str:
-        """Write mart_customer_features and then mart_customer_segments."""
+    def feature_stage(self, upstream: str, stored_sums: Callable[[], DataFrame] | None = None) -> str:
+        """Write mart_customer_features and then mart_customer_segments.
+
+        `stored_sums` makes the features without the facts, where their sums are kept.
+        """
         fp = self._fingerprint("features", upstream)
 
         def build():
+            if stored_sums is not None:
+                self.store.write(stored_sums(), "mart_customer_features")
+                return
             fact, accounts = self.store.read("fact_transaction"), self.store.read("dim_account")
             hv = None
             if self.opts.threshold == "quantile":

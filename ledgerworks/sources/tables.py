@@ -7,6 +7,7 @@ import hashlib
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MARKER_FOLDER = "_stage_markers"
 
@@ -26,10 +27,11 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Write `df` as table `name`, replacing any earlier one, and read it back."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name)
+    def write(self, df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+        """Write `df` as table `name`, stored by column `by` if given, replacing any earlier one, and read it back."""
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (writer.partitionBy(by) if by else writer).parquet(self.path(name))
+        return self.read(name, df.schema if by else None)
 
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
@@ -38,8 +40,10 @@ class TableStore:
         """Write `df` into table `name`, stored by `column`; only the parts whose values it holds are replaced."""
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """Table `name`; a table stored by a column needs its schema if it may be empty."""
+        reader = self.spark.read
+        return (reader.schema(schema) if schema else reader).parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
         """True if the table can be read; only a missing path counts as absent."""

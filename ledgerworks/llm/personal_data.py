@@ -1,9 +1,12 @@
 """Personal data: strict patterns, and more spans that boosted trees find likely.
 
 Strict patterns with checks (octets, check digits, lengths) give spans that always stand. Loose generators
-propose many more, overlapping ones. Gradient-boosted trees score these by format and context, having learnt
-from the strict spans what such data looks like; each kind's threshold is set where its precision on documents
-held out from training reaches the target. What remains is taken best first, without overlaps.
+propose more, overlapping ones. Gradient-boosted trees score these by format and context. They learn from strict
+spans and from the same spans rewritten in looser formats, where they stand in the text, against proposals that fail
+a check. All other proposals may be personal data or not: they count against it with a small weight, so a format that
+is common in the corpus for other reasons, such as dates, isn't taken for personal data. Each kind's threshold is set
+where its precision reaches the target on rewritten spans and failed checks of documents held out from training. What
+remains is taken best first, without overlaps.
 """
 
 from __future__ import annotations
@@ -34,23 +37,34 @@ PHONE_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Loose patterns and the kind that each proposes.
 GENERATORS = (
     (EMAIL, re.compile(r"[^\s@]{1,64}@[^\s@]{1,255}")),
-    (EMAIL, re.compile(r"\b[\w.-]{1,64} ?[\[(]at[\])] ?[\w-]{1,64}(?: ?(?:\.|[\[(]dot[\])]) ?[\w-]{1,64}){1,5}")),
+    (EMAIL, re.compile(r"\b[\w.-]{1,64} ?[\[(]at[\])] ?[\w-]{1,64}(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]{1,64}){1,5}")),
     (IP, re.compile(r"(?<![0-9.])[0-9]{1,3}(?:[.:][0-9]{1,3}){3}(?![0-9])")),
     (CARD, re.compile(r"(?<![0-9])[0-9]{3,6}(?:[ .-]?[0-9]{3,6}){2,5}(?![0-9])")),
     (PHONE, re.compile(r"(?<![0-9])[+(]?[0-9]{1,4}[) ./-]{0,2}(?:[0-9(]{2,5}[) ./-]{0,2}){1,5}[0-9]{2,4}(?![0-9])")),
 )
+#: Looser ways to write a strict span of each kind.
+REWRITES = (
+    (lambda s: _spelt(s, " [at] ", " [dot] "), lambda s: _spelt(s, " (at) ", "."), lambda s: _spelt(s, "[at]", "[dot]")),
+    (lambda s: s.replace(".", ":"),),
+    (lambda s: ".".join(re.findall("[0-9]{1,4}", re.sub("[ -]", "", s))),),
+    (lambda s: s[1:], lambda s: "00" + s[1:], lambda s: re.sub(r"^\+[0-9]+[ ().-]+", "", s), lambda s: re.sub("[ ()-]+", ".", s[1:])),
+)
+#: Characters around a span that its features look at.
+CONTEXT = 24
 #: Words before a span that hint at personal data.
 CUES = frozenset("call phone tel telephone mobile fax mail email e-mail contact card visa ip address from at by".split())
 SPAN = "struct<kind:int,start:int,end:int>"
-PROPOSAL = "struct<kind:int,start:int,end:int,strict:boolean,features:array<double>>"
+PROPOSAL = "struct<kind:int,start:int,end:int,strict:boolean,good:boolean,features:array<double>>"
 
 
 @dataclass(frozen=True)
 class PersonalDataOptions:
     #: About how many proposals the trees learn from.
     training_rows: int = 20_000
-    #: Precision that each kind must reach on held-out documents.
+    #: Precision that each kind must reach on rewritten spans and failed checks of held-out documents.
     precision: float = 0.98
+    #: Weight, as a counterexample, of a proposal of which nothing is known.
+    unknown_weight: float = 0.1
     trees: int = 10
     depth: int = 3
     seed: int = 7
@@ -86,8 +100,25 @@ def _check_digit(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
 
 
+def _spelt(address: str, at: str, dot: str) -> str:
+    name, domain = address.split("@")
+    return name + at + domain.replace(".", dot)
+
+
+def _possible(kind: int, span: str) -> bool:
+    """False if a check shows that the span can't be of its kind, however it is written."""
+    digits = "".join(re.findall("[0-9]", span))
+    if kind == EMAIL:
+        return "." in span.rpartition("@")[2] or "dot" in span
+    if kind == IP:
+        return all(int(part) <= 255 for part in re.findall("[0-9]+", span))
+    if kind == CARD:
+        return 14 <= len(digits) <= 19 and _check_digit(digits)
+    return 7 <= len(digits) <= 15
+
+
 def _features(text: str, kind: int, start: int, end: int) -> list[float]:
-    span, before = text[start:end], text[max(0, start - 24):start]
+    span, before = text[start:end], text[max(0, start - CONTEXT):start]
     digits = sum(map(str.isdigit, span))
     words = before.split()
     groups = re.findall(r"[0-9]+", span)
@@ -95,14 +126,33 @@ def _features(text: str, kind: int, start: int, end: int) -> list[float]:
         kind, len(span), digits, sum(map(str.isalpha, span)), len(groups), max(map(len, groups), default=0),
         min(map(len, groups), default=0), max((int(g[-4:]) for g in groups), default=0), span.count("."),
         span[0] == "+", "(" in span, "@" in span, span[-1].isalnum(), bool(words) and words[-1].lower().strip(":,.") in CUES,
-        before[-1:].isalnum(), text[end:end + 1].isalnum(), sum(map(str.isdigit, text[end:end + 12])))]
+        before[-1:].isalnum(), text[end:end + 1].isalnum(), sum(map(str.isdigit, text[end:end + 12])), _possible(kind, span))]
+
+
+def _proposal(text: str, kind: int, start: int, end: int, strict: bool, good: bool | None) -> dict:
+    return {"kind": kind, "start": start, "end": end, "strict": strict, "good": good, "features": _features(text, kind, start, end)}
+
+
+def _rewritten(text: str, start: int, kind: int, end: int) -> Iterator[dict]:
+    """Examples of a strict span in looser formats that a generator would propose; they have no place in the text."""
+    before, after = text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]
+    for rewrite in REWRITES[kind]:
+        span = rewrite(text[start:end])
+        changed, a, b = before + span + after, len(before), len(before) + len(span)
+        if any(k == kind and (m := pattern.search(changed, a)) and m.span() == (a, b) for k, pattern in GENERATORS):
+            yield _proposal(changed, kind, a, b, False, True) | {"start": -1, "end": -1}
 
 
 def _propose(text: str, strict: list[tuple[int, int, int]]) -> list[dict]:
-    spans = {(kind, m.start(), m.end()) for kind, pattern in GENERATORS for m in pattern.finditer(text)}
-    known = {(kind, start, end) for start, kind, end in strict}
-    return [{"kind": k, "start": a, "end": b, "strict": (k, a, b) in known, "features": _features(text, k, a, b)}
-            for k, a, b in sorted(spans | known)]
+    """Strict spans, looser examples of them, and all proposals that overlap no strict span."""
+    taken = bytearray(strict and max(end for _, _, end in strict) or 0)
+    for start, _, end in strict:
+        taken[start:end] = b"\1" * (end - start)
+    spans = {(kind, m.start(), m.end()) for kind, pattern in GENERATORS for m in pattern.finditer(text)
+             if not any(taken[m.start():m.end()])}
+    found = [_proposal(text, k, a, b, False, None if _possible(k, text[a:b]) else False) for k, a, b in sorted(spans)]
+    found += [_proposal(text, k, a, b, True, True) for a, k, b in strict]
+    return found + [example for span in strict for example in _rewritten(text, *span)]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,36 +170,40 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 DIGIT = re.compile("[0-9]")
 _FIELDS = [("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]
 _STRICT = pa.list_(pa.struct(_FIELDS))
-_PROPOSED = pa.list_(pa.struct([*_FIELDS, ("strict", pa.bool_()), ("features", pa.list_(pa.float64()))]))
+_PROPOSED = pa.list_(pa.struct([*_FIELDS, ("strict", pa.bool_()), ("good", pa.bool_()), ("features", pa.list_(pa.float64()))]))
 
 
 def _score(proposals: DataFrame, options: PersonalDataOptions) -> DataFrame | None:
     """Proposals with `p`, the trees' probability, or None where there is nothing to tell apart."""
-    sizes = proposals.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("strict").cast("int")).alias("good")).first()
+    sizes = proposals.agg(F.count(F.lit(1)).alias("n"), F.count_if("good").alias("good")).first()
     if not sizes["good"] or sizes["good"] == sizes["n"]:
         return None
-    rows = proposals.select("*", array_to_vector("features").alias("x"), F.col("strict").cast("double").alias("y"))
+    rows = proposals.withColumn("x", array_to_vector("features"))
+    label = F.coalesce(F.col("good"), F.lit(False)).cast("double")
+    weight = F.when(F.col("good").isNull(), options.unknown_weight).otherwise(1.0)
     sample = store(rows.where(~F.col("held_out")).sample(min(1.0, options.training_rows / sizes["n"]), options.seed)
-                   .select("features", "y"), "proposal-sample")
+                   .select("features", label.alias("y"), weight.alias("w")), "proposal-sample")
     if sample.select("y").distinct().count() < 2:
         return None
-    trees = GBTClassifier(featuresCol="x", labelCol="y", maxIter=options.trees, maxDepth=options.depth, seed=options.seed)
-    model = trees.fit(sample.coalesce(2).select(array_to_vector("features").alias("x"), "y").cache())
+    trees = GBTClassifier(featuresCol="x", labelCol="y", weightCol="w", maxIter=options.trees, maxDepth=options.depth, seed=options.seed)
+    model = trees.fit(sample.coalesce(2).select(array_to_vector("features").alias("x"), "y", "w"))
     return model.transform(rows).withColumn("p", vector_to_array("probability")[1]).drop(
-        "x", "y", "features", "rawPrediction", "probability", "prediction")
+        "x", "features", "rawPrediction", "probability", "prediction")
 
 
 def _thresholds(scored: DataFrame, precision: float) -> dict[int, float]:
-    """Per kind, the lowest probability from which on held-out proposals reach the precision."""
-    bins = scored.where("held_out").groupBy("kind", F.floor(F.col("p") * 200).alias("bin")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("strict").cast("int")).alias("good")).orderBy(F.desc("bin")).collect()
+    """Per kind, the lowest probability, at least one half, from which on the held-out examples reach the precision."""
+    examples = scored.where(F.col("held_out") & ~F.col("strict") & F.col("good").isNotNull() & (F.col("p") >= 0.5))
+    bins = examples.groupBy("kind", F.floor(F.col("p") * 200).alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("good").alias("good")).orderBy(F.desc("bin")).collect()
     lowest: dict[int, float] = {}
-    seen: dict[int, tuple[int, int]] = {}
-    for row in bins:  # at most 201 for each kind
-        n, good = seen.get(row["kind"], (0, 0))
-        seen[row["kind"]] = n, good = n + row["n"], good + row["good"]
-        if good >= precision * n:
-            lowest[row["kind"]] = row["bin"] / 200
+    for kind in {row["kind"] for row in bins}:
+        held = [row for row in bins if row["kind"] == kind]  # at most 101
+        n = good = 0
+        for row, after in zip(held, [*held[1:], None]):
+            n, good = n + row["n"], good + row["good"]
+            if good >= precision * n:  # it holds down to the next examples
+                lowest[kind] = (after["bin"] + 1) / 200 if after else 0.5
     return lowest
 
 
@@ -201,7 +255,7 @@ def find_personal_data(docs: DataFrame, options: PersonalDataOptions = PersonalD
         enough = F.lit(False)
         for kind, p in lowest.items():
             enough = enough | ((F.col("kind") == kind) & (F.col("p") >= p))
-        chosen = scored.where(~F.col("strict") & enough).groupBy("row").agg(
+        chosen = scored.where(~F.col("strict") & (F.col("start") >= 0) & enough).groupBy("row").agg(
             F.collect_list(F.struct("p", "kind", "start", "end")).alias("likely"))
         rows = rows.join(chosen, "row", "left")
     counts = ", ".join(f"n_{k} long" for k in KINDS)

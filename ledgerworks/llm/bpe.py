@@ -20,6 +20,8 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 SETTLED = regex.compile("[^\x00-՗ -⁤₠-₿、-〩ぁ-ゖ一-鿯가-힣]")
 #: Words whose ids a task keeps; beyond that it starts afresh.
 CACHED_WORDS = 300_000
+#: Fewer words of a length than this are merged one by one, which is faster for very long ones.
+SIDE_BY_SIDE = 10
 _NONE = np.iinfo(np.int64).max
 
 
@@ -74,7 +76,7 @@ class ByteBpe:
         self.token_sizes = np.array([len(t) for t in self.tokens], np.int64)
         self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
         self.token_bytes = np.frombuffer(b"".join(self.tokens), np.uint8)
-        self._definition, self._library = definition, None
+        self._definition, self._library, self._pairs = definition, None, None
         marks = "|".join(regex.escape(t) for t in sorted(self.special, key=len, reverse=True))
         self._special = regex.compile(f"({marks})") if marks else None
         self._forget()
@@ -103,9 +105,55 @@ class ByteBpe:
             same = np.flatnonzero((widths == width) & (sizes > 1))
             step = max(1, (1 << 17) // int(width))
             for i in range(0, len(same), step):
-                self._merge_equal(int(width), same[i:i + step], starts, sizes, ids, kept, counts)
+                part = same[i:i + step]
+                if len(part) >= SIDE_BY_SIDE:
+                    self._merge_equal(int(width), part, starts, sizes, ids, kept, counts)
+                    continue
+                for w in part.tolist():
+                    place = slice(starts[w], starts[w] + sizes[w])
+                    ids[place], kept[place] = self._merge_one(int(width), ids[place])
+                    counts[w] = kept[place].sum()
         return ids[kept], counts
 
+    def _merge_one(self, width: int, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge one word with a segment tree like those of `_merge_equal`; returns its tokens and which of them are left."""
+        if self._pairs is None:
+            self._pairs = dict(zip(self.pair_keys.tolist(), self.pair_ranks.tolist()))
+        n, none, pairs, merged = len(ids), int(_NONE), self._pairs, self.merged
+        ranks = self._rank(ids[:-1], ids[1:])
+        levels = [np.full(width, _NONE)]
+        levels[0][:n - 1] = np.where(ranks < _NONE, ranks * width + np.arange(n - 1), _NONE)
+        while len(levels[-1]) > 1:
+            levels.append(np.minimum(levels[-1][::2], levels[-1][1::2]))
+        tree = [none, *np.concatenate(levels[::-1]).tolist()]
+        token, after, before = [*ids.tolist(), -1], list(range(1, n + 2)), list(range(-1, n))
+
+        def change(i: int, value: int) -> None:
+            node = width + i
+            tree[node] = value
+            while node > 1:
+                least = min(tree[node], tree[node ^ 1])
+                node >>= 1
+                if tree[node] == least:
+                    return
+                tree[node] = least
+
+        def pair(i: int) -> int:
+            rank = pairs.get(token[i] << 32 | token[after[i]]) if after[i] < n else None
+            return none if rank is None else rank * width + i
+
+        while tree[1] < none:
+            rank, i = divmod(tree[1], width)
+            gone = after[i]
+            token[i], token[gone], after[i] = int(merged[rank]), -1, after[gone]
+            before[after[i]] = i
+            change(gone, none)
+            change(i, pair(i))
+            if before[i] >= 0:
+                change(before[i], pair(before[i]))
+        left = np.array(token[:n], np.int64)
+        return left, left >= 0
+
     def _merge_equal(self, width, chosen, starts, sizes, ids, kept, counts) -> None:
         """Merge words of at most `width` bytes side by side, each with a segment tree of its own.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerworks.config import RunContext
-from ledgerworks.operators import (approx, clean, explore, features, history, model, network, parties, periods, profile,
+from ledgerworks.operators import (approx, clean, clusters, explore, features, history, model, network, parties, periods, profile,
                                    reports, segments, versions)
 from ledgerworks.plans.corrections import CorrectedLoad
 from ledgerworks.plans.incremental import DeltaLoad, refresh_marts
@@ -635,3 +635,12 @@ def period_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, typical and high amounts and active accounts of every span of months, from stored monthly summaries."""
     store = built_store(spark, data_dir, upto="star")
     return periods.period_statistics(periods.refresh_summaries(store, store.read("fact_transaction"), DEFAULT_CONTEXT.config))
+
+
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Natural groups of customers by recency, frequency and value; two tables beside it profile the groups."""
+    store = built_store(spark, data_dir)
+    clustered = store.write(clusters.customer_clusters(store.read("mart_customer_segments")), "customer_clusters")
+    store.write(clusters.cluster_profiles(clustered), "customer_cluster_profiles")
+    store.write(clusters.cluster_segments(clustered), "customer_cluster_segments")
+    return clustered.select("customer_id", "segment_label", "cluster")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from ledgerworks.sources.ledger import read_ledger, table_path
 from ledgerworks.sources.tables import TableStore
 from ledgerworks.streaming import ledger_stream
 
+ONE_FILE = 1  # a micro-batch takes at least one file, so this cuts the stream into single files
+
 
 @pytest.fixture(scope="module")
 def delivery(spark, sf0001, tmp_path_factory):
@@ -25,10 +29,14 @@ def delivery(spark, sf0001, tmp_path_factory):
     return raw, f"{folder}/part*"
 
 
+def batches(root, sink):
+    return len(list((Path(root) / sink).glob("batch_id=*")))
+
+
 def test_stream_staging_equals_batch_staging(spark, delivery, tmp_path):
     raw, files = delivery
     root = str(tmp_path / "stream")
-    out = ledger_stream.stream_ledger_staging(spark, files, root, RunContext())
+    out = ledger_stream.stream_ledger_staging(spark, files, root, RunContext(), ONE_FILE)
     store = TableStore(spark, str(tmp_path / "batch"))
     LedgerJob(spark, store, RunContext(), StageOptions()).clean_stage(raw)
     batch = store.read("staging_transactions").drop("transaction_id")
@@ -36,17 +44,17 @@ def test_stream_staging_equals_batch_staging(spark, delivery, tmp_path):
     quarantine = spark.read.parquet(f"{root}/quarantine").count()
     assert quarantine == store.read("staging_transactions_rejects").count()
     # A restart over the same files finds nothing new.
-    again = ledger_stream.stream_ledger_staging(spark, files, root, RunContext())
+    again = ledger_stream.stream_ledger_staging(spark, files, root, RunContext(), ONE_FILE)
     assert again.count() == out.count()
 
 
 def test_stream_kpis_and_first_seen(spark, delivery, tmp_path):
     raw, files = delivery
-    kpis = ledger_stream.stream_transaction_kpis(spark, files, str(tmp_path / "k"), RunContext()).first()
+    kpis = ledger_stream.stream_transaction_kpis(spark, files, str(tmp_path / "k"), RunContext(), ONE_FILE).first()
     distinct = clean.typed_outcome(clean.validated_ledger(raw, RunContext().config)).where("reject_reason is null")
     want = distinct.agg(F.count(F.lit(1)), F.sum("amount")).first()
     assert (kpis["txn_count"], kpis["total_value"]) == (want[0], want[1])
-    parties = ledger_stream.stream_party_first_seen(spark, files, str(tmp_path / "p"), RunContext())
+    parties = ledger_stream.stream_party_first_seen(spark, files, str(tmp_path / "p"), RunContext(), ONE_FILE)
     sides = distinct.select(F.explode(F.array("nameOrig", "nameDest")).alias("party_ref"), "step")
     first = {r[0]: r[1] for r in sides.groupBy("party_ref").agg(F.min("step")).collect()}
     assert {r["party_ref"]: r["open_step"] for r in parties.collect()} == first
@@ -58,11 +66,21 @@ def test_delta_upsert_fills_both_dimensions_once(spark, sf0001, scratch):
     from ledgerworks.streaming import ledger_stream
 
     source = f"{sf0001}/{{ledger_raw,ledger_delta}}.parquet"
-    first = ledger_stream.stream_delta_upsert(spark, source, scratch, RunContext()).count()
-    facts = ledger_stream.stream_delta_upsert(spark, source, scratch, RunContext())
+    first = ledger_stream.stream_delta_upsert(spark, source, scratch, RunContext(), ONE_FILE).count()
+    facts = ledger_stream.stream_delta_upsert(spark, source, scratch, RunContext(), ONE_FILE)
     assert facts.count() == facts.select("source_hash").distinct().count() == first
     customers, accounts = (spark.read.parquet(f"{scratch}/{t}") for t in ("dim_customer", "dim_account"))
     assert customers.count() == accounts.count() == accounts.select("account_id").distinct().count()
     assert accounts.join(customers, "customer_id", "left_anti").count() == 0
     for side in ("origin_account_id", "destination_account_id"):
         assert facts.join(accounts.withColumnRenamed("account_id", side), side, "left_anti").count() == 0
+
+
+def test_small_files_are_staged_in_one_batch(spark, delivery, tmp_path):
+    """Batches are cut by size: the four small files share one, with the same rows as one by one."""
+    _, files = delivery
+    one, four = str(tmp_path / "one"), str(tmp_path / "four")
+    together = ledger_stream.stream_ledger_staging(spark, files, one, RunContext())
+    single = ledger_stream.stream_ledger_staging(spark, files, four, RunContext(), ONE_FILE)
+    assert (batches(one, "staging"), batches(four, "staging")) == (1, 4)
+    assert sorted(map(tuple, together.collect())) == sorted(map(tuple, single.collect()))

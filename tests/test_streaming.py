@@ -84,3 +84,14 @@ def test_small_files_are_staged_in_one_batch(spark, delivery, tmp_path):
     single = ledger_stream.stream_ledger_staging(spark, files, four, RunContext(), ONE_FILE)
     assert (batches(one, "staging"), batches(four, "staging")) == (1, 4)
     assert sorted(map(tuple, together.collect())) == sorted(map(tuple, single.collect()))
+
+
+def test_upsert_remembers_fingerprints_only(spark, delivery, tmp_path):
+    """One set of seen fingerprints is kept, and small files share a batch."""
+    _, files = delivery
+    one, four = str(tmp_path / "one"), str(tmp_path / "four")
+    together = ledger_stream.stream_delta_upsert(spark, files, one, RunContext())
+    single = ledger_stream.stream_delta_upsert(spark, files, four, RunContext(), ONE_FILE)
+    assert batches(one, "facts") == 1
+    assert [p.name for p in (Path(one) / "_checkpoint/delta_upsert/state").iterdir() if p.name.isdigit()] == ["0"]
+    assert sorted(map(tuple, together.collect())) == sorted(map(tuple, single.collect()))

@@ -95,3 +95,13 @@ def test_upsert_remembers_fingerprints_only(spark, delivery, tmp_path):
     assert batches(one, "facts") == 1
     assert [p.name for p in (Path(one) / "_checkpoint/delta_upsert/state").iterdir() if p.name.isdigit()] == ["0"]
     assert sorted(map(tuple, together.collect())) == sorted(map(tuple, single.collect()))
+
+
+def test_monthly_trends_remember_accepted_rows_only(spark, delivery, tmp_path):
+    """Rows that a rule rejects are dropped before the seen rows are looked up."""
+    _, files = delivery
+    one, four = str(tmp_path / "one"), str(tmp_path / "four")
+    together = ledger_stream.stream_monthly_trends(spark, files, one, RunContext())
+    single = ledger_stream.stream_monthly_trends(spark, files, four, RunContext(), ONE_FILE)
+    assert batches(one, "monthly") < batches(four, "monthly")
+    assert sorted(map(tuple, together.collect())) == sorted(map(tuple, single.collect()))

@@ -86,6 +86,15 @@ def test_small_files_are_staged_in_one_batch(spark, delivery, tmp_path):
     assert sorted(map(tuple, together.collect())) == sorted(map(tuple, single.collect()))
 
 
+def test_first_seen_takes_small_files_in_one_batch(spark, delivery, tmp_path):
+    _, files = delivery
+    one, four = str(tmp_path / "one"), str(tmp_path / "four")
+    together = ledger_stream.stream_party_first_seen(spark, files, one, RunContext())
+    single = ledger_stream.stream_party_first_seen(spark, files, four, RunContext(), ONE_FILE)
+    assert batches(one, "parties") < batches(four, "parties")
+    assert sorted(map(tuple, together.collect())) == sorted(map(tuple, single.collect()))
+
+
 def test_upsert_remembers_fingerprints_only(spark, delivery, tmp_path):
     """One set of seen fingerprints is kept, and small files share a batch."""
     _, files = delivery

@@ -114,3 +114,12 @@ def test_monthly_trends_remember_accepted_rows_only(spark, delivery, tmp_path):
     single = ledger_stream.stream_monthly_trends(spark, files, four, RunContext(), ONE_FILE)
     assert batches(one, "monthly") < batches(four, "monthly")
     assert sorted(map(tuple, together.collect())) == sorted(map(tuple, single.collect()))
+
+
+def test_kpis_take_small_files_in_one_batch(spark, delivery, tmp_path):
+    _, files = delivery
+    one, four = str(tmp_path / "one"), str(tmp_path / "four")
+    together = ledger_stream.stream_transaction_kpis(spark, files, one, RunContext())
+    single = ledger_stream.stream_transaction_kpis(spark, files, four, RunContext(), ONE_FILE)
+    assert batches(one, "kpis") < batches(four, "kpis")
+    assert together.first() == single.first()

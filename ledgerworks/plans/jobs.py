@@ -386,7 +386,7 @@ def resolved_transactions(spark: SparkSession, store: TableStore) -> DataFrame:
 
 
 def transaction_source_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resolved_transactions(spark, built_store(spark, data_dir))
+    return resolved_transactions(spark, built_store(spark, data_dir, upto="clean"))
 
 
 def segment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,7 +396,7 @@ def segment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     cfg = DEFAULT_CONTEXT.config
-    tx = resolved_transactions(spark, built_store(spark, data_dir))
+    tx = resolved_transactions(spark, built_store(spark, data_dir, upto="clean"))
     return explore.histogram(spark, tx, "amount", cfg.histogram_bins, cfg.histogram_cap)
 
 
@@ -419,15 +419,15 @@ def recency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.value_counts(resolved_transactions(spark, built_store(spark, data_dir)), "type")
+    return explore.value_counts(resolved_transactions(spark, built_store(spark, data_dir, upto="clean")), "type")
 
 
 def fraud_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.fraud_class_counts(resolved_transactions(spark, built_store(spark, data_dir)))
+    return explore.fraud_class_counts(resolved_transactions(spark, built_store(spark, data_dir, upto="clean")))
 
 
 def fraud_pct(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.fraud_pct(resolved_transactions(spark, built_store(spark, data_dir)))
+    return explore.fraud_pct(resolved_transactions(spark, built_store(spark, data_dir, upto="clean")))
 
 
 def rfm_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,7 +494,7 @@ def distinct_parties_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_histogram_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     cfg = DEFAULT_CONTEXT.config
-    tx = resolved_transactions(spark, built_store(spark, data_dir))
+    tx = resolved_transactions(spark, built_store(spark, data_dir, upto="clean"))
     return approx.amount_histogram_approx(spark, tx, cfg.histogram_bins, cfg.histogram_cap)
 
 

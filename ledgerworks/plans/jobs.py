@@ -541,7 +541,7 @@ def stream_delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud scores of the hold-out staged rows from a model trained on the others; the model is saved."""
     from ledgerworks.operators.learn import fraud_classifier as train
-    store = built_store(spark, data_dir)
+    store = built_store(spark, data_dir, upto="clean")
     scores, report = train(store.read("staging_transactions"), model_path=store.path("models/fraud_gbt"))
     log.info("fraud classifier hold-out AUC: %s", report["holdout_auc"])
     return scores

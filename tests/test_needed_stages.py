@@ -18,3 +18,7 @@ def stages_after(spark, sf0001, folder, job):
 
 def test_fraud_share_needs_staging_only(spark, sf0001, scratch):
     assert stages_after(spark, sf0001, scratch, jobs.fraud_pct) == ["clean"]
+
+
+def test_fraud_classifier_needs_staging_only(spark, sf0001, scratch):
+    assert stages_after(spark, sf0001, scratch, jobs.fraud_classifier) == ["clean"]

@@ -22,3 +22,7 @@ def test_fraud_share_needs_staging_only(spark, sf0001, scratch):
 
 def test_fraud_classifier_needs_staging_only(spark, sf0001, scratch):
     assert stages_after(spark, sf0001, scratch, jobs.fraud_classifier) == ["clean"]
+
+
+def test_merchant_concentration_needs_the_star_only(spark, sf0001, scratch):
+    assert stages_after(spark, sf0001, scratch, jobs.merchant_concentration) == ["clean", "star"]

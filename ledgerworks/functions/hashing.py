@@ -31,6 +31,16 @@ def row_fingerprint(columns: tuple[str, ...] = LEDGER_COLUMNS) -> Column:
     return F.sha2(fingerprint_text(columns), 256)
 
 
+def row_keys(columns: tuple[str, ...] = LEDGER_COLUMNS) -> tuple[Column, Column]:
+    """Two 64-bit hashes that together stand for the exact values of a row, where remembering whole rows takes too much room.
+
+    They read the columns in opposite order, so rows that share one by chance differ in the other. NULL isn't skipped, and
+    -0.0 equals 0.0.
+    """
+    values = [part for c in columns for part in (F.col(c), F.col(c).isNull())]
+    return F.xxhash64(*values), F.xxhash64(*reversed(values))
+
+
 def hashed_id(prefix: str, col: Column, digits: int = ID_HEX_DIGITS) -> Column:
     """`prefix` plus the first `digits` upper-case hex digits of SHA-256 of the UTF-8 text."""
     return F.concat(F.lit(prefix), F.upper(F.substring(F.sha2(col, 256), 1, digits)))

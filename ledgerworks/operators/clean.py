@@ -18,6 +18,8 @@ from ledgerworks.operators.ranking import global_rank, prefix_buckets
 from ledgerworks.schema import FLAG, FLAG_COLUMNS, LEDGER_COLUMNS, LEDGER_SCHEMA, MONEY_COLUMNS
 
 OUT_OF_RANGE = "OUT_OF_RANGE"
+# Money below this fits its type, so only larger amounts are cast to find out.
+SAFE_MONEY = 1e15
 
 
 class DuplicateFingerprintError(RuntimeError):
@@ -86,7 +88,8 @@ def with_outcome(validated: DataFrame) -> DataFrame:
     """Turn the reason of an accepted row whose money or flags do not fit their types into OUT_OF_RANGE."""
     overflow = F.lit(False)
     for c in MONEY_COLUMNS:
-        overflow = overflow | (F.col(c).isNotNull() & to_money(F.col(c)).isNull())
+        large = F.abs(F.col(c)) >= F.lit(SAFE_MONEY)
+        overflow = overflow | (F.col(c).isNotNull() & large & to_money(F.col(c)).isNull())
     for c in FLAG_COLUMNS:
         overflow = overflow | (F.col(c).isNotNull() & F.col(c).try_cast(FLAG).isNull())
     reason = F.when(F.col("reject_reason").isNull() & overflow, F.lit(OUT_OF_RANGE)).otherwise(F.col("reject_reason"))

@@ -83,3 +83,12 @@ def test_tiny_fractions_are_no_whole_numbers(spark):
     want = {"1e-30": None, "17.0000000000000000001": None, "17.000": 17, "1e3": 1000, "1.5e1": 15, "1700e-2": 17, "0.0e-9": 0, "17.5": None}
     rows = spark.createDataFrame([(t,) for t in want], "t string").select("t", parse_whole(F.col("t"), T.IntegerType()).alias("n"))
     assert {r["t"]: r["n"] for r in rows.collect()} == want
+
+
+def test_row_keys_tell_rows_apart(spark):
+    from ledgerworks.functions.hashing import row_keys
+    rows = [(1.0, None, "a"), (None, 1.0, "a"), (1.0, 0.0, "a"), (1.0, 0.001, "a"), (1.0, None, None), (1.0, None, ""), (1.0, -0.0, "a")]
+    keys = [tuple(r) for r in spark.createDataFrame(rows, "x double, y double, z string").coalesce(1).select(*row_keys(("x", "y", "z"))).collect()]
+    assert keys[-1] == keys[2]
+    assert len(set(keys)) == len(rows) - 1
+    assert all(len({k[i] for k in keys}) == len(rows) - 1 for i in (0, 1))

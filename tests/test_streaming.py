@@ -123,3 +123,13 @@ def test_kpis_take_small_files_in_one_batch(spark, delivery, tmp_path):
     single = ledger_stream.stream_transaction_kpis(spark, files, four, RunContext(), ONE_FILE)
     assert batches(one, "kpis") < batches(four, "kpis")
     assert together.first() == single.first()
+
+
+def test_seen_rows_are_remembered_by_their_keys(spark, delivery):
+    """The state holds two hashes of a row, not its eleven columns."""
+    _, files = delivery
+    stream = ledger_stream.read_ledger_stream(spark, files)
+    for staged in (ledger_stream.accepted_stream, ledger_stream.staged_stream):
+        plan = staged(stream, RunContext())._jdf.queryExecution().analyzed().toString()
+        remembered = plan.split("Deduplicate [")[1].split("]")[0].split(", ")
+        assert [name.split("#")[0] for name in remembered] == list(ledger_stream.ROW_KEYS)

@@ -26,3 +26,19 @@ def examples_if_any(frames: list[DataFrame], n: int = 5) -> list[list[Row]] | No
     if not total_rows(frames):
         return None
     return [df.limit(n).collect() for df in frames]
+
+
+def may_repeat(keys: list[tuple[DataFrame, str]]) -> list[bool]:
+    """For each column of a frame, whether a value may repeat or is NULL; False is certain.
+
+    Values are grouped by a hash of 8 bytes, which takes far less memory and shuffling than long ids. Equal values
+    have equal hashes, so no repeat is missed, and only columns with a repeated hash need a look at their values.
+    """
+    found = None
+    for i, (df, key) in enumerate(keys):
+        hashes = df.select(F.xxhash64(key).alias("_hash"), F.col(key).isNull().alias("_null")).groupBy("_hash").agg(
+            F.count(F.lit(1)).alias("_n"), F.max("_null").alias("_null"))
+        one = hashes.agg(F.lit(i).alias("_key"), F.count_if((F.col("_n") > 1) | F.col("_null")).alias("_found"))
+        found = one if found is None else found.unionByName(one)
+    suspects = {row["_key"] for row in found.where("_found > 0").collect()}
+    return [i in suspects for i in range(len(keys))]

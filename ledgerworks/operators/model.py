@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerworks.config import LedgerConfig, RunContext
 from ledgerworks.functions.hashing import account_id, customer_id
 from ledgerworks.functions.rules import party_type
+from ledgerworks.operators.checks import may_repeat
 
 ACCOUNT_STATUSES = ("ACTIVE", "INACTIVE")
 
@@ -89,15 +90,18 @@ def insert_if_absent(new: DataFrame, existing: DataFrame, key: str | Sequence[st
 # --- audits ---------------------------------------------------------------------------------
 
 def key_uniqueness_audit(tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
-    """(table_name, key_column, key_value, n) for key values that repeat, plus one row for NULL keys."""
+    """(table_name, key_column, key_value, n) for key values that repeat, plus one row for NULL keys.
+
+    Only columns in which a hash of the values repeats are grouped by the values themselves.
+    """
+    columns = [(table, df, key) for table, (df, keys) in tables.items() for key in keys]
     parts = []
-    for table, (df, keys) in tables.items():
-        for key in keys:
-            counted = df.groupBy(F.col(key).alias("_k")).count()
-            bad = counted.where((F.col("count") > 1) | F.col("_k").isNull())
-            parts.append(bad.select(F.lit(table).alias("table_name"), F.lit(key).alias("key_column"),
-                                    F.col("_k").cast("string").alias("key_value"),
-                                    F.col("count").cast("long").alias("n")))
+    for (table, df, key), suspect in zip(columns, may_repeat([(df, key) for _, df, key in columns])):
+        counted = df.groupBy(F.col(key).alias("_k")).count()
+        bad = counted.where((F.col("count") > 1) | F.col("_k").isNull() if suspect else F.lit(False))
+        parts.append(bad.select(F.lit(table).alias("table_name"), F.lit(key).alias("key_column"),
+                                F.col("_k").cast("string").alias("key_value"),
+                                F.col("count").cast("long").alias("n")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

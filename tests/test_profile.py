@@ -95,3 +95,12 @@ def test_star_check_names_repeats_and_orphans(spark, scratch):
     with pytest.raises(IntegrityError) as failure:
         LedgerJob(spark, store).check_star()
     assert "transaction_sk" in str(failure.value) and "AC_9" in str(failure.value)
+
+
+def test_key_audit_looks_at_values_only_where_one_may_repeat(spark):
+    from ledgerworks.operators.model import key_uniqueness_audit
+    clean_ids = spark.createDataFrame([(f"CU_{i}", i) for i in range(50)], "id string, n long")
+    assert "Exchange" not in key_uniqueness_audit({"t": (clean_ids, ["id", "n"])})._jdf.queryExecution().executedPlan().toString()
+    bad = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3), (None, 4)], "id string, n long")
+    found = key_uniqueness_audit({"good": (clean_ids, ["id"]), "bad": (bad, ["n", "id"])}).collect()
+    assert sorted(map(tuple, found), key=str) == [("bad", "id", "a", 2), ("bad", "id", None, 1)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from ledgerworks.functions.hashing import row_fingerprint
 from ledgerworks.functions.money import to_money
 from ledgerworks.functions.parse import parse_double, parse_whole
 from ledgerworks.functions.rules import Rule, first_match, full_validation_rules
-from ledgerworks.operators.checks import examples_if_any
+from ledgerworks.operators.checks import examples_if_any, may_repeat
 from ledgerworks.operators.ranking import global_rank, prefix_buckets
 from ledgerworks.schema import FLAG, FLAG_COLUMNS, LEDGER_COLUMNS, LEDGER_SCHEMA, MONEY_COLUMNS
 
@@ -96,37 +97,47 @@ def with_outcome(validated: DataFrame) -> DataFrame:
     return validated.withColumn("reject_reason", reason)
 
 
+def typed_columns() -> list[Column]:
+    """The ledger columns with money as decimal(18,2) and flags as tinyint; values that do not fit are NULL."""
+    return [to_money(F.col(c)).alias(c) if c in MONEY_COLUMNS
+            else F.col(c).try_cast(FLAG).alias(c) if c in FLAG_COLUMNS
+            else F.col(c) for c in LEDGER_COLUMNS]
+
+
 def typed_outcome(validated: DataFrame, *more: str) -> DataFrame:
-    """Money as decimal(18,2) and flags as tinyint, after `with_outcome`; values that do not fit are NULL."""
-    outcome = with_outcome(validated)
-    return outcome.select(
-        *[to_money(F.col(c)).alias(c) if c in MONEY_COLUMNS
-          else F.col(c).try_cast(FLAG).alias(c) if c in FLAG_COLUMNS
-          else F.col(c) for c in LEDGER_COLUMNS],
-        "source_hash", "reject_reason", *more)
+    """`typed_columns`, fingerprint and reason, after `with_outcome`."""
+    return with_outcome(validated).select(*typed_columns(), "source_hash", "reject_reason", *more)
 
 
 def number_by_hash(df: DataFrame, id_col: str, rows_per_bucket: int | None = None,
                    n: int | None = None) -> DataFrame:
-    """Number rows 1..n in ascending `source_hash` order, spread over hash-prefix buckets."""
+    """Number rows 1..n in ascending `source_hash` order, spread over hash-prefix buckets.
+
+    The hash makes up half of a row and can't be compressed, so rows are dealt out by its first characters without it, and it
+    is computed again on arrival. `df` holds the ledger columns as they were hashed.
+    """
     kwargs = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
     buckets = prefix_buckets(df, "source_hash", n=n, **kwargs)
+    if not buckets.single:
+        df = (df.withColumn("hash_start", buckets.bucket).drop("source_hash").repartition("hash_start")
+              .withColumn("source_hash", row_fingerprint()))
+        buckets = replace(buckets, bucket=F.col("hash_start"))
     ranked = global_rank(df, "source_hash", rank_col=id_col, buckets=buckets, **kwargs)
-    return ranked.drop("_rk_total_rows")
+    return ranked.drop("_rk_total_rows", "hash_start")
 
 
-def staging_accepted(outcome: DataFrame, rows_per_bucket: int | None = None, n: int | None = None) -> DataFrame:
-    """Accepted rows with `transaction_id`; none of their columns is NULL."""
-    accepted = outcome.where(F.col("reject_reason").isNull()).drop("reject_reason")
+def staging_accepted(validated: DataFrame, rows_per_bucket: int | None = None, n: int | None = None) -> DataFrame:
+    """Accepted rows of `validated`, typed, with `transaction_id`; none of their columns is NULL."""
+    accepted = with_outcome(validated).where(F.col("reject_reason").isNull()).drop("reject_reason")
     numbered = number_by_hash(accepted, "transaction_id", rows_per_bucket, n)
-    return numbered.select("transaction_id", *LEDGER_COLUMNS, "source_hash")
+    return numbered.select("transaction_id", *typed_columns(), "source_hash")
 
 
-def staging_rejects(outcome: DataFrame, rows_per_bucket: int | None = None, n: int | None = None) -> DataFrame:
-    """Rejected rows with `reject_id`, reason and fingerprint; NULLs are kept."""
-    rejected = outcome.where(F.col("reject_reason").isNotNull())
+def staging_rejects(validated: DataFrame, rows_per_bucket: int | None = None, n: int | None = None) -> DataFrame:
+    """Rejected rows of `validated`, typed, with `reject_id`, reason and fingerprint; NULLs are kept."""
+    rejected = with_outcome(validated).where(F.col("reject_reason").isNotNull())
     numbered = number_by_hash(rejected, "reject_id", rows_per_bucket, n)
-    return numbered.select("reject_id", *LEDGER_COLUMNS, "reject_reason", "source_hash")
+    return numbered.select("reject_id", *typed_columns(), "reject_reason", "source_hash")
 
 
 def repeated_fingerprints(staging: DataFrame) -> DataFrame:
@@ -135,7 +146,7 @@ def repeated_fingerprints(staging: DataFrame) -> DataFrame:
 
 
 def assert_unique_fingerprints(staging: DataFrame) -> None:
-    found = examples_if_any([repeated_fingerprints(staging)])
+    found = examples_if_any([repeated_fingerprints(staging)]) if any(may_repeat([(staging, "source_hash")])) else None
     if found:
         sample = ", ".join(f"{r['source_hash']} x{r['count']}" for r in found[0])
         raise DuplicateFingerprintError(f"source_hash repeats in staging: {sample}")

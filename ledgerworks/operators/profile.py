@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerworks.functions.hashing import row_keys
 from ledgerworks.schema import LEDGER_COLUMNS, TEXT_COLUMNS
 
 
@@ -58,16 +59,15 @@ def duplicate_and_outlier_profile(raw: DataFrame, moments: tuple, columns: tuple
                                   out: str = "amount_outlier_rows") -> DataFrame:
     """`duplicate_profile` and `zscore_outliers` from one pass over the row groups.
 
-    The value column is part of the group key, so each group's count tells how
-    many raw rows are outliers; both results come from the same shuffle.
+    Rows are grouped by two hashes of their values, so the rows themselves aren't shuffled.
     """
     mu, sd = moments
-    groups = raw.groupBy(*columns).count()
-    if mu is None or sd is None or not sd > 0:
-        outliers = F.lit(0)
-    else:
+    outlier = F.lit(False)
+    if mu is not None and sd is not None and sd > 0:
         outlier = F.abs(F.col(column) - F.lit(mu)) / F.lit(sd) > z
-        outliers = F.coalesce(F.sum(F.when(outlier, F.col("count"))), F.lit(0))
+    groups = (raw.select(*row_keys(columns), outlier.alias("_outlier")).toDF("_key_1", "_key_2", "_outlier")
+              .groupBy("_key_1", "_key_2").agg(F.count(F.lit(1)).alias("count"), F.count_if("_outlier").alias("_outliers")))
+    outliers = F.coalesce(F.sum("_outliers"), F.lit(0))
     repeated = F.col("count") > 1
     return groups.agg(F.count_if(repeated).cast("long").alias("duplicate_groups"),
                       F.coalesce(F.sum(F.when(repeated, F.col("count") - 1)), F.lit(0)).cast("long")

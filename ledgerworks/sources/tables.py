@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MARKER_FOLDER = "_stage_markers"
+# Fingerprints and ids are hex text, which this codec halves and Spark's default leaves as it is.
+CODEC = "zstd"
 
 
 def _missing(exc: AnalysisException) -> bool:
@@ -29,16 +31,17 @@ class TableStore:
 
     def write(self, df: DataFrame, name: str, by: str | None = None) -> DataFrame:
         """Write `df` as table `name`, stored by column `by` if given, replacing any earlier one, and read it back."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", CODEC)
         (writer.partitionBy(by) if by else writer).parquet(self.path(name))
         return self.read(name, df.schema if by else None)
 
     def append(self, df: DataFrame, name: str) -> None:
-        df.write.mode("append").parquet(self.path(name))
+        df.write.mode("append").option("compression", CODEC).parquet(self.path(name))
 
     def replace_parts(self, df: DataFrame, name: str, column: str) -> None:
         """Write `df` into table `name`, stored by `column`; only the parts whose values it holds are replaced."""
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.path(name))
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", CODEC)
+        writer.partitionBy(column).parquet(self.path(name))
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Table `name`; a table stored by a column needs its schema if it may be empty."""

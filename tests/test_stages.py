@@ -166,3 +166,25 @@ def test_delivery_stays_loaded_after_a_rebuild(spark, sf0001, scratch):
     assert load() == (added, rejects, rejects)
     LedgerJob(spark, store, jobs.DEFAULT_CONTEXT).run(raw.where("step < 300"), upto="star")
     assert load() == (added, rejects, before)
+
+
+def test_fingerprints_do_not_travel_when_rows_are_numbered(spark, sf0001):
+    """Rows are dealt out by the start of their hash, without the hash, and still numbered in its order."""
+    rows = clean.validated_ledger(spark.read.parquet(f"{sf0001}/ledger_raw.parquet"), RunContext().config)
+    for staged, number in ((clean.staging_accepted, "transaction_id"), (clean.staging_rejects, "reject_id")):
+        numbered = staged(rows, 50)
+        plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+        dealt = plan[plan.index("RepartitionByExpression"):].split("\n")[1]
+        assert "hash_start" in dealt and "AS source_hash" not in dealt
+        found = numbered.orderBy("source_hash").select(number).collect()
+        assert [r[0] for r in found] == list(range(1, len(found) + 1)) and len(found) > 50
+
+
+def test_stage_tables_are_stored_compactly(spark, sf0001, scratch):
+    """Hex text takes half the room, and the rows between the steps are stored without a fingerprint."""
+    from pathlib import Path
+
+    store = TableStore(spark, f"{scratch}/compact")
+    LedgerJob(spark, store).run(spark.read.parquet(f"{sf0001}/ledger_raw.parquet"), upto="clean")
+    assert "source_hash" not in store.read("_work_validated").columns
+    assert all(".zstd." in file.name for file in Path(store.root.removeprefix("file:")).rglob("part-*.parquet"))

@@ -14,10 +14,13 @@ CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue":
 EMPTY_MARKER = "\u0000\u0001empty\u0001\u0000"
 CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "emptyValue": EMPTY_MARKER, "multiLine": "true"}
 
+# A quoted field may hold line breaks, so a file can't be split and one task reads it whole. This keeps files near 100 MB.
+ROWS_PER_FILE = 500_000
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """One headed CSV folder; NULL is an empty field, an empty string is quoted, decimals keep their scale."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
     for key, value in CSV_WRITE_OPTIONS.items():
         writer = writer.option(key, value)
     writer.csv(path)

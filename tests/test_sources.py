@@ -96,3 +96,15 @@ def test_inferred_csv_keeps_quotes_line_breaks_and_backslashes(spark, scratch):
     assert sorted(map(tuple, column_report(table).collect())) == [
         (1, "id", "bigint", 4, 0, 4, None), (2, "amount", "double", 4, 0, 3, None), (3, "at", "timestamp_ntz", 3, 1, 2, None),
         (4, "note", "string", 4, 0, 4, 30), (5, "none", "string", 0, 4, 0, None)]
+
+
+def test_exported_files_stay_small(spark, scratch, monkeypatch):
+    """One task reads a whole CSV file back, so a long partition is written as several files."""
+    from pathlib import Path
+
+    from ledgerworks.sources import export
+    monkeypatch.setattr(export, "ROWS_PER_FILE", 100)
+    rows = spark.range(950).coalesce(1)
+    counted = export.csv_export(spark, {"numbers": rows}, scratch).first()
+    assert counted["row_count"] == 950
+    assert len(list(Path(f"{scratch}/numbers").glob("part-*.csv"))) == 10

@@ -46,6 +46,24 @@ def hashed_id(prefix: str, col: Column, digits: int = ID_HEX_DIGITS) -> Column:
     return F.concat(F.lit(prefix), F.upper(F.substring(F.sha2(col, 256), 1, digits)))
 
 
+def packed_id(col: Column) -> Column:
+    """An id of `hashed_id` as 11 bytes, for shuffles: its prefix as it is and each pair of digits as one byte.
+
+    Any other text is kept whole with 12 spaces behind it, so its length tells it from a packed one. Equal ids stay equal.
+    """
+    prefix, digits = F.substring(col, 1, 3), F.unhex(F.substring(col, 4, ID_HEX_DIGITS))
+    packs = (F.octet_length(col) == 3 + ID_HEX_DIGITS) & (F.octet_length(digits) == ID_HEX_DIGITS // 2) & (F.concat(prefix, F.hex(digits)) == col)
+    return F.when(packs, F.concat(prefix.cast("binary"), digits)).otherwise(F.concat(col, F.lit(" " * 12)).cast("binary"))
+
+
+def unpacked_id(packed: Column) -> Column:
+    """The text that `packed_id` packed."""
+    text = packed.cast("string")
+    return (F.when(F.octet_length(packed) == 3 + ID_HEX_DIGITS // 2,
+                   F.concat(F.substring(packed, 1, 3).cast("string"), F.hex(F.substring(packed, 4, ID_HEX_DIGITS // 2))))
+            .otherwise(F.left(text, F.char_length(text) - 12)))
+
+
 def customer_id(name: Column) -> Column:
     return hashed_id("CU_", name)
 

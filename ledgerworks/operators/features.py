@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerworks.config import LedgerConfig
 from ledgerworks.functions.dates import step_to_date
+from ledgerworks.functions.hashing import packed_id, unpacked_id
 from ledgerworks.functions.money import count_ratio, quotient
 from ledgerworks.operators.joins import heavy_keys_of_columns, skew_safe_join
 from ledgerworks.operators.ranking import kth_smallest
@@ -58,13 +59,17 @@ def as_of_step(fact: DataFrame) -> int | None:
     return fact.agg(F.max("step")).first()[0]
 
 
-def activity_legs(fact: DataFrame, accounts: DataFrame, cfg: LedgerConfig, fact_rows: int | None = None) -> DataFrame:
+def activity_legs(fact: DataFrame, accounts: DataFrame, cfg: LedgerConfig, fact_rows: int | None = None,
+                  packed: bool = False) -> DataFrame:
     """Two legs per fact: OUT for the origin's customer, IN for the destination's.
 
     Each side is joined to the account dimension once; the destination join is
     skew-safe because one merchant can receive a large share of all payments.
+    Ids make up most of the rows that are shuffled, so they are packed for it;
+    `packed` leaves customer_id so, for a grouping that follows.
     """
-    dims = accounts.select("account_id", "customer_id", "account_type")
+    dims = accounts.select(packed_id(F.col("account_id")).alias("account_id"), packed_id(F.col("customer_id")).alias("customer_id"),
+                           "account_type")
     origin = dims.select(F.col("account_id").alias("origin_account_id"),
                          F.col("customer_id").alias("origin_customer_id"),
                          F.col("account_type").alias("origin_type"))
@@ -73,6 +78,8 @@ def activity_legs(fact: DataFrame, accounts: DataFrame, cfg: LedgerConfig, fact_
                               F.col("account_type").alias("destination_type"))
     base = fact.select("source_hash", "step", "amount", "isFraud", "origin_account_id", "destination_account_id")
     heavy = heavy_keys_of_columns(base, ["origin_account_id", "destination_account_id"], total_rows=fact_rows)
+    heavy = {side: [packed_id(F.lit(key)) for key in keys] for side, keys in heavy.items()}
+    base = base.withColumns({side: packed_id(F.col(side)) for side in heavy})
     with_origin = skew_safe_join(base, origin, "origin_account_id", "origin_account_id",
                                  heavy=heavy["origin_account_id"])
     both = skew_safe_join(with_origin, destination, "destination_account_id", "destination_account_id",
@@ -83,7 +90,8 @@ def activity_legs(fact: DataFrame, accounts: DataFrame, cfg: LedgerConfig, fact_
         F.struct(F.col("destination_customer_id").alias("customer_id"), F.lit("IN").alias("direction"),
                  F.col("origin_type").alias("counterparty_type")))
     exploded = both.select("source_hash", "step", "amount", "isFraud", F.inline(legs))
-    return exploded.select("customer_id", "source_hash", step_to_date(F.col("step"), cfg.epoch).alias("txn_date"),
+    customer = F.col("customer_id") if packed else unpacked_id(F.col("customer_id")).alias("customer_id")
+    return exploded.select(customer, "source_hash", step_to_date(F.col("step"), cfg.epoch).alias("txn_date"),
                            "amount", "isFraud", "direction", "counterparty_type")
 
 
@@ -103,8 +111,14 @@ def leg_sums(hv_amount) -> list[Column]:
     ]
 
 
-def features_of_sums(sums: DataFrame, as_of: dt.date) -> DataFrame:
-    """The feature mart from one row of `leg_sums`, txns_7d and txns_30d per customer."""
+def window_counts(as_of: dt.date, cfg: LedgerConfig) -> list[Column]:
+    """A customer's legs in the short and the long window that end at the snapshot."""
+    return [F.count_if(F.col("txn_date") >= F.date_sub(F.lit(as_of), days)).alias(name)
+            for days, name in ((cfg.short_window_days, "txns_7d"), (cfg.long_window_days, "txns_30d"))]
+
+
+def features_of_sums(sums: DataFrame, as_of: dt.date, *more: str) -> DataFrame:
+    """The feature mart from one row of `leg_sums`, txns_7d and txns_30d per customer; `more` columns are added as they are."""
     as_of_lit = F.lit(as_of)
     mart = sums.select(
         "customer_id",
@@ -120,17 +134,14 @@ def features_of_sums(sums: DataFrame, as_of: dt.date) -> DataFrame:
         count_ratio(F.col("txns_7d"), F.col("txns_30d")).cast(RATIO).alias("velocity_7d_30d_ratio"),
         (F.col("received") - F.col("sent")).cast(TOTAL).alias("net_flow"),
         as_of_lit.alias("as_of_date"),
+        *more,
     )
-    return mart.select(*FEATURE_COLUMNS)
+    return mart.select(*FEATURE_COLUMNS, *more)
 
 
 def customer_features(legs: DataFrame, as_of: dt.date, hv_amount, cfg: LedgerConfig) -> DataFrame:
     """The 13-column feature mart: one grouped aggregate over the legs, pre-aggregated per task."""
-    def since(days):
-        return F.count_if(F.col("txn_date") >= F.date_sub(F.lit(as_of), days))
-    sums = legs.groupBy("customer_id").agg(*leg_sums(hv_amount), since(cfg.short_window_days).alias("txns_7d"),
-                                           since(cfg.long_window_days).alias("txns_30d"))
-    return features_of_sums(sums, as_of)
+    return features_of_sums(legs.groupBy("customer_id").agg(*leg_sums(hv_amount), *window_counts(as_of, cfg)), as_of)
 
 
 def build_features(fact: DataFrame, accounts: DataFrame, cfg: LedgerConfig,
@@ -141,6 +152,7 @@ def build_features(fact: DataFrame, accounts: DataFrame, cfg: LedgerConfig,
     as_of = cfg.epoch + dt.timedelta(days=int(last)) if last is not None else cfg.epoch
     if use_threshold and hv_amount is None:
         hv_amount = high_value_threshold(fact, cfg, n)
-    legs = activity_legs(fact, accounts, cfg, fact_rows=n)
-    return customer_features(legs, as_of, hv_amount, cfg), {"as_of_date": as_of, "hv_amount": hv_amount,
+    legs = activity_legs(fact, accounts, cfg, fact_rows=n, packed=True)
+    mart = customer_features(legs, as_of, hv_amount, cfg).withColumn("customer_id", unpacked_id(F.col("customer_id")))
+    return mart, {"as_of_date": as_of, "hv_amount": hv_amount,
                                                            "fact_rows": n}

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerworks.config import LedgerConfig
-from ledgerworks.operators.features import customer_features
+from ledgerworks.operators.features import features_of_sums, leg_sums, window_counts
 
 log = logging.getLogger(__name__)
 
@@ -97,21 +97,22 @@ def churn_dataset(legs: DataFrame, as_of: dt.date, hv_amount, cfg: LedgerConfig,
     """Customers active at `as_of - horizon`, their features then, and whether they went quiet since.
 
     The label is 1 when a customer has no leg after the cutoff, which is exactly
-    being dormant at `as_of`: its last leg is more than 90 days old.
+    being dormant at `as_of`: its last leg is more than 90 days old. Later legs
+    are emptied rather than left out, so one grouping gives features and label.
     """
     cutoff = as_of - dt.timedelta(days=horizon_days)
-    history = legs.where(F.col("txn_date") <= F.lit(cutoff))
-    before = customer_features(history, cutoff, hv_amount, cfg)
-    extra = history.groupBy("customer_id").agg(
-        F.datediff(F.lit(cutoff), F.min("txn_date")).alias("tenure_days"),
-        (F.count_if(F.col("direction") == "IN") / F.count(F.lit(1))).alias("in_share"))
-    active = before.where(F.col("recency_days") <= cfg.dormant_recency_days).join(extra, "customer_id")
-    later = (legs.where(F.col("txn_date") > F.lit(cutoff)).select("customer_id").distinct()
-             .withColumn("_active_later", F.lit(1)))
-    joined = active.join(later, "customer_id", "left")
-    return joined.select(
+    known = F.coalesce(F.col("txn_date") <= F.lit(cutoff), F.lit(False))
+    history = legs.select("customer_id", *[F.when(known, F.col(c)).alias(c) for c in legs.columns if c != "customer_id"],
+                          known.alias("_known"), (F.col("txn_date") > F.lit(cutoff)).alias("_later"))
+    sums = history.groupBy("customer_id").agg(
+        *leg_sums(hv_amount), *window_counts(cutoff, cfg), F.count_if("_known").alias("_legs"),
+        F.count_if("_later").alias("_later_legs"), F.datediff(F.lit(cutoff), F.min("txn_date")).alias("tenure_days"),
+        F.count_if(F.col("direction") == "IN").alias("_in_legs"))
+    sums = sums.where("_legs > 0").withColumns({"frequency": F.col("_legs"), "in_share": F.col("_in_legs") / F.col("_legs")})
+    before = features_of_sums(sums, cutoff, "tenure_days", "in_share", "_later_legs")
+    return before.where(F.col("recency_days") <= cfg.dormant_recency_days).select(
         "customer_id",
-        F.when(F.col("_active_later").isNull(), 1).otherwise(0).cast("tinyint").alias("churned"),
+        F.when(F.col("_later_legs") == 0, 1).otherwise(0).cast("tinyint").alias("churned"),
         *[F.col(c).cast("double").alias(c) for c in CHURN_INPUTS if c != "velocity"],
         F.coalesce(F.col("velocity_7d_30d_ratio").cast("double"), F.lit(0.0)).alias("velocity"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerworks.config import RunContext
+from ledgerworks.functions.hashing import unpacked_id
 from ledgerworks.operators import (approx, clean, clusters, explore, features, history, model, network, parties, periods, profile,
                                    reports, segments, versions)
 from ledgerworks.plans.corrections import CorrectedLoad
@@ -556,8 +557,10 @@ def churn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     last = features.as_of_step(fact)
     as_of = cfg.epoch + dt.timedelta(days=int(last or 0))
     hv = features.high_value_threshold(fact, cfg)
-    legs = features.activity_legs(fact, accounts, cfg)
-    scores, report = train(churn_dataset(legs, as_of, hv, cfg), model_path=store.path("models/churn_lr"))
+    legs = features.activity_legs(fact, accounts, cfg, packed=True)
+    dataset = churn_dataset(legs, as_of, hv, cfg).withColumn("customer_id", unpacked_id(F.col("customer_id")))
+    # Training reads its rows many times.
+    scores, report = train(store.write(dataset, "_work_churn_dataset"), model_path=store.path("models/churn_lr"))
     log.info("churn classifier hold-out AUC: %s", report["holdout_auc"])
     return scores
 

@@ -1,10 +1,14 @@
 """How much the feature joins, the churn rows and the dashboard's cube move between tasks, and that their figures stay right."""
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from ledgerworks.config import LedgerConfig
 from ledgerworks.functions.hashing import account_id, customer_id, packed_id, unpacked_id
 from ledgerworks.operators.features import activity_legs
+from ledgerworks.operators.learn import churn_dataset
 
 CFG = LedgerConfig()
 
@@ -40,3 +44,15 @@ def test_feature_joins_use_packed_ids(spark):
     assert dict(legs.dtypes)["customer_id"] == "binary"
     assert dict(activity_legs(fact, accounts, CFG).dtypes)["customer_id"] == "string"
     assert "unhex" in plan(activity_legs(fact, accounts, CFG)).split("Join", 1)[1]
+
+
+def test_churn_rows_need_one_pass_over_the_legs(spark):
+    legs = spark.createDataFrame(
+        [("quiet", dt.date(2020, 1, 1), "IN"), ("quiet", dt.date(2020, 1, 11), "OUT"), ("active", dt.date(2020, 1, 11), "OUT"),
+         ("active", dt.date(2020, 3, 1), "IN"), ("later", dt.date(2020, 3, 1), "IN")], "customer_id string, txn_date date, direction string")
+    legs = legs.select("*", F.lit(5).cast("decimal(18,2)").alias("amount"), F.lit(0).alias("isFraud"), F.lit("CUSTOMER").alias("counterparty_type"))
+    rows = churn_dataset(legs, dt.date(2020, 2, 20), Decimal(9), CFG, horizon_days=30)
+    assert "Join" not in plan(rows)
+    found = {r["customer_id"]: r for r in rows.collect()}
+    assert {c: (r["churned"], r["frequency"], r["monetary"], r["tenure_days"], r["in_share"]) for c, r in found.items()} == {
+        "quiet": (1, 2.0, 10.0, 20.0, 0.5), "active": (0, 1.0, 5.0, 10.0, 0.0)}

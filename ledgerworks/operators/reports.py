@@ -5,7 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerworks.config import LedgerConfig
@@ -329,7 +329,8 @@ def dashboard_cube(fact: DataFrame, accounts: DataFrame, segments: DataFrame, cf
     """Volume, fraud and active senders by month, type and sender segment, with every subtotal as ALL.
 
     Facts are first reduced to one row per sender, month and type, so neither the join nor the cube
-    meets a busy sender's single facts.
+    meets a busy sender's single facts. A sender counts once in each subtotal: in the first of its rows there. It has one
+    segment, so splitting by segment changes nothing about which row that is.
     """
     month = month_start(step_to_date(F.col("step"), cfg.epoch)).alias("month_start")
     active = fact.groupBy(F.col("origin_account_id").alias("account_id"), month, "transaction_type").agg(
@@ -337,8 +338,17 @@ def dashboard_cube(fact: DataFrame, accounts: DataFrame, segments: DataFrame, cf
     labels = accounts.select("account_id", "customer_id").join(
         segments.select("customer_id", "segment_label"), "customer_id")
     split = ["month_start", "transaction_type", "segment_label"]
-    cube = active.join(labels, "account_id").cube(*split).agg(
-        F.sum("_n").alias("txn_count"), F.sum("_value").cast(TOTAL).alias("txn_value"),
-        F.sum("_fraud").alias("fraud_count"), F.count_distinct("customer_id").alias("active_customers"))
+
+    def first(*within: str) -> Column:
+        rows = Window.partitionBy("customer_id", *within).orderBy("month_start", "transaction_type", "account_id")
+        return (F.row_number().over(rows) == 1).cast("long")
+    rows = active.join(labels, "account_id").withColumns({
+        "_first": first(), "_first_in_month": first("month_start"), "_first_in_type": first("transaction_type"),
+        "_first_in_both": first("month_start", "transaction_type")})
+    all_months, all_types = F.grouping("month_start") == 1, F.grouping("transaction_type") == 1
+    cube = rows.cube(*split).agg(
+        F.sum("_n").alias("txn_count"), F.sum("_value").cast(TOTAL).alias("txn_value"), F.sum("_fraud").alias("fraud_count"),
+        F.when(all_months & all_types, F.sum("_first")).when(all_months, F.sum("_first_in_type"))
+        .when(all_types, F.sum("_first_in_month")).otherwise(F.sum("_first_in_both")).alias("active_customers"))
     return cube.select(*[F.coalesce(c, F.lit("ALL")).alias(c) for c in split],
                        "txn_count", "txn_value", "fraud_count", "active_customers")

@@ -9,6 +9,7 @@ from ledgerworks.config import LedgerConfig
 from ledgerworks.functions.hashing import account_id, customer_id, packed_id, unpacked_id
 from ledgerworks.operators.features import activity_legs
 from ledgerworks.operators.learn import churn_dataset
+from ledgerworks.operators.reports import dashboard_cube
 
 CFG = LedgerConfig()
 
@@ -56,3 +57,16 @@ def test_churn_rows_need_one_pass_over_the_legs(spark):
     found = {r["customer_id"]: r for r in rows.collect()}
     assert {c: (r["churned"], r["frequency"], r["monetary"], r["tenure_days"], r["in_share"]) for c, r in found.items()} == {
         "quiet": (1, 2.0, 10.0, 20.0, 0.5), "active": (0, 1.0, 5.0, 10.0, 0.0)}
+
+
+def test_cube_counts_senders_without_a_copy_of_each_per_subtotal(spark):
+    fact, accounts = star(spark, [("C1", "M2", 1, 10, "PAYMENT"), ("C1b", "M2", 2, 10, "PAYMENT"), ("C1", "M2", 40, 10, "PAYMENT"),
+                                  ("C1", "C3", 40, 10, "TRANSFER"), ("C3", "C1", 1, 10, "TRANSFER")])
+    segments = accounts.select("customer_id", F.lit("LOYAL").alias("segment_label")).distinct()
+    cube = dashboard_cube(fact, accounts, segments, CFG)
+    expand = next(line for line in plan(cube).splitlines() if "Expand" in line)
+    assert "customer_id" not in expand
+    counts = {(r["month_start"], r["transaction_type"]): r["active_customers"] for r in cube.where("segment_label = 'ALL'").collect()}
+    january, february = sorted({month for month, _ in counts} - {"ALL"})
+    assert counts == {(january, "PAYMENT"): 1, (january, "TRANSFER"): 1, (february, "PAYMENT"): 1, (february, "TRANSFER"): 1,
+                      (january, "ALL"): 2, (february, "ALL"): 1, ("ALL", "PAYMENT"): 1, ("ALL", "TRANSFER"): 2, ("ALL", "ALL"): 2}

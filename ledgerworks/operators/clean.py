@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,12 +16,15 @@ from ledgerworks.functions.money import to_money
 from ledgerworks.functions.parse import parse_double, parse_whole
 from ledgerworks.functions.rules import Rule, first_match, full_validation_rules
 from ledgerworks.operators.checks import examples_if_any, may_repeat
-from ledgerworks.operators.ranking import global_rank, prefix_buckets
+from ledgerworks.operators.joins import heavy_keys
+from ledgerworks.operators.ranking import DEFAULT_ROWS_PER_BUCKET, MIN_ROWS_PER_TASK, global_rank, prefix_buckets
 from ledgerworks.schema import FLAG, FLAG_COLUMNS, LEDGER_COLUMNS, LEDGER_SCHEMA, MONEY_COLUMNS
 
 OUT_OF_RANGE = "OUT_OF_RANGE"
 # Money below this fits its type, so only larger amounts are cast to find out.
 SAFE_MONEY = 1e15
+# Fewest groups of rows with the same start of their fingerprint that a task gets when a large ledger is dealt out.
+STARTS_PER_TASK = 16
 
 
 class DuplicateFingerprintError(RuntimeError):
@@ -109,13 +113,45 @@ def typed_outcome(validated: DataFrame, *more: str) -> DataFrame:
     return with_outcome(validated).select(*typed_columns(), "source_hash", "reject_reason", *more)
 
 
+def placed_by_hash(raw: DataFrame, rules: list[Rule], n: int, rows_per_bucket: int | None = None) -> DataFrame:
+    """Distinct normalised rows of the `n` raw ones, with reason and place, from one shuffle.
+
+    Equal rows share their fingerprint, so rows are dealt out by its first characters (`hash_start`) and there made distinct and
+    sorted by it. `hash_place` counts the accepted, or the rejected, rows of a start; `hash_repeats` marks those with the same
+    fingerprint as another. Rows repeated very often are made distinct before, or all copies would meet in one task.
+    """
+    rows, columns = normalize_fields(raw), (*LEDGER_COLUMNS, "hash_start")
+    per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
+    buckets = prefix_buckets(rows, "source_hash", per_bucket, n=n)
+    tasks = 0
+    if not buckets.single:  # many small starts for each task, so that tasks are alike and none needs much memory
+        per_start = min(per_bucket, MIN_ROWS_PER_TASK // STARTS_PER_TASK)
+        tasks, buckets = ceil(n / per_start / STARTS_PER_TASK), prefix_buckets(rows, "source_hash", per_start, n=n)
+        whole = F.xxhash64(*LEDGER_COLUMNS)
+        often = heavy_keys(rows.select(whole.alias("whole")), "whole", total_rows=n)
+        if often:
+            rows = rows.where(~whole.isin(often)).unionByName(dedup_exact(rows.where(whole.isin(often))))
+    rows = rows.withColumn("source_hash", row_fingerprint()).withColumn("hash_start", buckets.bucket).select(*columns)
+    distinct = dedup_exact(rows.repartition(tasks, "hash_start") if tasks else rows, columns)
+    judged = with_outcome(validate(distinct, rules)).withColumn("source_hash", row_fingerprint())
+    order = Window.partitionBy("hash_start", F.col("reject_reason").isNull()).orderBy("source_hash")
+    same = [F.coalesce(F.col("source_hash") == near("source_hash").over(order), F.lit(False)) for near in (F.lag, F.lead)]
+    return judged.withColumns({"hash_place": F.row_number().over(order), "hash_repeats": same[0] | same[1]}).drop("source_hash")
+
+
 def number_by_hash(df: DataFrame, id_col: str, rows_per_bucket: int | None = None,
                    n: int | None = None) -> DataFrame:
     """Number rows 1..n in ascending `source_hash` order, spread over hash-prefix buckets.
 
-    The hash makes up half of a row and can't be compressed, so rows are dealt out by its first characters without it, and it
-    is computed again on arrival. `df` holds the ledger columns as they were hashed.
+    Rows of `placed_by_hash` only need the number of rows before their start. Others are sorted: the hash makes up half of a row
+    and can't be compressed, so they are dealt out by its first characters without it, and it is computed again on arrival.
+    `df` holds the ledger columns as they were hashed.
     """
+    if "hash_place" in df.columns:
+        before = F.sum("count").over(Window.orderBy("hash_start").rowsBetween(Window.unboundedPreceding, -1))
+        starts = df.groupBy("hash_start").count().select("hash_start", F.coalesce(before, F.lit(0)).alias("hash_before"))
+        return (df.join(F.broadcast(starts), "hash_start").withColumn(id_col, F.col("hash_before") + F.col("hash_place"))
+                .drop("hash_start", "hash_before", "hash_place", "hash_repeats"))
     kwargs = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
     buckets = prefix_buckets(df, "source_hash", n=n, **kwargs)
     if not buckets.single:

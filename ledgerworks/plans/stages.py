@@ -130,14 +130,15 @@ class LedgerJob:
             self.store.write(self.spark.createDataFrame(list(self.report.profiles.items()), "metric string, metric_value long"),
                              PROFILE_TABLE)
             # Stored without the fingerprint, which is computed where it's needed: it would double the table.
-            validated = self.store.write(validated_rows(raw, self.ctx, self.opts).drop("source_hash"), "_work_validated")
+            placed = clean.placed_by_hash(raw, _rules(self.ctx, self.opts), self.report.profiles["total_rows"], self.opts.rows_per_bucket)
+            validated = self.store.write(placed, "_work_validated")
             validated = validated.withColumn("source_hash", row_fingerprint())
             counts = clean.reject_reason_counts(validated).collect()
             self.report.reject_counts = {r["outcome"]: r["row_count"] for r in counts}
             log.info("stage 1 outcomes: %s", self.report.reject_counts)
             n_accepted = self.report.reject_counts.get("ACCEPTED", 0)
             n_rejected = sum(self.report.reject_counts.values()) - n_accepted
-            clean.assert_unique_fingerprints(clean.with_outcome(validated).where(F.col("reject_reason").isNull()))
+            clean.assert_unique_fingerprints(validated.where(F.col("reject_reason").isNull() & F.col("hash_repeats")))
             self.store.write(clean.staging_accepted(validated, self.opts.rows_per_bucket, n_accepted),
                              "staging_transactions")
             self.store.write(clean.staging_rejects(validated, self.opts.rows_per_bucket, n_rejected),

@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerworks.config import RunContext
+from ledgerworks.functions.hashing import row_fingerprint
+from ledgerworks.functions.rules import full_validation_rules
 from ledgerworks.operators import clean, reports
 from ledgerworks.plans.incremental import DeltaLoad
 from ledgerworks.plans.stages import LedgerJob, StageOptions
+from ledgerworks.schema import LEDGER_SCHEMA
 from ledgerworks.sources.ledger import read_ledger, table_path
 from ledgerworks.sources.tables import TableStore
 
@@ -188,3 +191,30 @@ def test_stage_tables_are_stored_compactly(spark, sf0001, scratch):
     LedgerJob(spark, store).run(spark.read.parquet(f"{sf0001}/ledger_raw.parquet"), upto="clean")
     assert "source_hash" not in store.read("_work_validated").columns
     assert all(".zstd." in file.name for file in Path(store.root.removeprefix("file:")).rglob("part-*.parquet"))
+
+
+def test_rows_are_dealt_out_once_to_be_made_distinct_and_numbered(spark, sf0001, scratch):
+    """Numbers follow the fingerprints as a plain sort would have it, and a row repeated very often is one row."""
+    raw = spark.read.parquet(f"{sf0001}/ledger_raw.parquet")
+    raw = raw.union(raw.where("amount is not null").limit(1).crossJoin(spark.range(500)).drop("id"))
+    rules = full_validation_rules(RunContext().config)
+    placed = clean.placed_by_hash(raw, rules, raw.count(), 50)
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    often = 1  # the rows repeated very often are made distinct beforehand
+    assert plan.count("Exchange hashpartitioning") == 1 + often and "Exchange hashpartitioning(hash_start" in plan
+    rows = TableStore(spark, scratch).write(placed, "placed").withColumn("source_hash", row_fingerprint())
+    plain = clean.validated_ledger(raw, RunContext().config)
+    for staged, number in ((clean.staging_accepted, "transaction_id"), (clean.staging_rejects, "reject_id")):
+        numbered = staged(rows)
+        assert "Exchange hashpartitioning(step" not in numbered._jdf.queryExecution().executedPlan().toString()
+        assert numbered.schema[number].dataType.typeName() == "long"
+        found = sorted(map(str, numbered.collect()))
+        assert len(found) > 50 and found == sorted(map(str, staged(plain, 50).collect()))
+
+
+def test_rows_that_share_a_fingerprint_stop_the_load(spark, scratch):
+    """Amounts that differ beyond the cents are different rows with one fingerprint; made up for this test."""
+    row = (1, "PAYMENT", 10.001, "C1", 30.0, 19.999, "M2", 0.0, 0.0, 0, 0)
+    raw = spark.createDataFrame([row, (*row[:2], 10.0010000001, *row[3:]), (2, *row[1:])], LEDGER_SCHEMA)
+    with pytest.raises(clean.DuplicateFingerprintError, match="x2"):
+        LedgerJob(spark, TableStore(spark, scratch)).run(raw, upto="clean")
